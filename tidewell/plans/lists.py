@@ -35,3 +35,31 @@ def list_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def writer_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per list and writer: pushes, last seq, completeness, newest value."""
     return lists.writer_progress(_pushes(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+LIST_PREPEND_SQL = """
+SELECT list_key, row_number() OVER (PARTITION BY list_key ORDER BY seq DESC, writer DESC) - 1 AS position,
+       writer, seq, value
+FROM list_pushes
+"""
+
+MERGE_WRITERS_SQL = """
+SELECT writer, seq, value, row_number() OVER (PARTITION BY writer ORDER BY seq) - 1 AS writer_rank
+FROM list_pushes WHERE list_key = 'feed:all'
+"""
+
+LIST_HEAD_RANGE_SQL = """
+SELECT list_key, position, value FROM (""" + LIST_PREPEND_SQL + """) WHERE position BETWEEN 0 AND 9
+"""
+
+LIST_LENGTHS_SQL = """
+SELECT list_key, count(*) AS length, count(DISTINCT writer) AS writers FROM list_pushes GROUP BY list_key
+"""
+
+WRITER_PROGRESS_SQL = """
+SELECT list_key, writer, count(*) AS pushes, max(seq) AS last_seq,
+       (max(seq) = count(*) - 1 AND min(seq) = 0) AS complete, arg_max(value, seq) AS head_value
+FROM list_pushes GROUP BY list_key, writer
+"""

@@ -160,3 +160,89 @@ def paced_read(spark: SparkSession, log_folder: str, files_per_batch: int = 1) -
     use_utc(spark)
     source = stream_folder(spark, log_folder, maxFilesPerTrigger=files_per_batch)
     return jobs.paced_read(source, run_folder(spark, "paced_read"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+READ_PARTITIONS_SQL = """
+SELECT DISTINCT topic, "partition", "offset" FROM topic_messages
+WHERE topic = 'app-logs' AND "partition" IN (0, 1, 2)
+"""
+
+REPLAY_FROM_OFFSET_SQL = """
+SELECT DISTINCT topic, "partition", "offset" FROM topic_messages
+WHERE topic = 'app-logs' AND ("partition" <> 1 OR "offset" >= 30)
+"""
+
+PARTITION_END_OFFSETS_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset,
+       count(DISTINCT "offset") AS n_records
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+LIST_PARTITIONS_SQL = """
+SELECT topic, string_agg(CAST("partition" AS VARCHAR), ',' ORDER BY "partition") AS partitions
+FROM (SELECT DISTINCT topic, "partition" FROM topic_messages) GROUP BY topic
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS size
+FROM (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages))
+WHERE nxt - "offset" > 1
+"""
+
+PARTITION_LOAD_SQL = """
+SELECT topic, "partition", count(*) AS n_records, count(key) AS n_keyed,
+       count(DISTINCT key) AS n_keys, coalesce(sum(octet_length(value)), 0) AS value_bytes,
+       min("timestamp") AS min_ts, max("timestamp") AS max_ts
+FROM (SELECT DISTINCT * FROM topic_messages) GROUP BY topic, "partition"
+"""
+
+HOT_KEYS_TOP_SQL = """
+WITH per_key AS (SELECT topic, key, count(*) AS n FROM (SELECT DISTINCT * FROM topic_messages)
+                 GROUP BY topic, key),
+     totals AS (SELECT topic, sum(n) AS total FROM per_key GROUP BY topic),
+     ranked AS (SELECT topic, key, n,
+                       row_number() OVER (PARTITION BY topic ORDER BY n DESC, key ASC) AS rank
+                FROM per_key WHERE key IS NOT NULL)
+SELECT ranked.topic, CAST(rank AS INTEGER) AS rank, upper(hex(key)) AS key_hex, n,
+       n / total AS share
+FROM ranked JOIN totals ON ranked.topic = totals.topic WHERE rank <= 10
+"""
+
+READ_TIME_RANGE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages
+WHERE "timestamp" >= TIMESTAMPTZ '2026-03-04 00:00:00+00'
+  AND "timestamp" < TIMESTAMPTZ '2026-03-04 06:00:00+00'
+"""
+
+LATE_ROWS_REPORT_SQL = """
+SELECT topic, "partition", "offset", "timestamp",
+       (epoch_us(seen) - epoch_us("timestamp")) / 1e6 AS lateness_s
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages))
+WHERE epoch_us(seen) - epoch_us("timestamp") > 10000000
+"""
+
+DISTINCT_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM topic_messages
+"""
+
+STREAM_READ_POSITIONS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS position FROM topic_messages GROUP BY topic, "partition"
+"""
+
+STREAM_FROM_OFFSETS_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM offset_commits WHERE group_id = 'grp-alpha'),
+     latest AS (SELECT topic, "partition", committed_offset AS start
+                FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                                   ORDER BY committed_at DESC, committed_offset DESC) AS rn
+                      FROM commits) WHERE rn = 1)
+SELECT DISTINCT m.topic, m."partition", m."offset"
+FROM topic_messages m LEFT JOIN latest l ON m.topic = l.topic AND m."partition" = l."partition"
+WHERE l.start IS NULL OR m."offset" >= l.start
+"""

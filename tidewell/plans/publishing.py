@@ -135,3 +135,25 @@ def assign_time_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         "requested_at",
         time_uuid(F.col("requested_at"), F.col("request_id")).alias("uuid"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ROUTE_BY_MODULO_SQL = """
+SELECT DISTINCT request_id, msg_key, CAST(((msg_key % 5) + 5) % 5 AS INTEGER) AS routed
+FROM publish_requests
+"""
+
+ASSIGN_TIME_IDS_SQL = """
+SELECT request_id, requested_at,
+       printf('%08x-%04x-1%03x-8000-%012x', t & 4294967295, (t >> 32) & 65535, (t >> 48) & 4095,
+              ((request_id % 281474976710656) + 281474976710656) % 281474976710656) AS uuid
+FROM (SELECT DISTINCT request_id, requested_at,
+             epoch_us(requested_at) * 10 + 122192928000000000 AS t
+      FROM publish_requests)
+"""
+
+GENERATE_MESSAGES_SQL = """
+SELECT i, unhex(lpad(hex(i), 8, '0')) AS key, encode('value-' || CAST(i AS VARCHAR)) AS value
+FROM range((SELECT count(DISTINCT request_id) FROM publish_requests)) t(i)
+"""

@@ -82,3 +82,49 @@ def incremental_consume_runs(spark: SparkSession, tables_dir: str, runs_count: i
             )
         runs.run_and_save(log, folder, k, until=until)
     return runs.read_runs(spark, folder, ["topic", "partition", "offset"])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+READ_POSITIONS_SQL = """
+SELECT group_id, topic, "partition", position, committed_at, n_commits
+FROM (SELECT group_id, topic, "partition", committed_offset AS position, committed_at,
+             count(*) OVER (PARTITION BY group_id, topic, "partition") AS n_commits,
+             row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                ORDER BY committed_at DESC, committed_offset DESC) AS rn
+      FROM (SELECT DISTINCT * FROM offset_commits))
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = """
+WITH positions AS (""" + READ_POSITIONS_SQL + """),
+     ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset
+              FROM topic_messages GROUP BY topic, "partition")
+SELECT p.group_id, p.topic, p."partition", p.position,
+       coalesce(e.end_offset, 0) AS end_offset, coalesce(e.end_offset, 0) - p.position AS lag
+FROM positions p LEFT JOIN ends e ON p.topic = e.topic AND p."partition" = e."partition"
+"""
+
+UNREAD_PARTITIONS_SQL = """
+SELECT g.group_id, p.topic, p."partition"
+FROM (SELECT DISTINCT group_id FROM offset_commits) g,
+     (SELECT DISTINCT topic, "partition" FROM topic_messages) p
+WHERE NOT EXISTS (SELECT 1 FROM offset_commits c
+                  WHERE c.group_id = g.group_id AND c.topic = p.topic AND c."partition" = p."partition")
+"""
+
+PARTITION_CONTROL_STATE_SQL = """
+WITH c AS (SELECT DISTINCT * FROM partition_controls),
+     s AS (SELECT topic, coalesce(grown_to, partitions) AS cnt FROM topic_specs),
+     ok AS (SELECT c.* FROM c JOIN s ON c.topic = s.topic
+            WHERE c."partition" IS NOT NULL AND c."partition" < s.cnt)
+SELECT group_id, topic, "partition",
+       coalesce(max({'t': issued_at, 'c': control_id, 'v': action = 'assign'})
+                FILTER (WHERE action IN ('assign', 'revoke')).v, false) AS assigned,
+       coalesce(max({'t': issued_at, 'c': control_id, 'v': action = 'pause'})
+                FILTER (WHERE action IN ('pause', 'resume', 'revoke')).v, false) AS paused,
+       max({'t': issued_at, 'c': control_id, 'v': target_offset})
+                FILTER (WHERE action = 'seek').v AS seek_offset,
+       count(*) AS n_controls
+FROM ok GROUP BY group_id, topic, "partition"
+"""

@@ -248,3 +248,117 @@ def generate_users(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
     )
     folder = run_folder(spark, "generate_users")
     return write_version(generated, f"{folder}/users")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+COUNT_ROWS_SQL = """
+SELECT count(*) AS n, 'Count: ' || CAST(count(*) AS VARCHAR) AS line FROM app_users
+"""
+
+USER_LISTING_SQL = """
+SELECT id, firstname, lastname,
+       id || ' - ' || coalesce(firstname, '') || ' - ' || coalesce(lastname, '') AS line
+FROM app_users
+"""
+
+TABLE_SCAN_SQL = """
+SELECT lower(id) AS id, firstname, lastname FROM (
+  SELECT *, count(*) OVER (PARTITION BY lower(id)) AS copies FROM app_users
+  WHERE regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'))
+WHERE copies = 1
+"""
+
+MAP_COLUMNS_SQL = """
+SELECT id AS user_id, firstname AS first_name, lastname AS last_name FROM app_users
+"""
+
+PROJECT_COLUMNS_SQL = """
+SELECT id, lastname FROM app_users
+"""
+
+FILTER_BY_KEY_SQL = """
+SELECT * FROM app_users WHERE lower(id) = (SELECT lower(id) FROM app_users ORDER BY id LIMIT 1)
+"""
+
+FILTER_BY_VALUE_SQL = """
+SELECT * FROM app_users WHERE firstname = 'xyz'
+"""
+
+FIRST_ROW_SQL = """
+SELECT * FROM app_users ORDER BY id LIMIT 1
+"""
+
+UPDATE_WHERE_SQL = """
+SELECT id, firstname, CASE WHEN firstname = 'xyz' THEN 'abc' ELSE lastname END AS lastname,
+       coalesce(firstname = 'xyz', false) AS changed
+FROM app_users
+"""
+
+DRAW_NUMBERS_SQL = """
+SELECT id, 1 + ('0x' || substr(md5('42:' || id), 1, 8))::BIGINT % 9999 AS n FROM app_users
+"""
+
+VALIDATED_CHANGES_SQL = """
+SELECT *,
+  CASE WHEN id IS NULL THEN 'null_id'
+       WHEN NOT regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+         THEN 'malformed_id'
+       WHEN op IS NULL OR op NOT IN ('insert', 'update') THEN 'bad_op'
+       WHEN list_contains(assigned, 'id') THEN 'key_assigned'
+       WHEN len(assigned) = 0 THEN 'empty_assignment'
+       WHEN len(list_filter(assigned, lambda x: x IS NULL OR x NOT IN ('firstname', 'lastname'))) > 0
+         THEN 'unknown_column'
+  END AS reason,
+  CASE WHEN regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+       THEN lower(id) END AS norm
+FROM (SELECT DISTINCT * FROM user_changes)
+"""
+
+VALIDATE_USER_CHANGES_SQL = """
+SELECT change_id, norm, reason IS NULL AS valid, reason FROM (""" + VALIDATED_CHANGES_SQL + """)
+"""
+
+# Snapshot plus the valid changes selected by __WHERE__: per id and column, the
+# value of the last change (by seq, change_id) that sets the column.
+_MERGE_SQL = """
+WITH v AS (SELECT * FROM (""" + VALIDATED_CHANGES_SQL + """) WHERE reason IS NULL AND (__WHERE__)),
+     last AS (SELECT norm,
+                max({'s': seq, 'c': change_id, 'v': firstname})
+                  FILTER (WHERE op = 'insert' OR list_contains(assigned, 'firstname')) AS f,
+                max({'s': seq, 'c': change_id, 'v': lastname})
+                  FILTER (WHERE op = 'insert' OR list_contains(assigned, 'lastname')) AS l
+              FROM v GROUP BY norm)
+SELECT coalesce(u.id, last.norm) AS id,
+       CASE WHEN last.f IS NOT NULL THEN last.f.v ELSE u.firstname END AS firstname,
+       CASE WHEN last.l IS NOT NULL THEN last.l.v ELSE u.lastname END AS lastname
+FROM app_users u FULL OUTER JOIN last ON u.id = last.norm
+"""
+
+APPLY_USER_CHANGES_SQL = _MERGE_SQL.replace("__WHERE__", "true")
+UPSERT_ROWS_SQL = _MERGE_SQL.replace("__WHERE__", "op = 'insert'")
+UPDATE_BY_KEY_SQL = _MERGE_SQL.replace("__WHERE__", "op = 'update'")
+USERS_AS_OF_SQL = _MERGE_SQL.replace("__WHERE__", "changed_at < TIMESTAMPTZ '2026-03-05 12:00:00+00'")
+
+PARSE_IDS_SQL = """
+SELECT change_id, id, norm IS NOT NULL AS valid, norm,
+       CAST(('0x' || substr(norm, 15, 1))::BIGINT AS INTEGER) AS version,
+       CASE WHEN substr(norm, 15, 1) = '1' THEN make_timestamp(
+         (('0x' || substr(norm, 16, 3) || substr(norm, 10, 4) || substr(norm, 1, 8))::BIGINT
+          - 122192928000000000) // 10) END AS id_time
+FROM (SELECT DISTINCT change_id, id,
+             CASE WHEN regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+                  THEN lower(id) END AS norm
+      FROM user_changes)
+"""
+
+USERS_CREATED_PER_HOUR_SQL = """
+SELECT date_trunc('hour', make_timestamp(
+         (('0x' || substr(id, 16, 3) || substr(id, 10, 4) || substr(id, 1, 8))::BIGINT
+          - 122192928000000000) // 10)) AS hour,
+       count(*) AS n
+FROM (SELECT lower(id) AS id FROM app_users
+      WHERE regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}'))
+WHERE substr(id, 15, 1) = '1'
+GROUP BY 1
+"""
