@@ -291,19 +291,22 @@ def batch_sink(source: DataFrame, folder: str, trigger: dict | None = None) -> D
     return read_batches(source.sparkSession, sink, source).select(*source.columns, "batch_id")
 
 
-def paced_read(
-    source: DataFrame, folder: str, delay: str = DEFAULT_DELAY, trigger: dict | None = None
-) -> DataFrame:
+def paced_read(source: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
     """Record the batch that delivered each record of a rate-limited stream.
 
     The cap on records per batch belongs to the source:
     ``maxOffsetsPerTrigger`` for Kafka, ``maxFilesPerTrigger`` (with files of
     bounded size) for a file log. Within a partition, batches follow offset
     order, because the source hands out each partition in append order.
+
+    The stream itself keeps no state: every delivery is stored with its batch
+    id, and a redelivered copy is resolved when the deliveries are read back
+    (the first delivery wins), so each batch costs one append.
     """
-    records = deduplicated(source, delay).select("topic", "partition", "offset")
+    records = source.select("topic", "partition", "offset")
     _, sink = _paths(folder)
     run_stream(records, folder, table_writer(sink), trigger=trigger)
-    return read_batches(source.sparkSession, sink, records).select(
-        "topic", "partition", "offset", "batch_id"
+    deliveries = read_batches(source.sparkSession, sink, records)
+    return deliveries.groupBy("topic", "partition", "offset").agg(
+        F.min("batch_id").alias("batch_id")
     )
