@@ -47,7 +47,7 @@ def change_reason(columns: Sequence[str] = VALUE_COLUMNS) -> Column:
 
 def validate_changes(changes: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Each distinct change with ``norm`` (lower-case id), ``valid`` and ``reason``."""
-    once = changes.dropDuplicates(["change_id"])
+    once = changes.distinct()
     return once.withColumn("reason", change_reason(columns)).withColumns(
         {
             "valid": F.col("reason").isNull(),

@@ -24,8 +24,16 @@ DEFAULT_TOPICS = ("app-logs",)
 
 
 def once_per_record(df: DataFrame) -> DataFrame:
-    """Keep one row per record address; redelivered copies are identical."""
-    return df.dropDuplicates(ADDRESS)
+    """Keep one row per record address.
+
+    Redelivered copies are identical in every column, so every column of a
+    row derived from a record is a function of its address, and ``distinct``
+    over the projected columns keeps exactly one row per address. Unlike a
+    dedupe on the address alone, it needs no ``first()`` over the other
+    columns, so Spark plans a hash aggregate (partial, map-side) instead of
+    sorting.
+    """
+    return df.distinct()
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def known_requests(requests: DataFrame, specs: DataFrame) -> tuple[DataFrame, Da
     Topic names match exactly (case-sensitive). Known requests carry the
     topic's partition count at request time as ``P``.
     """
-    once = requests.dropDuplicates(["request_id"])
+    once = requests.distinct()
     layout = specs.select("topic", "partitions", "grown_to", "grown_at")
     known = once.join(layout, "topic").withColumn(
         "P",

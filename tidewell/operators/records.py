@@ -20,9 +20,14 @@ from tidewell.operators.sequences import next_value, offset_bucket, running_max_
 
 
 def distinct_records(messages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    """One row per record address with the requested extra columns."""
+    """One row per record address with the requested extra columns.
+
+    Copies of a record are identical, so a plain ``distinct`` over the
+    address and the few columns a job needs is the dedupe; it shuffles only
+    those columns and runs as a hash aggregate.
+    """
     extra = [c for c in columns if c not in ADDRESS]
-    return messages.select(*ADDRESS, *extra).dropDuplicates(ADDRESS)
+    return messages.select(*ADDRESS, *extra).distinct()
 
 
 def read_partitions(
@@ -172,4 +177,4 @@ def hot_keys_top(messages: DataFrame, k: int = 10) -> DataFrame:
 
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
     """The log with each record exactly once, all columns unchanged."""
-    return messages.dropDuplicates(ADDRESS)
+    return messages.distinct()

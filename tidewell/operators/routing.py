@@ -24,7 +24,7 @@ def route_by_hash(messages: DataFrame, partitions: int = 6) -> DataFrame:
 
 def route_by_modulo(requests: DataFrame, modulus: int = 5) -> DataFrame:
     """Each request's partition as its key modulo ``modulus`` (non-negative)."""
-    once = requests.select("request_id", "msg_key").dropDuplicates(["request_id"])
+    once = requests.select("request_id", "msg_key").distinct()
     return once.withColumn("routed", modulo_partition(F.col("msg_key"), modulus))
 
 

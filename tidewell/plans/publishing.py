@@ -129,7 +129,7 @@ def route_by_modulo(spark: SparkSession, tables_dir: str, modulus: int = 5) -> D
 
 def assign_time_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A version-1 time UUID per request from its time and request id."""
-    once = _table(spark, tables_dir, "publish_requests").dropDuplicates(["request_id"])
+    once = _table(spark, tables_dir, "publish_requests").distinct()
     return once.select(
         "request_id",
         "requested_at",

@@ -213,7 +213,7 @@ def first_row(spark: SparkSession, tables_dir: str, predicate=None) -> DataFrame
 
 def parse_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct change's raw id with validity, normal form, version and embedded time."""
-    once = _changes(spark, tables_dir).select("change_id", "id").dropDuplicates(["change_id"])
+    once = _changes(spark, tables_dir).select("change_id", "id").distinct()
     norm = normalise_uuid(F.col("id"))
     return once.select(
         "change_id",
