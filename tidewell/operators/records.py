@@ -156,15 +156,19 @@ def hot_keys_top(messages: DataFrame, k: int = 10) -> DataFrame:
     Per-key counts are pre-aggregated map-side, so a key holding a large
     share of the rows costs one row per task before the shuffle. The top-k
     window keeps at most ``k`` rows per topic in every task before ranking.
+    The null key ranks after every real key and is dropped after ranking, so
+    the ranking and the topic totals share one per-key aggregation.
     """
     records = distinct_records(messages, ["key"])
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
     totals = per_key.groupBy("topic").agg(F.sum("n").alias("_topic_total"))
-    order = Window.partitionBy("topic").orderBy(F.col("n").desc(), F.col("key").asc())
+    order = Window.partitionBy("topic").orderBy(
+        F.col("key").isNull().asc(), F.col("n").desc(), F.col("key").asc()
+    )
     top = (
-        per_key.where(F.col("key").isNotNull())
-        .withColumn("rank", F.row_number().over(order))
+        per_key.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
+        .where(F.col("key").isNotNull())
     )
     return top.join(totals, "topic").select(
         "topic",

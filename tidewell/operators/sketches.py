@@ -57,11 +57,13 @@ def approx_heavy_keys(messages: DataFrame, share: float = 0.05, slack: float = 0
     records = distinct_records(messages, ["key"])
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))
     totals = per_key.groupBy("topic").agg(F.sum("n").alias("_total"))
-    return (
-        per_key.where(F.col("key").isNotNull())
-        .join(totals, "topic")
-        .where(F.col("n") >= F.lit(share) * F.col("_total"))
-        .select("topic", key_hex(F.col("key")).alias("key_hex"), F.col("n").alias("approx_n"))
+    # One condition over both join sides, so the optimizer keeps it above the
+    # join and both sides share the same per-key aggregation and shuffle.
+    heavy = F.coalesce(
+        F.col("key").isNotNull() & (F.col("n") >= F.lit(share) * F.col("_total")), F.lit(False)
+    )
+    return per_key.join(totals, "topic").where(heavy).select(
+        "topic", key_hex(F.col("key")).alias("key_hex"), F.col("n").alias("approx_n")
     )
 
 
