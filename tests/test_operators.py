@@ -292,3 +292,14 @@ def test_gaps_and_late_rows_across_buckets(spark):
     assert sorted((r.gap_start, r.gap_end, r.size) for r in gaps) == [(5, 6, 2), (10, 14, 5), (16, 19, 4)]
     late = records.late_records(df, delay_seconds=5, bucket_width=2).collect()
     assert sorted((r.offset, r.lateness_s) for r in late) == [(8, 10.0), (15, 12.0)]
+
+
+def test_kafka_starting_offsets(spark):
+    import json
+
+    from tidewell.sources import kafka_starting_offsets
+
+    starts = spark.createDataFrame([("a", 0, 23), ("a", 1, 7)], "topic string, partition int, start long")
+    parts = spark.createDataFrame([("a", 0), ("a", 1), ("a", 2), ("b", 0)], "topic string, partition int")
+    assert json.loads(kafka_starting_offsets(starts)) == {"a": {"0": 23, "1": 7}}
+    assert json.loads(kafka_starting_offsets(starts, parts)) == {"a": {"0": 23, "1": 7, "2": -2}, "b": {"0": -2}}

@@ -2,6 +2,7 @@
 
 from tidewell.sources.tables import (
     SCHEMAS,
+    kafka_starting_offsets,
     kafka_stream,
     read_table,
     stream_folder,
@@ -11,6 +12,7 @@ from tidewell.sources.writers import read_version, write_version
 
 __all__ = [
     "SCHEMAS",
+    "kafka_starting_offsets",
     "kafka_stream",
     "read_table",
     "read_version",

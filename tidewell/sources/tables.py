@@ -8,7 +8,10 @@ scan (``ReadSchema`` / ``PushedFilters``).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewell.session import table_path
@@ -169,3 +172,25 @@ def kafka_stream(spark: SparkSession, **options: str) -> DataFrame:
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load().select(*MESSAGES.fieldNames())
+
+
+def kafka_starting_offsets(starts: DataFrame, partitions: DataFrame | None = None) -> str:
+    """``startingOffsets`` JSON for the Kafka source from a start-offsets table.
+
+    ``starts`` has ``topic, partition, start``. Partitions listed in
+    ``partitions`` (``topic, partition``) without a start read from the
+    earliest offset (-2). The table has one row per topic partition, a
+    catalogue the size of the cluster's partition count, so it is collected.
+    """
+    rows = starts.select("topic", "partition", "start")
+    if partitions is not None:
+        rows = (
+            partitions.select("topic", "partition")
+            .distinct()
+            .join(rows, ["topic", "partition"], "left")
+            .select("topic", "partition", F.coalesce("start", F.lit(-2)).alias("start"))
+        )
+    spec: dict[str, dict[str, int]] = {}
+    for r in rows.collect():
+        spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start"])
+    return json.dumps(spec, sort_keys=True)
