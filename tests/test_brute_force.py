@@ -399,6 +399,17 @@ def test_approximate_summaries(spark, records):
             assert (t, k.hex().upper()) not in heavy
 
 
+def test_approx_distinct_lines_per_hour(spark):
+    lines = defaultdict(set)
+    for r in _table("topic_messages"):
+        if r["topic"] == "app-logs" and r["value"] is not None:
+            lines[_us(r["timestamp"]) // HOUR_US * HOUR_US].add(_decode(r["value"]))
+    got = {_us(r.hour): r.approx_lines for r in logs.approx_distinct_lines_per_hour(spark, data_dir("odd")).collect()}
+    assert set(got) == set(lines)
+    for hour, exact in lines.items():
+        assert abs(got[hour] - len(exact)) <= 0.05 * len(exact)
+
+
 def test_sample_is_reproducible_and_sized(spark, records):
     a = messages.sample_messages(spark, data_dir("odd"))
     first = bag(a.collect(), a.columns)

@@ -122,3 +122,15 @@ def test_replayed_batch_replaces_its_rows(spark):
     assert sorted((r.id, r.batch_id) for r in stored.collect()) == sorted(
         [(i, 0) for i in range(5)] + [(0, 1), (1, 1)]
     )
+
+
+def test_flagship_from_start_offsets(spark):
+    from tidewell.plans import logs as log_jobs
+
+    starts = spark.createDataFrame([("app-logs", 1, 100)], "topic string, partition int, start long")
+    got = log_jobs.log_level_report(spark, data_dir("odd"), starts=starts)
+    batch = read_table(spark, data_dir("odd"), "topic_messages").where(
+        (F.col("partition") != 1) | (F.col("topic") != "app-logs") | (F.col("offset") >= 100)
+    )
+    expected = logs.log_level_report(batch)
+    assert bag(got.collect(), got.columns) == bag(expected.collect(), got.columns)

@@ -38,14 +38,21 @@ def log_level_report(
     topics: Sequence[str] = TOPICS,
     folder: str | None = None,
     trigger: dict | None = None,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Flagship: report lines ``log_time,level,n`` per 10-second window, as a stream.
 
-    Pass the same ``folder`` again to resume from its checkpoint.
+    Pass the same ``folder`` again to resume from its checkpoint; ``starts``
+    (``topic, partition, start``) sets per-partition start offsets for a new
+    checkpoint (default: earliest).
     """
     source = _message_stream(spark, tables_dir)
     return jobs.log_level_report(
-        source, folder or run_folder(spark, "log_level_report"), topics, trigger=trigger
+        source,
+        folder or run_folder(spark, "log_level_report"),
+        topics,
+        trigger=trigger,
+        starts=starts,
     )
 
 

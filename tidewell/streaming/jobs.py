@@ -103,12 +103,16 @@ def log_level_report(
     slide: str | None = None,
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """The flagship stream: report lines per window and (log_time, level).
 
     Each batch stores the windows whose counts changed; the report is the
     newest line per window and key. Restarting on the same folder resumes.
+    ``starts`` optionally gives per-partition start offsets (default: the
+    earliest record of every partition).
     """
+    source = starting_at(source, starts, folder)
     counts = report_lines(window_counts(parsed_stream(source, topics, delay), length, slide))
     return _aggregate(counts, folder, WINDOW_KEYS, trigger).select(
         "window_start", "window_end", "log_time", "level", "n", "line"
@@ -212,19 +216,16 @@ def subscribe(
     )
 
 
-def from_offsets(
-    source: DataFrame,
-    starts: DataFrame,
-    folder: str,
-    delay: str = DEFAULT_DELAY,
-    trigger: dict | None = None,
-) -> DataFrame:
-    """Records at or after each partition's start offset; others from the earliest.
+def starting_at(source: DataFrame, starts: DataFrame | None, folder: str) -> DataFrame:
+    """Keep records at or after each partition's start offset (others from the earliest).
 
     ``starts`` (``topic, partition, start``) is fixed when the stream first
     starts: it is stored beside the checkpoint, and a restart reuses the
     stored copy, so later changes to the positions do not rewind the stream.
+    With no ``starts`` every partition reads from its earliest record.
     """
+    if starts is None:
+        return source
     spark = source.sparkSession
     stored = f"{folder.rstrip('/')}/starts"
     try:
@@ -237,10 +238,23 @@ def from_offsets(
     chosen = source.join(fixed, ["topic", "partition"], "left").where(
         F.col("start").isNull() | (F.col("offset") >= F.col("start"))
     )
-    records = deduplicated(chosen.drop("start"), delay).select("topic", "partition", "offset")
+    return chosen.drop("start")
+
+
+def from_offsets(
+    source: DataFrame,
+    starts: DataFrame,
+    folder: str,
+    delay: str = DEFAULT_DELAY,
+    trigger: dict | None = None,
+) -> DataFrame:
+    """Records at or after each partition's start offset; others from the earliest."""
+    records = deduplicated(starting_at(source, starts, folder), delay).select(
+        "topic", "partition", "offset"
+    )
     _, sink = _paths(folder)
     run_stream(records, folder, table_writer(sink), trigger=trigger)
-    return read_batches(spark, sink, records).select("topic", "partition", "offset")
+    return read_batches(source.sparkSession, sink, records).select("topic", "partition", "offset")
 
 
 def deduplicate(
