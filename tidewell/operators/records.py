@@ -182,3 +182,16 @@ def hot_keys_top(messages: DataFrame, k: int = 10) -> DataFrame:
 def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
     """The log with each record exactly once, all columns unchanged."""
     return messages.distinct()
+
+
+def clean_log_layout(messages: DataFrame) -> DataFrame:
+    """Each record once, laid out for a table partitioned by topic and partition.
+
+    Range partitioning on the address clusters the copies of a record in one
+    task, so the dedupe needs no second shuffle; each task then holds
+    contiguous offset ranges of a few partitions and writes a few files,
+    sorted by offset so offset-range reads skip row groups by their
+    statistics. A busy partition is split across tasks by offset range.
+    """
+    ranged = messages.repartitionByRange(*ADDRESS)
+    return ranged.distinct().sortWithinPartitions(*ADDRESS)

@@ -76,7 +76,7 @@ def late_rows_report(spark: SparkSession, tables_dir: str, delay_seconds: float
 
 def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the log with each record once, partitioned by topic and partition."""
-    clean = records.dedupe_redeliveries(_messages(spark, tables_dir))
+    clean = records.clean_log_layout(_messages(spark, tables_dir))
     folder = run_folder(spark, "dedupe_redeliveries")
     return write_version(clean, f"{folder}/log", ["topic", "partition"])
 
