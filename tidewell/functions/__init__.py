@@ -14,7 +14,14 @@ from tidewell.functions.keys import (
     key_hex,
     modulo_partition,
 )
-from tidewell.functions.text import decode_utf8, field, fields, has_bad_utf8, render
+from tidewell.functions.text import (
+    decode_utf8,
+    field,
+    fields,
+    format_line,
+    has_bad_utf8,
+    render,
+)
 
 __all__ = [
     "crc32_partition",
@@ -22,6 +29,7 @@ __all__ = [
     "draw_number",
     "field",
     "fields",
+    "format_line",
     "has_bad_utf8",
     "int32_key",
     "is_uuid",

@@ -35,5 +35,10 @@ def render(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(""))
 
 
+def format_line(template: str, *values: Column) -> Column:
+    """Render values through a ``%s`` template, each null rendering as ''."""
+    return F.format_string(template, *[render(v) for v in values])
+
+
 def _regex_literal(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)

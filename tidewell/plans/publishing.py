@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.ids import time_uuid
+from tidewell.functions.keys import int32_key
 from tidewell.operators import publish, routing
 from tidewell.operators.records import partition_end_offsets
 from tidewell.session import run_folder, use_utc
@@ -127,6 +128,13 @@ def route_by_modulo(spark: SparkSession, tables_dir: str, modulus: int = 5) -> D
     return routing.route_by_modulo(_table(spark, tables_dir, "publish_requests"), modulus)
 
 
+def encode_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's int key as 4 big-endian two's-complement bytes, and as hex."""
+    once = _table(spark, tables_dir, "publish_requests").select("request_id", "msg_key").distinct()
+    key = int32_key(F.col("msg_key"))
+    return once.select("request_id", "msg_key", key.alias("key"), F.hex(key).alias("key_hex"))
+
+
 def assign_time_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A version-1 time UUID per request from its time and request id."""
     once = _table(spark, tables_dir, "publish_requests").distinct()
@@ -157,3 +165,10 @@ GENERATE_MESSAGES_SQL = """
 SELECT i, unhex(lpad(hex(i), 8, '0')) AS key, encode('value-' || CAST(i AS VARCHAR)) AS value
 FROM range((SELECT count(DISTINCT request_id) FROM publish_requests)) t(i)
 """
+
+ENCODE_KEYS_SQL = """
+SELECT DISTINCT request_id, msg_key,
+       unhex(lpad(hex(msg_key::BIGINT & 4294967295), 8, '0')) AS key,
+       lpad(hex(msg_key::BIGINT & 4294967295), 8, '0') AS key_hex
+FROM publish_requests
+"""

@@ -20,7 +20,7 @@ from tidewell.functions.ids import (
     uuid_time,
     uuid_version,
 )
-from tidewell.functions.text import render
+from tidewell.functions.text import format_line, render
 from tidewell.operators import keyed
 from tidewell.session import run_folder, use_utc
 from tidewell.sources.tables import read_table
@@ -81,6 +81,19 @@ def update_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_snapshot(spark, "update_by_key", merged, changes)
 
 
+def format_lines(spark: SparkSession, tables_dir: str, template: str = "%s - %s - %s") -> DataFrame:
+    """The table after the valid partial updates, each row rendered through a template.
+
+    Nulls render as the empty string, so a row created by an update of an
+    absent key ends with ``' - '``.
+    """
+    changes = _changes(spark, tables_dir)
+    updated = keyed.merge_changes(_users(spark, tables_dir), keyed.valid_changes(changes, ops=("update",)))
+    return updated.select(
+        *COLUMNS, format_line(template, F.col("id"), F.col("firstname"), F.col("lastname")).alias("line")
+    )
+
+
 def update_where(
     spark: SparkSession, tables_dir: str, match: str = "xyz", new_lastname: str = "abc"
 ) -> DataFrame:
@@ -340,6 +353,12 @@ UPSERT_ROWS_SQL = _MERGE_SQL.replace("__WHERE__", "op = 'insert'")
 UPDATE_BY_KEY_SQL = _MERGE_SQL.replace("__WHERE__", "op = 'update'")
 USERS_AS_OF_SQL = _MERGE_SQL.replace("__WHERE__", "changed_at < TIMESTAMPTZ '2026-03-05 12:00:00+00'")
 
+FORMAT_LINES_SQL = """
+SELECT id, firstname, lastname,
+       coalesce(id, '') || ' - ' || coalesce(firstname, '') || ' - ' || coalesce(lastname, '') AS line
+FROM (""" + UPDATE_BY_KEY_SQL + """)
+"""
+
 PARSE_IDS_SQL = """
 SELECT change_id, id, norm IS NOT NULL AS valid, norm,
        CAST(('0x' || substr(norm, 15, 1))::BIGINT AS INTEGER) AS version,

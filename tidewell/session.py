@@ -8,7 +8,6 @@ job ever writes over the data it reads.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,12 +45,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder for one run of ``job`` under the work root."""
-    path = f"{work_root(spark)}/tidewell/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        os.makedirs(local, exist_ok=True)
-    return path
+    """A new folder name for one run of ``job`` under the work root (created on first write)."""
+    return f"{work_root(spark)}/tidewell/{job}/{uuid.uuid4().hex}"
 
 
 def table_path(tables_dir: str, name: str) -> str:
