@@ -52,9 +52,14 @@ def keyed_routing(known: DataFrame) -> DataFrame:
 
 
 def number_in_partition(
-    routed: DataFrame, out: str = "offset", start: Column | None = None, bucket_seconds: int = 3600
+    routed: DataFrame, out: str = "offset", start: Column | None = None, bucket_seconds: int = 60
 ) -> DataFrame:
-    """Dense 0-based positions per (topic, partition) in send order, plus ``start``."""
+    """Dense 0-based positions per (topic, partition) in send order, plus ``start``.
+
+    Rows are numbered per minute of ``requested_at`` (``bucket_seconds``),
+    so one window task holds at most one partition's sends of one minute;
+    minute offsets come from a running sum over the per-minute counts.
+    """
     numbered = ranked(
         routed,
         ["topic", "partition"],
