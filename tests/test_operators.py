@@ -303,3 +303,30 @@ def test_kafka_starting_offsets(spark):
     parts = spark.createDataFrame([("a", 0), ("a", 1), ("a", 2), ("b", 0)], "topic string, partition int")
     assert json.loads(kafka_starting_offsets(starts)) == {"a": {"0": 23, "1": 7}}
     assert json.loads(kafka_starting_offsets(starts, parts)) == {"a": {"0": 23, "1": 7, "2": -2}, "b": {"0": -2}}
+
+
+def test_replaying_the_change_log_changes_nothing(spark):
+    from tests.conftest import bag, data_dir
+    from tidewell.sources.tables import read_table
+
+    users = read_table(spark, data_dir("odd"), "app_users")
+    valid = keyed.valid_changes(read_table(spark, data_dir("odd"), "user_changes"))
+    once = keyed.merge_changes(users, valid)
+    twice = keyed.merge_changes(once, valid)
+    cols = ["id", "firstname", "lastname"]
+    assert bag(once.collect(), cols) == bag(twice.collect(), cols)
+
+
+def test_results_do_not_depend_on_shuffle_partitioning(spark):
+    from tests.conftest import bag, data_dir
+    from tidewell.plans import lists as list_jobs
+    from tidewell.plans import messages as message_jobs
+
+    jobs_to_check = (list_jobs.list_prepend, message_jobs.offset_gaps, message_jobs.late_rows_report)
+    before = [bag(j(spark, data_dir("odd")).collect(), j(spark, data_dir("odd")).columns) for j in jobs_to_check]
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = [bag(j(spark, data_dir("odd")).collect(), j(spark, data_dir("odd")).columns) for j in jobs_to_check]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert before == after
