@@ -62,22 +62,26 @@ def publish_to_partition(spark: SparkSession, tables_dir: str, modulus: int = 5)
 def append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish requests in daily batches so offsets continue each partition's end.
 
-    Batches go in date order. Each batch's start offsets come only from the
-    existing log and the batches already appended: the running end of every
-    partition is stored after each batch, and the next batch starts there.
+    Requests are checked, keyed and routed once and written partitioned by
+    day, so each day's step reads only its own partition. Batches go in date
+    order; each batch's start offsets come only from the existing log and the
+    batches already appended: the running end of every partition is stored
+    after each batch, and the next batch starts there.
     """
     requests, specs = _requests_and_specs(spark, tables_dir)
     known, rejected = publish.known_requests(requests, specs)
-    routed = publish.keyed_routing(known).withColumn("day", F.to_date("requested_at"))
     folder = run_folder(spark, "append_publish")
     rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    routed = publish.keyed_routing(known).withColumn("day", F.to_date("requested_at"))
+    routed.write.mode("errorifexists").partitionBy("day").parquet(f"{folder}/requests")
+    by_day = spark.read.parquet(f"{folder}/requests")
     ends = partition_end_offsets(_table(spark, tables_dir, "topic_messages")).select(
         "topic", "partition", F.col("end_offset").alias("start")
     )
     ends = write_version(ends, f"{folder}/ends/day=start")
-    days = [r["day"] for r in routed.select("day").distinct().orderBy("day").collect()]
+    days = [r["day"] for r in by_day.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        batch = routed.where(F.col("day") == F.lit(day)).join(ends, ["topic", "partition"], "left")
+        batch = by_day.where(F.col("day") == F.lit(day)).join(ends, ["topic", "partition"], "left")
         numbered = publish.number_in_partition(
             batch, start=F.coalesce(F.col("start"), F.lit(0))
         )
@@ -101,12 +105,11 @@ def append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
             "topic", "partition", F.coalesce("_new_end", "start").alias("start")
         )
         ends = write_version(moved, f"{folder}/ends/day={day.isoformat()}")
-    return (
-        spark.read.parquet(f"{folder}/appended")
-        .select("request_id", "topic", "partition", "offset")
-        if days
-        else spark.createDataFrame([], "request_id bigint, topic string, partition int, offset bigint")
-    )
+    if not days:
+        return spark.createDataFrame(
+            [], "request_id bigint, topic string, partition int, offset bigint"
+        )
+    return spark.read.parquet(f"{folder}/appended").select("request_id", "topic", "partition", "offset")
 
 
 def number_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:

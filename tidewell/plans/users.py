@@ -113,18 +113,23 @@ def users_as_of(spark: SparkSession, tables_dir: str, instant: str = DEFAULT_AS_
 def apply_change_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the valid changes one UTC day at a time, each onto the previous day's snapshot.
 
-    Each day's snapshot is written as its own version; the report has one row
-    per day with rows after the batch, ids inserted and ids modified.
+    The valid changes are validated once and written partitioned by day, so
+    each day's step reads only its own partition. Each day's snapshot is
+    written as its own version and is the input of the next day; the report
+    has one row per day with rows after the batch, ids inserted and ids
+    modified.
     """
+    folder = run_folder(spark, "apply_change_batches")
     valid = keyed.valid_changes(_changes(spark, tables_dir)).withColumn(
         "day", F.to_date("changed_at")
     )
-    folder = run_folder(spark, "apply_change_batches")
-    days = [r["day"] for r in valid.select("day").distinct().orderBy("day").collect()]
+    valid.write.mode("errorifexists").partitionBy("day").parquet(f"{folder}/changes")
+    by_day = spark.read.parquet(f"{folder}/changes")
+    days = [r["day"] for r in by_day.select("day").distinct().orderBy("day").collect()]
     snapshot = _users(spark, tables_dir).select(*COLUMNS)
     reports = []
     for day in days:
-        batch = valid.where(F.col("day") == F.lit(day))
+        batch = by_day.where(F.col("day") == F.lit(day))
         after = write_version(
             keyed.merge_changes(snapshot, batch).select(*COLUMNS), f"{folder}/day={day.isoformat()}"
         )
