@@ -37,6 +37,7 @@ BATCH_JOBS = {
     "key_placement_audit": messages.key_placement_audit,
     "read_positions": readers.read_positions,
     "consumer_lag": readers.consumer_lag,
+    "commit_resets": readers.commit_resets,
     "unread_partitions": readers.unread_partitions,
     "list_prepend": lists.list_prepend,
     "merge_writers": lists.merge_writers,

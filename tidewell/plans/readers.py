@@ -21,6 +21,11 @@ def read_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readers.read_positions(_table(spark, tables_dir, "offset_commits"))
 
 
+def commit_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Commits that moved a group's position backwards, with how far they rewound."""
+    return readers.commit_resets(_table(spark, tables_dir, "offset_commits"))
+
+
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each group is behind the end of each committed partition."""
     return readers.consumer_lag(
@@ -96,6 +101,17 @@ FROM (SELECT group_id, topic, "partition", committed_offset AS position, committ
 WHERE rn = 1
 """
 
+COMMIT_RESETS_SQL = """
+SELECT group_id, topic, "partition", committed_at, from_offset, committed_offset AS to_offset,
+       from_offset - committed_offset AS rewound
+FROM (SELECT group_id, topic, "partition", committed_offset, committed_at,
+             lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                         ORDER BY committed_at, committed_offset) AS from_offset
+      FROM (SELECT DISTINCT group_id, topic, "partition", committed_offset, committed_at
+            FROM offset_commits))
+WHERE committed_offset < from_offset
+"""
+
 CONSUMER_LAG_SQL = """
 WITH positions AS (""" + READ_POSITIONS_SQL + """),
      ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset
