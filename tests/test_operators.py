@@ -330,3 +330,33 @@ def test_results_do_not_depend_on_shuffle_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+KEYS = [
+    "00000000-0000-1000-8000-000000000001",
+    "00000000-0000-1000-8000-000000000002",
+    "00000000-0000-1000-8000-000000000003",
+]
+change_strategy = st.tuples(
+    st.sampled_from(KEYS),
+    st.sampled_from(["insert", "update"]),
+    st.sampled_from(["f a", "f b", None]),
+    st.sampled_from(["l a", "l b", None]),
+    st.sampled_from([["firstname"], ["lastname"], ["firstname", "lastname"]]),
+    st.integers(0, 4),
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(change_strategy, max_size=12))
+def test_merge_equals_applying_changes_one_by_one(spark, changes):
+    base_rows = [(KEYS[0], "f 0", "l 0")]
+    table = {k: {"firstname": f, "lastname": l} for k, f, l in base_rows}
+    ordered = sorted(enumerate(changes), key=lambda ic: (ic[1][5], ic[0]))
+    for _, (k, op, f, l, assigned, _) in ordered:
+        row = dict(table.get(k, {"firstname": None, "lastname": None}))
+        for col in ("firstname", "lastname") if op == "insert" else assigned:
+            row[col] = {"firstname": f, "lastname": l}[col]
+        table[k] = row
+    got = _apply(spark, _base(spark, base_rows), changes)
+    assert got == {k: (v["firstname"], v["lastname"]) for k, v in table.items()}
