@@ -144,3 +144,8 @@ SELECT group_id, topic, "partition",
        count(*) AS n_controls
 FROM ok GROUP BY group_id, topic, "partition"
 """
+
+PAUSE_RESUME_SQL = """
+SELECT DISTINCT topic, "partition", "offset", CASE WHEN "partition" = 1 THEN 2 ELSE 1 END AS run
+FROM topic_messages WHERE topic = 'app-logs'
+"""

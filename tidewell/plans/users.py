@@ -386,3 +386,13 @@ FROM (SELECT lower(id) AS id FROM app_users
 WHERE substr(id, 15, 1) = '1'
 GROUP BY 1
 """
+
+GENERATE_USERS_SQL = """
+SELECT row_key,
+       printf('%08x-%04x-1%03x-8000-%012x', t & 4294967295, (t >> 32) & 65535, (t >> 48) & 4095, row_key) AS id,
+       'f ' || CAST(k AS VARCHAR) AS firstname, 'l ' || CAST(k AS VARCHAR) AS lastname
+FROM (SELECT i AS row_key,
+             (1704067200 + i) * 10000000 + 122192928000000000 AS t,
+             1 + ('0x' || substr(md5('42:' || CAST(i AS VARCHAR)), 1, 8))::BIGINT % 9999 AS k
+      FROM range((SELECT count(*) FROM app_users)) r(i))
+"""
