@@ -141,6 +141,14 @@ def stream_read_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.stream_read_positions(_stream(spark, tables_dir), run_folder(spark, "stream_positions"))
 
 
+def stream_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lag per group and committed partition, updated while the log streams in."""
+    positions = readers.read_positions(read_table(spark, tables_dir, "offset_commits"))
+    return jobs.stream_consumer_lag(
+        _stream(spark, tables_dir), positions, run_folder(spark, "stream_consumer_lag")
+    )
+
+
 def quarantine_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the stream into good records and rejected records with a reason."""
     return jobs.quarantine(_stream(spark, tables_dir), run_folder(spark, "quarantine_errors"))
@@ -246,3 +254,15 @@ SELECT DISTINCT m.topic, m."partition", m."offset"
 FROM topic_messages m LEFT JOIN latest l ON m.topic = l.topic AND m."partition" = l."partition"
 WHERE l.start IS NULL OR m."offset" >= l.start
 """
+
+STREAM_CONSUMER_LAG_SQL = """
+WITH commits AS (SELECT DISTINCT * FROM offset_commits),
+     positions AS (SELECT group_id, topic, "partition", committed_offset AS position
+                   FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                                      ORDER BY committed_at DESC, committed_offset DESC) AS rn
+                         FROM commits) WHERE rn = 1),
+     ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset
+              FROM topic_messages GROUP BY topic, "partition")
+SELECT p.group_id, p.topic, p."partition", p.position, e.end_offset, e.end_offset - p.position AS lag
+FROM positions p JOIN ends e ON p.topic = e.topic AND p."partition" = e."partition"
+"""

@@ -167,6 +167,42 @@ def stream_read_positions(
     )
 
 
+def stream_consumer_lag(
+    source: DataFrame, positions: DataFrame, folder: str, trigger: dict | None = None
+) -> DataFrame:
+    """Lag per reader group and partition, kept current while the log streams in.
+
+    The stream keeps the running end offset per partition (one row of state
+    per partition); each batch joins only the partitions whose end moved
+    with the groups' positions (``group_id, topic, partition, position``,
+    one row per committed partition) and stores the new lags. The result is
+    the newest lag per group and partition that has records.
+    """
+    ends = source.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    _, sink = _paths(folder)
+    committed = positions.select("group_id", "topic", "partition", "position")
+    lag_columns = ["group_id", "topic", "partition", "position", "end_offset", "lag"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lags = batch.join(committed, ["topic", "partition"]).select(
+            "group_id",
+            "topic",
+            "partition",
+            "position",
+            "end_offset",
+            (F.col("end_offset") - F.col("position")).alias("lag"),
+        )
+        table_writer(sink)(lags, batch_id)
+
+    run_stream(ends, folder, write, mode="update", trigger=trigger)
+    like = source.sparkSession.createDataFrame(
+        [],
+        "group_id string, topic string, partition int, position bigint, end_offset bigint, lag bigint",
+    )
+    stored = read_batches(source.sparkSession, sink, like)
+    return latest_rows(stored, ["group_id", "topic", "partition"]).select(*lag_columns)
+
+
 def subscribe(
     source: DataFrame,
     folder: str,
