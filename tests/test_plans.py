@@ -43,6 +43,7 @@ BATCH_JOBS = {
     "merge_writers": lists.merge_writers,
     "list_head_range": lists.list_head_range,
     "list_lengths": lists.list_lengths,
+    "list_trim": lists.list_trim,
     "writer_progress": lists.writer_progress,
     "validate_user_changes": users.validate_user_changes,
     "users_as_of": users.users_as_of,

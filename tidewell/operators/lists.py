@@ -56,6 +56,16 @@ def list_head_range(pushes: DataFrame, first: int = 0, last: int = 9) -> DataFra
     )
 
 
+def list_trim(pushes: DataFrame, keep: int = 1000, bucket_width: int = DEFAULT_BUCKET) -> DataFrame:
+    """Flag the elements a list capped at ``keep`` keeps (the newest) and drops.
+
+    Every element gets its position from the head; positions below ``keep``
+    stay. Positions come from the bounded numbering, so a long list is
+    never ranked in one task.
+    """
+    return list_positions(pushes, bucket_width).withColumn("kept", F.col("position") < keep)
+
+
 def list_lengths(pushes: DataFrame) -> DataFrame:
     """Elements per list (duplicates counted) and the number of writers."""
     return pushes.groupBy("list_key").agg(

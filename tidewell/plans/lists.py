@@ -27,6 +27,11 @@ def list_head_range(spark: SparkSession, tables_dir: str, first: int = 0, last:
     return lists.list_head_range(_pushes(spark, tables_dir), first, last)
 
 
+def list_trim(spark: SparkSession, tables_dir: str, keep: int = 1000) -> DataFrame:
+    """Every element with whether a list capped at the 1000 newest keeps it."""
+    return lists.list_trim(_pushes(spark, tables_dir), keep)
+
+
 def list_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length and writer count of every list."""
     return lists.list_lengths(_pushes(spark, tables_dir))
@@ -63,3 +68,8 @@ SELECT list_key, writer, count(*) AS pushes, max(seq) AS last_seq,
        (max(seq) = count(*) - 1 AND min(seq) = 0) AS complete, arg_max(value, seq) AS head_value
 FROM list_pushes GROUP BY list_key, writer
 """
+
+LIST_TRIM_SQL = """
+SELECT list_key, position, writer, seq, value, position < 1000 AS kept
+FROM (""" + LIST_PREPEND_SQL + """)
+"""
