@@ -360,3 +360,11 @@ def test_merge_equals_applying_changes_one_by_one(spark, changes):
         table[k] = row
     got = _apply(spark, _base(spark, base_rows), changes)
     assert got == {k: (v["firstname"], v["lastname"]) for k, v in table.items()}
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.binary(min_size=0, max_size=12), min_size=1, max_size=40), st.integers(1, 12))
+def test_crc32_routing_matches_zlib_for_any_key(spark, keys, partitions):
+    df = spark.createDataFrame([(bytearray(k),) for k in keys], "key binary")
+    got = [r.p for r in df.select(crc32_partition(F.col("key"), partitions).alias("p")).collect()]
+    assert got == [zlib.crc32(k) % partitions if k else 0 for k in keys]
