@@ -134,3 +134,19 @@ def test_flagship_from_start_offsets(spark):
     )
     expected = logs.log_level_report(batch)
     assert bag(got.collect(), got.columns) == bag(expected.collect(), got.columns)
+
+
+def test_windows_by_arrival_time(spark):
+    import datetime as dt
+
+    before = dt.datetime.now(dt.timezone.utc) - dt.timedelta(minutes=5)
+    staging = tempfile.mkdtemp(prefix="tidewell-arrivals-")
+    rows = [
+        (None, b"t0,INFO", "app-logs", 0, i, dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc), 0)
+        for i in range(5)
+    ]
+    spark.createDataFrame(rows, MESSAGES).write.mode("append").parquet(staging)
+    folder = tempfile.mkdtemp(prefix="tidewell-stream-")
+    got = jobs.log_level_report(stream_folder(spark, staging), folder, length="1 hour", by_arrival=True).collect()
+    assert sum(r.n for r in got) == 5
+    assert all(r.window_end.replace(tzinfo=dt.timezone.utc) > before for r in got)

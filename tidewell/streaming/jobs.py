@@ -80,11 +80,25 @@ def deduplicated(source: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 
 
 def parsed_stream(
-    source: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS, delay: str = DEFAULT_DELAY
+    source: DataFrame,
+    topics: Sequence[str] = DEFAULT_TOPICS,
+    delay: str = DEFAULT_DELAY,
+    by_arrival: bool = False,
 ) -> DataFrame:
-    """Parsed log lines of a stream, each record once."""
+    """Parsed log lines of a stream, each record once.
+
+    With ``by_arrival`` the lines also carry ``arrival``, the time of the
+    micro-batch that delivered them (``current_timestamp()``), for windows
+    by arrival time instead of record time. The watermark is then on
+    ``arrival``: copies are recognised within ``delay`` of a record's first
+    sight, and no line is ever late.
+    """
     lines = parsed_lines(source, topics)
-    return lines.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(ADDRESS)
+    time_col = "timestamp"
+    if by_arrival:
+        lines = lines.withColumn("arrival", F.current_timestamp())
+        time_col = "arrival"
+    return lines.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(ADDRESS)
 
 
 def _aggregate(
@@ -104,16 +118,21 @@ def log_level_report(
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     starts: DataFrame | None = None,
+    by_arrival: bool = False,
 ) -> DataFrame:
     """The flagship stream: report lines per window and (log_time, level).
 
     Each batch stores the windows whose counts changed; the report is the
     newest line per window and key. Restarting on the same folder resumes.
     ``starts`` optionally gives per-partition start offsets (default: the
-    earliest record of every partition).
+    earliest record of every partition). ``by_arrival`` windows lines by the
+    time they arrive rather than by record time; such results cannot be
+    replayed.
     """
     source = starting_at(source, starts, folder)
-    counts = report_lines(window_counts(parsed_stream(source, topics, delay), length, slide))
+    parsed = parsed_stream(source, topics, delay, by_arrival)
+    time_col = "arrival" if by_arrival else "timestamp"
+    counts = report_lines(window_counts(parsed, length, slide, time_col=time_col))
     return _aggregate(counts, folder, WINDOW_KEYS, trigger).select(
         "window_start", "window_end", "log_time", "level", "n", "line"
     )
@@ -129,11 +148,15 @@ def window_totals(
     topics: Sequence[str] = DEFAULT_TOPICS,
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
+    by_arrival: bool = False,
 ) -> DataFrame:
-    """Streaming count (or weighted sum) per window and (log_time, level)."""
-    agg = window_counts(
-        parsed_stream(source, topics, delay), length, slide, weight=weight, out=out
-    )
+    """Streaming count (or weighted sum) per window and (log_time, level).
+
+    ``by_arrival`` windows by the time lines arrive instead of record time.
+    """
+    parsed = parsed_stream(source, topics, delay, by_arrival)
+    time_col = "arrival" if by_arrival else "timestamp"
+    agg = window_counts(parsed, length, slide, time_col=time_col, weight=weight, out=out)
     return _aggregate(agg, folder, WINDOW_KEYS, trigger).select(
         "window_start", "window_end", "log_time", "level", out
     )
