@@ -42,7 +42,7 @@ def writer_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lists.writer_progress(_pushes(spark, tables_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 LIST_PREPEND_SQL = """
 SELECT list_key, row_number() OVER (PARTITION BY list_key ORDER BY seq DESC, writer DESC) - 1 AS position,

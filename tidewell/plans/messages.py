@@ -170,7 +170,7 @@ def paced_read(spark: SparkSession, log_folder: str, files_per_batch: int = 1) -
     return jobs.paced_read(source, run_folder(spark, "paced_read"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 READ_PARTITIONS_SQL = """
 SELECT DISTINCT topic, "partition", "offset" FROM topic_messages

@@ -148,7 +148,7 @@ def assign_time_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 ROUTE_BY_MODULO_SQL = """
 SELECT DISTINCT request_id, msg_key, CAST(((msg_key % 5) + 5) % 5 AS INTEGER) AS routed

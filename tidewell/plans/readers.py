@@ -89,7 +89,7 @@ def incremental_consume_runs(spark: SparkSession, tables_dir: str, runs_count: i
     return runs.read_runs(spark, folder, ["topic", "partition", "offset"])
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 READ_POSITIONS_SQL = """
 SELECT group_id, topic, "partition", position, committed_at, n_commits

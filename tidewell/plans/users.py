@@ -268,7 +268,7 @@ def generate_users(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
     return write_version(generated, f"{folder}/users")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Expected-result SQL (DuckDB, tables registered as views under their names).
 
 COUNT_ROWS_SQL = """
 SELECT count(*) AS n, 'Count: ' || CAST(count(*) AS VARCHAR) AS line FROM app_users
