@@ -159,6 +159,7 @@ def test_time_ids_and_draws(spark):
 
 
 def test_parse_ids_edge_cases(spark):
+    # Ids made up for the test: upper case, malformed, padded, version 4, null.
     raw = [
         "B4CC8000-A838-11EE-8000-000000000000",
         "not-a-uuid",
@@ -177,6 +178,7 @@ def test_parse_ids_edge_cases(spark):
     assert got[5].n is None
 
 
+# User ids made up for the test.
 A = "b4cc8000-a838-11ee-8000-000000000000"
 B = "b5651680-a838-11ee-8000-000000000001"
 
@@ -215,6 +217,7 @@ def test_keyed_mutations(spark):
 
 
 def test_change_reasons(spark):
+    # A change log made up for the test: one change per rejection reason.
     changes = _changes(
         spark,
         [
@@ -332,6 +335,7 @@ def test_results_do_not_depend_on_shuffle_partitioning(spark):
     assert before == after
 
 
+# User ids made up for the test.
 KEYS = [
     "00000000-0000-1000-8000-000000000001",
     "00000000-0000-1000-8000-000000000002",
