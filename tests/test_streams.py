@@ -150,3 +150,13 @@ def test_windows_by_arrival_time(spark):
     got = jobs.log_level_report(stream_folder(spark, staging), folder, length="1 hour", by_arrival=True).collect()
     assert sum(r.n for r in got) == 5
     assert all(r.window_end.replace(tzinfo=dt.timezone.utc) > before for r in got)
+
+
+def test_sources_without_copies_skip_the_dedupe_state(spark):
+    batch = read_table(spark, data_dir("odd"), "topic_messages").distinct()
+    staging = tempfile.mkdtemp(prefix="tidewell-arrivals-")
+    batch.write.mode("append").parquet(staging)
+    folder = tempfile.mkdtemp(prefix="tidewell-stream-")
+    got = jobs.log_level_report(stream_folder(spark, staging), folder, copies=False)
+    expected = logs.log_level_report(batch)
+    assert bag(got.collect(), got.columns) == bag(expected.collect(), got.columns)

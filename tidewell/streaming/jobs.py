@@ -84,6 +84,7 @@ def parsed_stream(
     topics: Sequence[str] = DEFAULT_TOPICS,
     delay: str = DEFAULT_DELAY,
     by_arrival: bool = False,
+    copies: bool = True,
 ) -> DataFrame:
     """Parsed log lines of a stream, each record once.
 
@@ -92,13 +93,18 @@ def parsed_stream(
     by arrival time instead of record time. The watermark is then on
     ``arrival``: copies are recognised within ``delay`` of a record's first
     sight, and no line is ever late.
+
+    ``copies=False`` skips the dedupe stage and its state: the Kafka source
+    delivers each offset once per checkpointed query, so only logs that
+    carry redelivered copies (such as file dumps) need it.
     """
     lines = parsed_lines(source, topics)
     time_col = "timestamp"
     if by_arrival:
         lines = lines.withColumn("arrival", F.current_timestamp())
         time_col = "arrival"
-    return lines.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(ADDRESS)
+    marked = lines.withWatermark(time_col, delay)
+    return marked.dropDuplicatesWithinWatermark(ADDRESS) if copies else marked
 
 
 def _aggregate(
@@ -119,6 +125,7 @@ def log_level_report(
     trigger: dict | None = None,
     starts: DataFrame | None = None,
     by_arrival: bool = False,
+    copies: bool = True,
 ) -> DataFrame:
     """The flagship stream: report lines per window and (log_time, level).
 
@@ -130,7 +137,7 @@ def log_level_report(
     replayed.
     """
     source = starting_at(source, starts, folder)
-    parsed = parsed_stream(source, topics, delay, by_arrival)
+    parsed = parsed_stream(source, topics, delay, by_arrival, copies)
     time_col = "arrival" if by_arrival else "timestamp"
     counts = report_lines(window_counts(parsed, length, slide, time_col=time_col))
     return _aggregate(counts, folder, WINDOW_KEYS, trigger).select(
@@ -149,12 +156,14 @@ def window_totals(
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     by_arrival: bool = False,
+    copies: bool = True,
 ) -> DataFrame:
     """Streaming count (or weighted sum) per window and (log_time, level).
 
-    ``by_arrival`` windows by the time lines arrive instead of record time.
+    ``by_arrival`` windows by the time lines arrive instead of record time;
+    ``copies=False`` skips deduplication for sources without copies.
     """
-    parsed = parsed_stream(source, topics, delay, by_arrival)
+    parsed = parsed_stream(source, topics, delay, by_arrival, copies)
     time_col = "arrival" if by_arrival else "timestamp"
     agg = window_counts(parsed, length, slide, time_col=time_col, weight=weight, out=out)
     return _aggregate(agg, folder, WINDOW_KEYS, trigger).select(
