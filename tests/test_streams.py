@@ -160,3 +160,22 @@ def test_sources_without_copies_skip_the_dedupe_state(spark):
     got = jobs.log_level_report(stream_folder(spark, staging), folder, copies=False)
     expected = logs.log_level_report(batch)
     assert bag(got.collect(), got.columns) == bag(expected.collect(), got.columns)
+
+
+def test_state_partitions_are_capped_and_the_session_is_left_alone(spark):
+    from tidewell.streaming.jobs import state_partitions
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        assert state_partitions(spark) == min(400, 2 * spark.sparkContext.defaultParallelism)
+        assert state_partitions(spark, 3) == 3
+        folder = tempfile.mkdtemp(prefix="tidewell-stream-")
+        staging = tempfile.mkdtemp(prefix="tidewell-arrivals-")
+        spark.createDataFrame([(None, b"a,b", "app-logs", 0, 0, None, 0)], MESSAGES).write.mode(
+            "append"
+        ).parquet(staging)
+        jobs.stream_read_positions(stream_folder(spark, staging), folder)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "400"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

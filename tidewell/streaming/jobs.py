@@ -45,6 +45,23 @@ def _paths(folder: str) -> tuple[str, str]:
     return f"{folder}/checkpoint", f"{folder}/sink"
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark, requested: int | None = None) -> int:
+    """State partitions for a new stateful stream.
+
+    A stream keeps one state store per shuffle partition and runs every one
+    in every batch, so more partitions than about two per core only add
+    per-batch overhead: the session's setting, capped at twice the default
+    parallelism, unless ``requested``.
+    """
+    if requested:
+        return int(requested)
+    current = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    return max(1, min(current, 2 * spark.sparkContext.defaultParallelism))
+
+
 def run_stream(
     result: DataFrame,
     folder: str,
@@ -52,14 +69,18 @@ def run_stream(
     mode: str = "append",
     trigger: dict | None = None,
     name: str | None = None,
+    partitions: int | None = None,
 ) -> None:
     """Run a streaming query into a ``foreachBatch`` sink with a checkpoint.
 
     The default trigger processes everything available at start, in as many
     batches as the source's limits allow, and stops; pass for example
-    ``{"processingTime": "10 seconds"}`` to run until stopped.
+    ``{"processingTime": "10 seconds"}`` to run until stopped. The query's
+    state partitions (see :func:`state_partitions`) are fixed by its first
+    start; a restart keeps what the checkpoint recorded.
     """
     checkpoint, _ = _paths(folder)
+    spark = result.sparkSession
     writer = (
         result.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint)
@@ -68,7 +89,14 @@ def run_stream(
     )
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    # The query copies the session's settings when it starts, so the state
+    # partition count applies to this query only.
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions(spark, partitions)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
