@@ -372,3 +372,11 @@ def test_crc32_routing_matches_zlib_for_any_key(spark, keys, partitions):
     df = spark.createDataFrame([(bytearray(k),) for k in keys], "key binary")
     got = [r.p for r in df.select(crc32_partition(F.col("key"), partitions).alias("p")).collect()]
     assert got == [zlib.crc32(k) % partitions if k else 0 for k in keys]
+
+
+def test_hot_keys_break_ties_by_unsigned_key_bytes(spark):
+    keys = [b"\x80", b"\x7f", b"", b"\x7f\x00", b"\xff\xff\xff\xff", b"\x00\x00\x00\x01", None]
+    rows = [(bytearray(k) if k is not None else None, b"v", "t", 0, i, _at(i), 0) for i, k in enumerate(keys)]
+    top = records.hot_keys_top(spark.createDataFrame(rows, MESSAGES), k=3).orderBy("rank").collect()
+    assert [(r.rank, r.key_hex, r.n) for r in top] == [(1, "", 1), (2, "00000001", 1), (3, "7F", 1)]
+    assert all(abs(r.share - 1 / 7) < 1e-12 for r in top)
