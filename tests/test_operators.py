@@ -196,8 +196,13 @@ def _changes(spark, changes):
 
 
 def _apply(spark, base, changes):
-    merged = keyed.merge_changes(base, keyed.valid_changes(_changes(spark, changes)))
-    return {r.id: (r.firstname, r.lastname) for r in merged.collect()}
+    valid = keyed.valid_changes(_changes(spark, changes))
+    results = []
+    for few in (False, True):
+        merged = keyed.merge_changes(base, valid, few_changes=few)
+        results.append({r.id: (r.firstname, r.lastname) for r in merged.collect()})
+    assert results[0] == results[1]
+    return results[0]
 
 
 def test_keyed_mutations(spark):

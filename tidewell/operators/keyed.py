@@ -75,20 +75,54 @@ def latest_per_key(valid: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) ->
 
 
 def merge_changes(
-    base: DataFrame, valid: DataFrame, columns: Sequence[str] = VALUE_COLUMNS
+    base: DataFrame,
+    valid: DataFrame,
+    columns: Sequence[str] = VALUE_COLUMNS,
+    few_changes: bool = False,
 ) -> DataFrame:
-    """Apply valid changes (with ``norm``) to a snapshot keyed by ``id``."""
+    """Apply valid changes (with ``norm``) to a snapshot keyed by ``id``.
+
+    By default the snapshot and the per-key changes meet in one shuffled
+    full outer join. With ``few_changes`` (the caller has checked that the
+    changed keys are few, see :func:`changed_key_count`), the per-key
+    changes are broadcast instead: untouched rows pass through an anti-join
+    and touched rows through an inner join without shuffling the snapshot,
+    and only the new keys are joined against the small touched set.
+    """
     last = latest_per_key(valid, columns)
-    joined = base.join(last, base[KEY] == last["_key"], "full_outer")
-    return joined.select(
-        F.coalesce(base[KEY], last["_key"]).alias(KEY),
-        *[
-            F.when(F.col(f"_last_{c}").isNotNull(), F.col(f"_last_{c}.v"))
-            .otherwise(base[c])
-            .alias(c)
-            for c in columns
-        ],
+    if not few_changes:
+        joined = base.join(last, base[KEY] == last["_key"], "full_outer")
+        return joined.select(
+            F.coalesce(base[KEY], last["_key"]).alias(KEY), *_merged_values(base, columns)
+        )
+    small = F.broadcast(last)
+    untouched = base.join(small, base[KEY] == small["_key"], "left_anti").select(KEY, *columns)
+    touched = base.join(small, base[KEY] == small["_key"], "inner")
+    kept = touched.select(F.col(KEY), *_merged_values(base, columns))
+    new_keys = last.join(
+        touched.select(F.col(KEY).alias("_key")), "_key", "left_anti"
+    ).select(
+        F.col("_key").alias(KEY),
+        *[F.col(f"_last_{c}.v").alias(c) for c in columns],
     )
+    return untouched.unionByName(kept).unionByName(new_keys)
+
+
+def _merged_values(base: DataFrame, columns: Sequence[str]) -> list[Column]:
+    return [
+        F.when(F.col(f"_last_{c}").isNotNull(), F.col(f"_last_{c}.v")).otherwise(base[c]).alias(c)
+        for c in columns
+    ]
+
+
+def changed_key_count(valid: DataFrame) -> int:
+    """The number of distinct keys the valid changes touch (a size check before broadcasting)."""
+    return valid.select("norm").distinct().count()
+
+
+# Changed keys up to which the per-key changes are broadcast to the snapshot
+# (each entry holds a key and the last value of each column: about 100 bytes).
+FEW_CHANGES = 200_000
 
 
 def valid_changes(

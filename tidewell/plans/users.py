@@ -58,10 +58,16 @@ def validate_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _merge(base: DataFrame, valid: DataFrame) -> DataFrame:
+    """Merge with the broadcast path when a count shows the changed keys are few."""
+    few = keyed.changed_key_count(valid) <= keyed.FEW_CHANGES
+    return keyed.merge_changes(base, valid, few_changes=few)
+
+
 def apply_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every valid change into the snapshot and write a new snapshot."""
     changes = _changes(spark, tables_dir)
-    merged = keyed.merge_changes(_users(spark, tables_dir), keyed.valid_changes(changes))
+    merged = _merge(_users(spark, tables_dir), keyed.valid_changes(changes))
     return _write_snapshot(spark, "apply_user_changes", merged, changes)
 
 
@@ -69,7 +75,7 @@ def upsert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the valid inserts (latest per id wins) and write a new snapshot."""
     changes = _changes(spark, tables_dir)
     inserts = keyed.valid_changes(changes, ops=("insert",))
-    merged = keyed.merge_changes(_users(spark, tables_dir), inserts)
+    merged = _merge(_users(spark, tables_dir), inserts)
     return _write_snapshot(spark, "upsert_rows", merged, changes)
 
 
@@ -77,7 +83,7 @@ def update_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the valid partial updates by key (absent keys created); write a snapshot."""
     changes = _changes(spark, tables_dir)
     updates = keyed.valid_changes(changes, ops=("update",))
-    merged = keyed.merge_changes(_users(spark, tables_dir), updates)
+    merged = _merge(_users(spark, tables_dir), updates)
     return _write_snapshot(spark, "update_by_key", merged, changes)
 
 
@@ -131,7 +137,7 @@ def apply_change_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     for day in days:
         batch = by_day.where(F.col("day") == F.lit(day))
         after = write_version(
-            keyed.merge_changes(snapshot, batch).select(*COLUMNS), f"{folder}/day={day.isoformat()}"
+            _merge(snapshot, batch).select(*COLUMNS), f"{folder}/day={day.isoformat()}"
         )
         stats = keyed.snapshot_diff(snapshot, after).withColumn("day", F.lit(day))
         reports.append(stats.select("day", "rows_after", "inserted", "modified"))
