@@ -94,7 +94,7 @@ def format_lines(spark: SparkSession, tables_dir: str, template: str = "%s - %s
     absent key ends with ``' - '``.
     """
     changes = _changes(spark, tables_dir)
-    updated = keyed.merge_changes(_users(spark, tables_dir), keyed.valid_changes(changes, ops=("update",)))
+    updated = _merge(_users(spark, tables_dir), keyed.valid_changes(changes, ops=("update",)))
     return updated.select(
         *COLUMNS, format_line(template, F.col("id"), F.col("firstname"), F.col("lastname")).alias("line")
     )
@@ -113,7 +113,7 @@ def update_where(
 def users_as_of(spark: SparkSession, tables_dir: str, instant: str = DEFAULT_AS_OF) -> DataFrame:
     """The user table as it stood at ``instant``: snapshot plus earlier valid changes."""
     changes = keyed.valid_changes(_changes(spark, tables_dir), before=instant)
-    return keyed.merge_changes(_users(spark, tables_dir), changes).select(*COLUMNS)
+    return _merge(_users(spark, tables_dir), changes).select(*COLUMNS)
 
 
 def apply_change_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
