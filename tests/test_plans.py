@@ -118,3 +118,31 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "EqualTo(firstname,xyz)" in plan
     plan = _plan(messages.read_time_range(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
+
+
+def test_scale_shapes(spark):
+    from tidewell.operators import keyed, records
+    from tidewell.sources.tables import read_table
+
+    folder = data_dir("sf0.001")
+    plan = _plan(logs.count_by_key(spark, folder))
+    assert "SortAggregate" not in plan and plan.count("HashAggregate") >= 4
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(messages.hot_keys_top(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "ReusedExchange" in plan
+
+    plan = _plan(records.clean_log_layout(read_table(spark, folder, "topic_messages")))
+    assert plan.count("Exchange") == 1 and "rangepartitioning" in plan
+
+    plan = _plan(lists.list_head_range(spark, folder))
+    assert "WindowGroupLimit" in plan
+
+    users_table = read_table(spark, folder, "app_users")
+    valid = keyed.valid_changes(read_table(spark, folder, "user_changes"))
+    plan = _plan(keyed.merge_changes(users_table, valid, few_changes=True))
+    assert "FullOuter" not in plan and "BroadcastHashJoin" in plan
