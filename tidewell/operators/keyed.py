@@ -8,9 +8,10 @@ change that touched it, or its stored value when no change touched it.
 
 That rule is an aggregation, not a loop: per key and column we take the
 greatest ``(seq, change_id, value)`` among the changes that touch the column,
-then full-join the result with the snapshot. A key with a very large share
-of the changes is reduced map-side before the shuffle. The join keeps a
-match flag (not ``coalesce``) so a change can set a column to null.
+then join the result with the snapshot (broadcast when a count shows few
+changed keys, else one shuffled full outer join). A key with a very large
+share of the changes is reduced map-side before the shuffle. The join keeps
+a match flag (not ``coalesce``) so a change can set a column to null.
 """
 
 from __future__ import annotations
