@@ -58,8 +58,10 @@ def state_partitions(spark, requested: int | None = None) -> int:
     """
     if requested:
         return int(requested)
-    current = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    return max(1, min(current, 2 * spark.sparkContext.defaultParallelism))
+    cap = 2 * spark.sparkContext.defaultParallelism
+    setting = str(spark.conf.get(_SHUFFLE_PARTITIONS))
+    current = int(setting) if setting.isdigit() else cap
+    return max(1, min(current, cap))
 
 
 def run_stream(
