@@ -191,6 +191,20 @@ def test_routing(spark, records):
     assert {r.key_hex: (r.old_partition, r.new_partition, r.moved, r.n) for r in got.collect()} == expected
 
 
+def test_reroute_volume(spark, records):
+    per_key = Counter(bytes(r["key"]) for r in records if r["topic"] == "app-logs" and r["key"] is not None)
+    expected = defaultdict(lambda: [0, 0])
+    for k, n in per_key.items():
+        cell = expected[(_crc_route(k, 5), _crc_route(k, 6))]
+        cell[0] += 1
+        cell[1] += n
+    got = messages.reroute_volume(spark, data_dir("odd")).collect()
+    assert {(r.old_partition, r.new_partition): (r.n_keys, r.n_records) for r in got} == {
+        k: tuple(v) for k, v in expected.items()
+    }
+    assert all(r.moved == (r.old_partition != r.new_partition) for r in got)
+
+
 def _specs():
     return {s["topic"]: s for s in _table("topic_specs")}
 

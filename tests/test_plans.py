@@ -34,6 +34,7 @@ BATCH_JOBS = {
     "sample_messages": messages.sample_messages,
     "route_by_hash": messages.route_by_hash,
     "reroute_on_growth": messages.reroute_on_growth,
+    "reroute_volume": messages.reroute_volume,
     "key_placement_audit": messages.key_placement_audit,
     "read_positions": readers.read_positions,
     "consumer_lag": readers.consumer_lag,

@@ -51,6 +51,20 @@ def reroute_on_growth(
     )
 
 
+def reroute_volume(
+    messages: DataFrame, topic: str = "app-logs", before: int = 5, after: int = 6
+) -> DataFrame:
+    """Keys and records moving from each old partition to each new one when a topic grows.
+
+    Built on the per-key re-routing report, so the records are counted per
+    key first (map-side) and then summed per partition pair.
+    """
+    per_key = reroute_on_growth(messages, topic, before, after)
+    return per_key.groupBy("old_partition", "new_partition", "moved").agg(
+        F.count(F.lit(1)).alias("n_keys"), F.sum("n").cast("bigint").alias("n_records")
+    )
+
+
 def key_placement_audit(messages: DataFrame, specs: DataFrame) -> DataFrame:
     """Per topic: keyed records, records off their routed partition, keys split over partitions."""
     records = distinct_records(

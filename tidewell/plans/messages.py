@@ -111,6 +111,11 @@ def reroute_on_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.reroute_on_growth(_messages(spark, tables_dir), "app-logs", 5, 6)
 
 
+def reroute_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and records moving between each pair of app-logs partitions on growth from 5 to 6."""
+    return routing.reroute_volume(_messages(spark, tables_dir), "app-logs", 5, 6)
+
+
 def key_placement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: keyed records placed off their routed partition, and split keys."""
     specs = read_table(spark, tables_dir, "topic_specs")
