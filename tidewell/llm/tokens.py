@@ -6,7 +6,7 @@ at once: a byte belongs to a word unless it is one of these six. Each word gets
 a 64-bit hash from one running sum over the bytes, without making a Python
 string for it.
 
-A batch is worked off in slices of a few megabytes of whole texts, so the
+A batch is worked off in slices of half a megabyte of whole texts, so the
 memory needed beside the batch is bounded; a single longer text makes a slice
 of its own.
 """
@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
