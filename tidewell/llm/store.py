@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.session import run_folder
@@ -20,7 +20,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents.
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents.
 
     The rows are a fixed pseudo-random choice by ``doc_id``. Labels other than
     0 and 1, among them nulls, are left out. The chosen ids are at most
@@ -32,4 +32,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(rows)
     )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+
+
+def outside_fold(labels: DataFrame, folds: int, fold: int) -> DataFrame:
+    """The rows whose ``doc_id`` is not in one of ``folds`` parts, by the CRC-32 of the id as text."""
+    return labels.where(~in_fold(folds, fold))
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold

@@ -23,6 +23,7 @@ SLICE_BYTES = 1 << 19
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+_IS_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -113,10 +114,14 @@ def text_slices(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYT
         row = end
 
 
-def split_words(part: TextSlice) -> Words:
-    """Find every word of a slice; words never cross from one text into the next."""
+def split_words(part: TextSlice, letters_only: bool = False) -> Words:
+    """Find every word of a slice; words never cross from one text into the next.
+
+    ``letters_only`` takes runs of ASCII letters and digits and of all non-ASCII
+    characters instead, without the punctuation around them.
+    """
     inside = np.zeros(len(part.data) + 1, dtype=bool)
-    inside[:-1] = _IS_WORD[part.data]
+    inside[:-1] = (_IS_LETTER if letters_only else _IS_WORD)[part.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     borders = part.offsets[1:-1]
@@ -149,3 +154,18 @@ def shingle_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         out *= _STEP
         out += hashes[k : len(hashes) - size + 1 + k]
     return mixed(out, seed=size)
+
+
+def sums_by_row(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of ``values[rows[i] : rows[i + 1]]`` for each i; the ranges follow each other and cover all values."""
+    out = np.zeros((len(rows) - 1, *values.shape[1:]), dtype=np.float64 if values.dtype.kind == "f" else np.int64)
+    filled = rows[1:] > rows[:-1]
+    if filled.any():
+        out[filled] = np.add.reduceat(values, rows[:-1][filled], axis=0, dtype=out.dtype)
+    return out
+
+
+def terms_by_row(rows: np.ndarray, terms: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of row and term (a number below ``size``), in order, with how often each occurs."""
+    pairs, counts = np.unique(rows * np.int64(size) + terms, return_counts=True)
+    return pairs // size, pairs % size, counts
