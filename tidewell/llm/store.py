@@ -19,8 +19,9 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents.
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, *more: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` (0 or 1) of at most ``rows`` labelled documents, and
+    the columns ``more``.
 
     The rows are a fixed pseudo-random choice by ``doc_id``. Labels other than
     0 and 1, among them nulls, are left out. The chosen ids are at most
@@ -32,7 +33,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
         .orderBy(F.xxhash64("doc_id"), "doc_id", "label")
         .limit(rows)
     )
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    return documents.select("doc_id", "text", *more).join(F.broadcast(chosen), "doc_id")
 
 
 def outside_fold(labels: DataFrame, folds: int, fold: int) -> DataFrame:
