@@ -95,7 +95,7 @@ def test_decode_repairs_each_bad_sequence(spark):
 
 
 def test_restart_with_late_rows(spark):
-    """Three runs on one checkpoint; a row behind the watermark is dropped."""
+    """Three runs on one checkpoint; a row far behind the others still counts."""
     staging = tempfile.mkdtemp(prefix="tidewell-late-")
     folder = tempfile.mkdtemp(prefix="tidewell-late-run-")
     offset = 0
@@ -110,7 +110,7 @@ def test_restart_with_late_rows(spark):
         results.append({int(r.window_start.timestamp()): r.n for r in out.collect()})
     assert results[0] == {0: 2, 10: 1}
     assert results[1] == {0: 2, 10: 2, 40: 1}
-    assert results[2] == {0: 2, 10: 2, 40: 1, 100: 1}
+    assert results[2] == {0: 3, 10: 2, 40: 1, 100: 1}
 
 
 def test_routing_vectors(spark):

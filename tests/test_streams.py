@@ -162,20 +162,65 @@ def test_sources_without_copies_skip_the_dedupe_state(spark):
     assert bag(got.collect(), got.columns) == bag(expected.collect(), got.columns)
 
 
-def test_state_partitions_are_capped_and_the_session_is_left_alone(spark):
-    from tidewell.streaming.jobs import state_partitions
-
+def test_state_partitions_follow_the_session_or_the_argument(spark):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
+    staging = tempfile.mkdtemp(prefix="tidewell-arrivals-")
+    spark.createDataFrame([(None, b"a,b", "app-logs", 0, 0, None, 0)], MESSAGES).write.mode("append").parquet(staging)
     spark.conf.set("spark.sql.shuffle.partitions", "400")
     try:
-        assert state_partitions(spark) == min(400, 2 * spark.sparkContext.defaultParallelism)
-        assert state_partitions(spark, 3) == 3
-        folder = tempfile.mkdtemp(prefix="tidewell-stream-")
-        staging = tempfile.mkdtemp(prefix="tidewell-arrivals-")
-        spark.createDataFrame([(None, b"a,b", "app-logs", 0, 0, None, 0)], MESSAGES).write.mode(
-            "append"
-        ).parquet(staging)
-        jobs.stream_read_positions(stream_folder(spark, staging), folder)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "400"
+        for asked, fixed in ((None, "400"), (3, "3")):
+            folder = tempfile.mkdtemp(prefix="tidewell-stream-")
+            jobs.stream_read_positions(stream_folder(spark, staging), folder, partitions=asked)
+            stored = spark.read.text(f"{folder}/checkpoint/offsets/0").collect()
+            assert any(f'"spark.sql.shuffle.partitions":"{fixed}"' in r.value for r in stored)
+            assert spark.conf.get("spark.sql.shuffle.partitions") == "400"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _splits():
+    """The odd message table cut in three ways: at the middle offset, one partition at a time, copies last."""
+    rows = [tuple(r[c] for c in COLUMNS) for r in pq.read_table(f"{data_dir('odd')}/topic_messages.parquet").to_pylist()]
+    offsets = {}
+    for r in rows:
+        offsets.setdefault(r[2:4], []).append(r[4])
+    middle = {k: sorted(v)[len(v) // 2] for k, v in offsets.items()}
+    halves = [[r for r in rows if (r[4] < middle[r[2:4]]) == first] for first in (True, False)]
+    singles = [[r for r in rows if r[2:4] == k] for k in sorted(offsets, reverse=True)]
+    seen, once, copies = set(), [], []
+    for r in rows:
+        (copies if r[2:5] in seen else once).append(r)
+        seen.add(r[2:5])
+    return {"halves": halves, "singles": singles, "copies last": [once, copies]}
+
+
+@pytest.mark.parametrize("split", ["halves", "singles", "copies last"])
+def test_no_line_is_lost_in_any_order_of_arrival(spark, split):
+    parts = _splits()[split]
+    batch = read_table(spark, data_dir("odd"), "topic_messages")
+    expected = logs.log_level_report(batch)
+    got = _run_twice(spark, parts, jobs.log_level_report)
+    assert bag(got.collect(), expected.columns) == bag(expected.collect(), expected.columns)
+    got = _run_twice(spark, parts, jobs.deduplicate)
+    assert bag(got.collect(), COLUMNS) == bag(batch.distinct().collect(), COLUMNS)
+
+
+def test_lag_follows_new_commits_and_starts_yield_to_a_checkpoint(spark, arrivals):
+    staging = tempfile.mkdtemp(prefix="tidewell-arrivals-")
+    folder, other = (tempfile.mkdtemp(prefix="tidewell-stream-") for _ in range(2))
+    spark.createDataFrame(arrivals[0], MESSAGES).write.mode("append").parquet(staging)
+    shape = "group_id string, topic string, partition int, position long"
+    lags = [
+        jobs.stream_consumer_lag(
+            stream_folder(spark, staging), spark.createDataFrame([("g", "app-logs", 0, at)], shape), folder
+        ).first().lag
+        for at in (10, 110)
+    ]
+    assert lags[0] - lags[1] == 100
+
+    jobs.log_level_report(stream_folder(spark, staging), other)
+    spark.createDataFrame(arrivals[1], MESSAGES).write.mode("append").parquet(staging)
+    late = spark.createDataFrame([("app-logs", p, 10**9) for p in range(6)], "topic string, partition int, start long")
+    got = jobs.log_level_report(stream_folder(spark, staging), other, starts=late)
+    expected = logs.log_level_report(read_table(spark, data_dir("odd"), "topic_messages"))
+    assert bag(got.collect(), expected.columns) == bag(expected.collect(), expected.columns)

@@ -83,12 +83,13 @@ def list_partitions(messages: DataFrame) -> DataFrame:
 
 def partition_load(messages: DataFrame) -> DataFrame:
     """Per partition: records, keyed records, distinct keys, payload bytes, time range."""
-    records = distinct_records(messages, ["key", "value", "timestamp"])
+    sized = messages.withColumn("_bytes", F.octet_length("value"))
+    records = distinct_records(sized, ["key", "_bytes", "timestamp"])
     return records.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.count("key").alias("n_keyed"),
         F.count_distinct("key").alias("n_keys"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("value_bytes"),
+        F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("value_bytes"),
         F.min("timestamp").alias("min_ts"),
         F.max("timestamp").alias("max_ts"),
     )

@@ -39,8 +39,8 @@ def approx_payload_quantiles(
     accuracy: int = QUANTILE_ACCURACY,
 ) -> DataFrame:
     """Approximate payload-size quantiles per topic over distinct records."""
-    records = distinct_records(messages.where(F.col("value").isNotNull()), ["value"])
-    sizes = records.select("topic", F.octet_length("value").cast("bigint").alias("size"))
+    sized = messages.where(F.col("value").isNotNull()).withColumn("size", F.octet_length("value").cast("bigint"))
+    sizes = distinct_records(sized, ["size"])
     qs = F.percentile_approx("size", list(quantiles), accuracy)
     names = [f"p{round(q * 100)}" for q in quantiles]
     return sizes.groupBy("topic").agg(qs.alias("_q")).select(
@@ -48,11 +48,11 @@ def approx_payload_quantiles(
     )
 
 
-def approx_heavy_keys(messages: DataFrame, share: float = 0.05, slack: float = 0.005) -> DataFrame:
+def approx_heavy_keys(messages: DataFrame, share: float = 0.05) -> DataFrame:
     """Keys holding at least ``share`` of their topic's records, with counts.
 
     Counts are exact over distinct records here (pre-aggregated per key
-    before the shuffle); keys below ``share - slack`` are never reported.
+    before the shuffle).
     """
     records = distinct_records(messages, ["key"])
     per_key = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("n"))

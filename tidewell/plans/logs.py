@@ -74,8 +74,8 @@ def filter_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first two comma fields of each kept line, and the field count."""
-    lines = logs.once_per_record(logs.comma_lines(_messages(spark, tables_dir), TOPICS, keep=()))
-    return logs.split_fields(lines).select(
+    lines = logs.split_fields(logs.comma_lines(_messages(spark, tables_dir), TOPICS, keep=()))
+    return logs.once_per_record(lines).select(
         "topic", "partition", "offset", "field0", "field1", F.col("n_fields").cast("int")
     )
 
@@ -86,20 +86,20 @@ def count_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.count_by_fields(parsed)
 
 
-def tumbling_count(spark: SparkSession, tables_dir: str, length: str = "1 hour") -> DataFrame:
+def tumbling_count(spark: SparkSession, tables_dir: str, length: str = "1 hour", folder: str | None = None) -> DataFrame:
     """Streaming count per (log_time, level) in hour-long tumbling windows."""
     source = _message_stream(spark, tables_dir)
-    return jobs.window_totals(source, run_folder(spark, "tumbling_count"), length)
+    return jobs.window_totals(source, folder or run_folder(spark, "tumbling_count"), length)
 
 
 def sliding_sum(
-    spark: SparkSession, tables_dir: str, length: str = "3 hours", slide: str = "1 hour"
+    spark: SparkSession, tables_dir: str, length: str = "3 hours", slide: str = "1 hour", folder: str | None = None
 ) -> DataFrame:
     """Streaming sum of line weights (1 each) per key over 3-hour windows every hour."""
     source = _message_stream(spark, tables_dir)
     return jobs.window_totals(
         source,
-        run_folder(spark, "sliding_sum"),
+        folder or run_folder(spark, "sliding_sum"),
         length,
         slide,
         weight=F.lit(1).cast("bigint"),
@@ -107,10 +107,10 @@ def sliding_sum(
     )
 
 
-def stream_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_error_rate(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming share of ERROR and FATAL lines per minute."""
     source = _message_stream(spark, tables_dir)
-    return jobs.stream_error_rate(source, run_folder(spark, "stream_error_rate"))
+    return jobs.stream_error_rate(source, folder or run_folder(spark, "stream_error_rate"))
 
 
 def level_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,46 +122,46 @@ def key_placement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.key_placement_audit(_messages(spark, tables_dir), specs)
 
 
-def stream_subscribe(spark: SparkSession, tables_dir: str, topic: str = "app-logs") -> DataFrame:
+def stream_subscribe(spark: SparkSession, tables_dir: str, topic: str = "app-logs", folder: str | None = None) -> DataFrame:
     """Consume one topic as a stream from the earliest offset and render each record."""
-    return jobs.subscribe(_stream(spark, tables_dir), run_folder(spark, "stream_subscribe"), topic)
+    return jobs.subscribe(_stream(spark, tables_dir), folder or run_folder(spark, "stream_subscribe"), topic)
 
 
-def stream_from_offsets(spark: SparkSession, tables_dir: str, group: str = "grp-alpha") -> DataFrame:
+def stream_from_offsets(spark: SparkSession, tables_dir: str, group: str = "grp-alpha", folder: str | None = None) -> DataFrame:
     """Stream all topics, each partition from the group's latest committed offset."""
     commits = read_table(spark, tables_dir, "offset_commits").where(F.col("group_id") == group)
     starts = readers.read_positions(commits).select(
         "topic", "partition", F.col("position").alias("start")
     )
-    return jobs.from_offsets(_stream(spark, tables_dir), starts, run_folder(spark, "stream_from_offsets"))
+    return jobs.from_offsets(_stream(spark, tables_dir), starts, folder or run_folder(spark, "stream_from_offsets"))
 
 
-def stream_dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedupe_redeliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Drop redelivered copies from the stream, keeping each record's first sight."""
-    return jobs.deduplicate(_stream(spark, tables_dir), run_folder(spark, "stream_dedupe"))
+    return jobs.deduplicate(_stream(spark, tables_dir), folder or run_folder(spark, "stream_dedupe"))
 
 
-def stream_read_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_read_positions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running next offset per partition while the log streams in."""
-    return jobs.stream_read_positions(_stream(spark, tables_dir), run_folder(spark, "stream_positions"))
+    return jobs.stream_read_positions(_stream(spark, tables_dir), folder or run_folder(spark, "stream_positions"))
 
 
-def stream_consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_consumer_lag(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Lag per group and committed partition, updated while the log streams in."""
     positions = readers.read_positions(read_table(spark, tables_dir, "offset_commits"))
     return jobs.stream_consumer_lag(
-        _stream(spark, tables_dir), positions, run_folder(spark, "stream_consumer_lag")
+        _stream(spark, tables_dir), positions, folder or run_folder(spark, "stream_consumer_lag")
     )
 
 
-def quarantine_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_errors(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Split the stream into good records and rejected records with a reason."""
-    return jobs.quarantine(_stream(spark, tables_dir), run_folder(spark, "quarantine_errors"))
+    return jobs.quarantine(_stream(spark, tables_dir), folder or run_folder(spark, "quarantine_errors"))
 
 
-def batch_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_sink(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Store each micro-batch of the message stream idempotently and read it back."""
-    return jobs.batch_sink(_stream(spark, tables_dir), run_folder(spark, "batch_sink"))
+    return jobs.batch_sink(_stream(spark, tables_dir), folder or run_folder(spark, "batch_sink"))
 
 
 def paced_read(spark: SparkSession, log_folder: str, files_per_batch: int = 1) -> DataFrame:

@@ -140,7 +140,7 @@ def encode_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_time_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A version-1 time UUID per request from its time and request id."""
-    once = _table(spark, tables_dir, "publish_requests").distinct()
+    once = _table(spark, tables_dir, "publish_requests").select("request_id", "requested_at").distinct()
     return once.select(
         "request_id",
         "requested_at",

@@ -7,11 +7,12 @@ start is consumed), then returns the result as stored by its sink. Calling a
 job again with the same folder resumes from the checkpoint: committed
 batches are not processed again, and aggregate state carries over.
 
-Duplicates: redelivered copies of a record share its address and its
-timestamp, so ``dropDuplicatesWithinWatermark`` on the address removes them
-while the state it keeps is bounded by the watermark delay. The delay must
-exceed how far record timestamps can trail the newest ones; records older
-than the watermark would be dropped, so the default is generous.
+Nothing is ever late. Streams keep state only to recognise redelivered copies
+of a record, by its address, and that state expires by *arrival* time: a copy
+is dropped if it arrives within the delay after the record's first sight. One
+that comes later counts as a new record. Record timestamps may lie back as far
+as they like. Window totals are stored per batch and added up when read, so
+records of any age join the window they belong to.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.text import decode_utf8, has_bad_utf8, render
@@ -34,10 +35,9 @@ from tidewell.operators.logs import (
 from tidewell.sources.tables import MESSAGES
 from tidewell.streaming.sinks import latest_rows, read_batches, split_writer, table_writer
 
-# How far a record's timestamp may trail the newest timestamp seen and still
-# be counted and deduplicated.
+# How long after a record's first arrival a redelivered copy is recognised.
 DEFAULT_DELAY = "2 days"
-WINDOW_KEYS = ["window_start", "log_time", "level"]
+WINDOW_KEYS = ["window_start", "window_end", "log_time", "level"]
 
 
 def _paths(folder: str) -> tuple[str, str]:
@@ -48,22 +48,6 @@ def _paths(folder: str) -> tuple[str, str]:
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def state_partitions(spark, requested: int | None = None) -> int:
-    """State partitions for a new stateful stream.
-
-    A stream keeps one state store per shuffle partition and runs every one
-    in every batch, so more partitions than about two per core only add
-    per-batch overhead: the session's setting, capped at twice the default
-    parallelism, unless ``requested``.
-    """
-    if requested:
-        return int(requested)
-    cap = 2 * spark.sparkContext.defaultParallelism
-    setting = str(spark.conf.get(_SHUFFLE_PARTITIONS))
-    current = int(setting) if setting.isdigit() else cap
-    return max(1, min(current, cap))
-
-
 def run_stream(
     result: DataFrame,
     folder: str,
@@ -78,8 +62,9 @@ def run_stream(
     The default trigger processes everything available at start, in as many
     batches as the source's limits allow, and stops; pass for example
     ``{"processingTime": "10 seconds"}`` to run until stopped. The query's
-    state partitions (see :func:`state_partitions`) are fixed by its first
-    start; a restart keeps what the checkpoint recorded.
+    state partitions are ``partitions`` or else the session's shuffle
+    partitions. They are fixed by its first start, so size them for the state
+    the stream will hold; a restart keeps what the checkpoint recorded.
     """
     checkpoint, _ = _paths(folder)
     spark = result.sparkSession
@@ -94,7 +79,8 @@ def run_stream(
     # The query copies the session's settings when it starts, so the state
     # partition count applies to this query only.
     previous = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions(spark, partitions)))
+    if partitions:
+        spark.conf.set(_SHUFFLE_PARTITIONS, str(int(partitions)))
     try:
         query = writer.start()
     finally:
@@ -105,8 +91,9 @@ def run_stream(
 
 
 def deduplicated(source: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each record once, keeping the first sight; state bounded by ``delay``."""
-    return source.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(ADDRESS)
+    """Each record once, keeping the first sight; ``delay`` bounds the state by arrival time."""
+    arriving = source.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
+    return arriving.dropDuplicatesWithinWatermark(ADDRESS).drop("_arrival")
 
 
 def parsed_stream(
@@ -120,31 +107,43 @@ def parsed_stream(
 
     With ``by_arrival`` the lines also carry ``arrival``, the time of the
     micro-batch that delivered them (``current_timestamp()``), for windows
-    by arrival time instead of record time. The watermark is then on
-    ``arrival``: copies are recognised within ``delay`` of a record's first
-    sight, and no line is ever late.
+    by arrival time instead of record time.
 
     ``copies=False`` skips the dedupe stage and its state: the Kafka source
     delivers each offset once per checkpointed query, so only logs that
     carry redelivered copies (such as file dumps) need it.
     """
     lines = parsed_lines(source, topics)
-    time_col = "timestamp"
-    if by_arrival:
-        lines = lines.withColumn("arrival", F.current_timestamp())
-        time_col = "arrival"
-    marked = lines.withWatermark(time_col, delay)
-    return marked.dropDuplicatesWithinWatermark(ADDRESS) if copies else marked
+    lines = deduplicated(lines, delay) if copies else lines
+    return lines.withColumn("arrival", F.current_timestamp()) if by_arrival else lines
 
 
 def _aggregate(
-    agg: DataFrame, folder: str, keys: Sequence[str], trigger: dict | None
+    agg: DataFrame, folder: str, keys: Sequence[str], trigger: dict | None, partitions: int | None = None
 ) -> DataFrame:
     _, sink = _paths(folder)
-    run_stream(agg, folder, table_writer(sink), mode="update", trigger=trigger)
+    run_stream(agg, folder, table_writer(sink), mode="update", trigger=trigger, partitions=partitions)
     return latest_rows(read_batches(agg.sparkSession, sink, agg), keys)
 
 
+def _added_up(
+    lines: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    folder: str,
+    trigger: dict | None,
+    partitions: int | None,
+) -> DataFrame:
+    """Store ``count`` of each batch and return the sums per key over all batches so far."""
+    _, sink = _paths(folder)
+    store = table_writer(sink)
+    run_stream(lines, folder, lambda batch, i: store(count(batch), i), trigger=trigger, partitions=partitions)
+    spark = lines.sparkSession
+    stored = read_batches(spark, sink, count(spark.createDataFrame([], lines.schema)))
+    values = [c for c in stored.columns if c not in (*keys, "batch_id")]
+    return stored.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+
+
 def log_level_report(
     source: DataFrame,
     folder: str,
@@ -156,11 +155,12 @@ def log_level_report(
     starts: DataFrame | None = None,
     by_arrival: bool = False,
     copies: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The flagship stream: report lines per window and (log_time, level).
 
-    Each batch stores the windows whose counts changed; the report is the
-    newest line per window and key. Restarting on the same folder resumes.
+    Each batch stores its own counts; the report adds them up per window and
+    key. Restarting on the same folder resumes.
     ``starts`` optionally gives per-partition start offsets (default: the
     earliest record of every partition). ``by_arrival`` windows lines by the
     time they arrive rather than by record time; such results cannot be
@@ -169,8 +169,11 @@ def log_level_report(
     source = starting_at(source, starts, folder)
     parsed = parsed_stream(source, topics, delay, by_arrival, copies)
     time_col = "arrival" if by_arrival else "timestamp"
-    counts = report_lines(window_counts(parsed, length, slide, time_col=time_col))
-    return _aggregate(counts, folder, WINDOW_KEYS, trigger).select(
+
+    def count(batch: DataFrame) -> DataFrame:
+        return window_counts(batch, length, slide, time_col=time_col)
+
+    return report_lines(_added_up(parsed, count, WINDOW_KEYS, folder, trigger, partitions)).select(
         "window_start", "window_end", "log_time", "level", "n", "line"
     )
 
@@ -187,6 +190,7 @@ def window_totals(
     trigger: dict | None = None,
     by_arrival: bool = False,
     copies: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Streaming count (or weighted sum) per window and (log_time, level).
 
@@ -195,8 +199,11 @@ def window_totals(
     """
     parsed = parsed_stream(source, topics, delay, by_arrival, copies)
     time_col = "arrival" if by_arrival else "timestamp"
-    agg = window_counts(parsed, length, slide, time_col=time_col, weight=weight, out=out)
-    return _aggregate(agg, folder, WINDOW_KEYS, trigger).select(
+
+    def count(batch: DataFrame) -> DataFrame:
+        return window_counts(batch, length, slide, time_col=time_col, weight=weight, out=out)
+
+    return _added_up(parsed, count, WINDOW_KEYS, folder, trigger, partitions).select(
         "window_start", "window_end", "log_time", "level", out
     )
 
@@ -208,61 +215,49 @@ def stream_error_rate(
     topics: Sequence[str] = DEFAULT_TOPICS,
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Lines, error lines and error rate per tumbling window, as a stream."""
-    agg = error_rate(parsed_stream(source, topics, delay), length)
-    return _aggregate(agg, folder, ["window_start"], trigger).select(
-        "window_start", "n_lines", "n_error", "rate"
+    lines = parsed_stream(source, topics, delay)
+    totals = _added_up(
+        lines, lambda batch: error_rate(batch, length).drop("rate"), ["window_start"], folder, trigger, partitions
     )
+    rate = (F.col("n_error") / F.col("n_lines")).alias("rate")
+    return totals.select("window_start", "n_lines", "n_error", rate)
 
 
 def stream_read_positions(
-    source: DataFrame, folder: str, trigger: dict | None = None
+    source: DataFrame, folder: str, trigger: dict | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Running next offset (greatest offset + 1) per partition.
 
     The state is one row per topic partition, so it needs no watermark.
     """
     agg = source.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("position"))
-    return _aggregate(agg, folder, ["topic", "partition"], trigger).select(
+    return _aggregate(agg, folder, ["topic", "partition"], trigger, partitions).select(
         "topic", "partition", "position"
     )
 
 
 def stream_consumer_lag(
-    source: DataFrame, positions: DataFrame, folder: str, trigger: dict | None = None
+    source: DataFrame,
+    positions: DataFrame,
+    folder: str,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Lag per reader group and partition, kept current while the log streams in.
+    """Lag per reader group and partition while the log streams in.
 
-    The stream keeps the running end offset per partition (one row of state
-    per partition); each batch joins only the partitions whose end moved
-    with the groups' positions (``group_id, topic, partition, position``,
-    one row per committed partition) and stores the new lags. The result is
-    the newest lag per group and partition that has records.
+    Only the end of each partition is kept by the stream (one row of state per
+    partition). The groups' positions (``group_id, topic, partition,
+    position``, one row per committed partition) are joined when the result is
+    read, so a new commit shows at once, also without new records.
     """
     ends = source.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    _, sink = _paths(folder)
-    committed = positions.select("group_id", "topic", "partition", "position")
-    lag_columns = ["group_id", "topic", "partition", "position", "end_offset", "lag"]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lags = batch.join(committed, ["topic", "partition"]).select(
-            "group_id",
-            "topic",
-            "partition",
-            "position",
-            "end_offset",
-            (F.col("end_offset") - F.col("position")).alias("lag"),
-        )
-        table_writer(sink)(lags, batch_id)
-
-    run_stream(ends, folder, write, mode="update", trigger=trigger)
-    like = source.sparkSession.createDataFrame(
-        [],
-        "group_id string, topic string, partition int, position bigint, end_offset bigint, lag bigint",
+    now = _aggregate(ends, folder, ["topic", "partition"], trigger, partitions)
+    return positions.join(now, ["topic", "partition"]).select(
+        "group_id", "topic", "partition", "position", "end_offset", (F.col("end_offset") - F.col("position")).alias("lag")
     )
-    stored = read_batches(source.sparkSession, sink, like)
-    return latest_rows(stored, ["group_id", "topic", "partition"]).select(*lag_columns)
 
 
 def subscribe(
@@ -271,6 +266,7 @@ def subscribe(
     topic: str = "app-logs",
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Consume one topic, ignoring keys, and render a line per record.
 
@@ -308,19 +304,30 @@ def subscribe(
         finally:
             batch.unpersist()
 
-    run_stream(consumed, folder, write, trigger=trigger)
+    run_stream(consumed, folder, write, trigger=trigger, partitions=partitions)
     return read_batches(consumed.sparkSession, sink, consumed.drop("error")).select(
         "topic", "partition", "offset", "value", "line"
     )
 
 
+def _has_checkpoint(spark: SparkSession, folder: str) -> bool:
+    try:
+        spark.read.text(f"{_paths(folder)[0]}/metadata")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return False
+    return True
+
+
 def starting_at(source: DataFrame, starts: DataFrame | None, folder: str) -> DataFrame:
     """Keep records at or after each partition's start offset (others from the earliest).
 
     ``starts`` (``topic, partition, start``) is fixed when the stream first
     starts: it is stored beside the checkpoint, and a restart reuses the
     stored copy, so later changes to the positions do not rewind the stream.
-    With no ``starts`` every partition reads from its earliest record.
+    A stream that began without start offsets goes on without them. With no
+    ``starts`` every partition reads from its earliest record.
     """
     if starts is None:
         return source
@@ -331,6 +338,8 @@ def starting_at(source: DataFrame, starts: DataFrame | None, folder: str) -> Dat
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
+        if _has_checkpoint(spark, folder):
+            return source
         starts.select("topic", "partition", "start").write.mode("errorifexists").parquet(stored)
         fixed = spark.read.parquet(stored)
     chosen = source.join(fixed, ["topic", "partition"], "left").where(
@@ -345,22 +354,27 @@ def from_offsets(
     folder: str,
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Records at or after each partition's start offset; others from the earliest."""
     records = deduplicated(starting_at(source, starts, folder), delay).select(
         "topic", "partition", "offset"
     )
     _, sink = _paths(folder)
-    run_stream(records, folder, table_writer(sink), trigger=trigger)
+    run_stream(records, folder, table_writer(sink), trigger=trigger, partitions=partitions)
     return read_batches(source.sparkSession, sink, records).select("topic", "partition", "offset")
 
 
 def deduplicate(
-    source: DataFrame, folder: str, delay: str = DEFAULT_DELAY, trigger: dict | None = None
+    source: DataFrame,
+    folder: str,
+    delay: str = DEFAULT_DELAY,
+    trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The stream without redelivered copies; the first sight of each record is kept."""
     _, sink = _paths(folder)
-    run_stream(deduplicated(source, delay), folder, table_writer(sink), trigger=trigger)
+    run_stream(deduplicated(source, delay), folder, table_writer(sink), trigger=trigger, partitions=partitions)
     return read_batches(source.sparkSession, sink, source).select(*MESSAGES.fieldNames())
 
 
@@ -370,6 +384,7 @@ def quarantine(
     comma_topics: Sequence[str] = ("app-logs", "metrics-raw"),
     delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Store good records and rejected records (with a reason) apart; keep going.
 
@@ -388,7 +403,7 @@ def quarantine(
     checked = records.withColumn("error", error)
     base = folder.rstrip("/")
     good, bad = f"{base}/good", f"{base}/rejected"
-    run_stream(checked, folder, split_writer(good, bad), trigger=trigger)
+    run_stream(checked, folder, split_writer(good, bad), trigger=trigger, partitions=partitions)
     spark = source.sparkSession
     cols = ["topic", "partition", "offset", "error"]
     return read_batches(spark, good, checked).select(*cols).unionByName(
