@@ -119,6 +119,7 @@ def components(links: DataFrame) -> DataFrame:
     state after each step is a written table.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = saved(edges, "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -241,7 +242,7 @@ def near_duplicates(
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(units, "doc_id")
     links = texts.repartition(*order).sortWithinPartitions(*order).mapInArrow(link, "a long, b long")
-    joined = components(saved(links, "links"))
+    joined = components(links)
 
     result = classes.select("set_name", "head").join(
         joined.withColumnRenamed("node", "head"), "head", "left"
