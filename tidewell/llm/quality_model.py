@@ -81,7 +81,7 @@ class FactorisationMachine:
         """Scores of ``n`` rows, and the products and sums that learning uses again."""
         borders = np.searchsorted(rows, np.arange(n + 1))
         products = self.vectors[terms] * values[:, None].astype(np.float32)
-        sums = tokens.sums_by_row(products, borders)
+        sums = tokens.sums_by_row(products, borders).astype(np.float32)
         squares = tokens.sums_by_row((products**2).sum(axis=1), borders)
         linear = tokens.sums_by_row(self.weights[terms] * values, borders)
         return self.offset + linear + ((sums**2).sum(axis=1) - squares) / 2, products, sums
@@ -108,9 +108,9 @@ def fit_factorisation_machine(documents: DataFrame, labels: DataFrame) -> Factor
     parts = []
     for part in tokens.text_slices(pa.array(sample["text"], pa.large_string())):
         rows, terms, values = _features(part, n_chars[part.first_row : part.first_row + len(part)])
-        parts.append((rows + part.first_row, terms, values))
+        parts.append(((rows + part.first_row).astype(np.int32), terms.astype(np.int32), values.astype(np.float32)))
     rows, terms, values = (np.concatenate(p) for p in zip(*parts))
-    by_term = np.argsort(terms, kind="stable")
+    by_term = np.argsort(terms, kind="stable").astype(np.int32)
     term_borders = np.searchsorted(terms[by_term], np.arange(size + 1))
 
     learns = np.arange(len(y)) % 5 != 0
@@ -118,7 +118,7 @@ def fit_factorisation_machine(documents: DataFrame, labels: DataFrame) -> Factor
     weight_power, vector_power = np.full(size, 1e-10), np.full(vectors.shape, 1e-10)
     for _ in range(STEPS):
         raw, products, sums = model.raw(rows, terms, values, len(y))
-        error = (logistic(raw) - y) * learns / learns.sum()
+        error = ((logistic(raw) - y) * learns / learns.sum()).astype(np.float32)
         each = (error[rows] * values)[by_term]
         slope = tokens.sums_by_row(each, term_borders) + 1e-6 * model.weights
         weight_power += slope**2
