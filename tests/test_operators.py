@@ -385,3 +385,11 @@ def test_hot_keys_break_ties_by_unsigned_key_bytes(spark):
     top = records.hot_keys_top(spark.createDataFrame(rows, MESSAGES), k=3).orderBy("rank").collect()
     assert [(r.rank, r.key_hex, r.n) for r in top] == [(1, "", 1), (2, "00000001", 1), (3, "7F", 1)]
     assert all(abs(r.share - 1 / 7) < 1e-12 for r in top)
+
+
+def test_partition_values_keep_their_type(spark):
+    from tidewell.sources.writers import write_version
+
+    df = spark.createDataFrame([("2024", 1), ("2025", 2)], "topic string, n int")
+    stored = write_version(df, tempfile.mkdtemp(prefix="tidewell-version-") + "/v", ["topic"])
+    assert sorted(map(tuple, stored.collect())) == [("2024", 1), ("2025", 2)]

@@ -18,14 +18,14 @@ def write_version(
     partition_by: Sequence[str] = (),
     max_records_per_file: int | None = None,
 ) -> DataFrame:
-    """Write ``df`` to a new folder (error if it exists) and read it back."""
+    """Write ``df`` to a new folder (error if it exists) and read it back with its own schema."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.parquet(path)
-    return read_version(df.sparkSession, path, df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_version(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
