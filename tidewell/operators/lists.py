@@ -66,6 +66,22 @@ def list_trim(pushes: DataFrame, keep: int = 1000, bucket_width: int = DEFAULT_B
     return list_positions(pushes, bucket_width).withColumn("kept", F.col("position") < keep)
 
 
+def list_drain(pushes: DataFrame, batch: int = 100, bucket_width: int = DEFAULT_BUCKET) -> DataFrame:
+    """The order in which a consumer popping ``batch`` elements at a time from the tail receives them.
+
+    ``remaining`` is the list's length after the whole pop batch.
+    """
+    popped = ranked(pushes, ["list_key"], ["seq", "writer"], offset_bucket("seq", bucket_width), out="pop")
+    lengths = pushes.groupBy("list_key").agg(F.count(F.lit(1)).alias("_length"))
+    number = F.call_function("div", F.col("pop"), F.lit(batch))
+    left = F.greatest(F.col("_length") - (F.col("batch") + 1) * batch, F.lit(0))
+    return (
+        popped.join(lengths, "list_key")
+        .withColumn("batch", number)
+        .select("list_key", "pop", "writer", "seq", "value", "batch", left.cast("bigint").alias("remaining"))
+    )
+
+
 def list_lengths(pushes: DataFrame) -> DataFrame:
     """Elements per list (duplicates counted) and the number of writers."""
     return pushes.groupBy("list_key").agg(

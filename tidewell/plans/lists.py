@@ -32,6 +32,11 @@ def list_trim(spark: SparkSession, tables_dir: str, keep: int = 1000) -> DataFra
     return lists.list_trim(_pushes(spark, tables_dir), keep)
 
 
+def list_drain(spark: SparkSession, tables_dir: str, batch: int = 100) -> DataFrame:
+    """Elements in the order of popping from each list's tail, with the length left after each pop batch."""
+    return lists.list_drain(_pushes(spark, tables_dir), batch)
+
+
 def list_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length and writer count of every list."""
     return lists.list_lengths(_pushes(spark, tables_dir))
@@ -73,3 +78,11 @@ LIST_TRIM_SQL = """
 SELECT list_key, position, writer, seq, value, position < 1000 AS kept
 FROM (""" + LIST_PREPEND_SQL + """)
 """
+
+LIST_DRAIN_SQL = """
+SELECT list_key, pop, writer, seq, value, pop // 100 AS batch,
+       greatest(length - (pop // 100 + 1) * 100, 0) AS remaining
+FROM (SELECT *, row_number() OVER (PARTITION BY list_key ORDER BY seq, writer) - 1 AS pop,
+             count(*) OVER (PARTITION BY list_key) AS length
+      FROM list_pushes)
+"""

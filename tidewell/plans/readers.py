@@ -33,6 +33,13 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def read_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group and partition: records read and unread, and how long the read ones waited."""
+    return readers.read_delay(
+        _table(spark, tables_dir, "topic_messages"), _table(spark, tables_dir, "offset_commits")
+    )
+
+
 def unread_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per group, the partitions with records it never committed."""
     return readers.unread_partitions(
@@ -149,3 +156,17 @@ PAUSE_RESUME_SQL = """
 SELECT DISTINCT topic, "partition", "offset", CASE WHEN "partition" = 1 THEN 2 ELSE 1 END AS run
 FROM topic_messages WHERE topic = 'app-logs'
 """
+
+READ_DELAY_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM topic_messages),
+     g AS (SELECT DISTINCT group_id, topic, partition FROM offset_commits),
+     d AS (SELECT g.group_id, r.*,
+                  (SELECT min(c.committed_at) FROM offset_commits c
+                   WHERE c.group_id = g.group_id AND c.topic = r.topic AND c.partition = r.partition
+                     AND c.committed_offset > r."offset") AS read_at
+           FROM r JOIN g USING (topic, partition)),
+     s AS (SELECT *, (epoch_us(read_at) - epoch_us("timestamp")) / 1e6 AS delay FROM d)
+SELECT group_id, topic, partition, count(read_at) AS n_read, count(*) - count(read_at) AS n_unread,
+       avg(delay) AS avg_delay_s, max(delay) AS max_delay_s
+FROM s GROUP BY ALL
+"""
