@@ -197,12 +197,7 @@ def _changes(spark, changes):
 
 def _apply(spark, base, changes):
     valid = keyed.valid_changes(_changes(spark, changes))
-    results = []
-    for few in (False, True):
-        merged = keyed.merge_changes(base, valid, few_changes=few)
-        results.append({r.id: (r.firstname, r.lastname) for r in merged.collect()})
-    assert results[0] == results[1]
-    return results[0]
+    return {r.id: (r.firstname, r.lastname) for r in keyed.merge_changes(base, valid).collect()}
 
 
 def test_keyed_mutations(spark):
@@ -221,6 +216,40 @@ def test_keyed_mutations(spark):
         keyed.update_where(base, F.lit(True), {"id": F.lit("x")})
 
 
+def test_merge_names_the_kind_of_change(spark):
+    base = _base(spark, [(A, "f 1", "l 1")])
+    same = keyed.valid_changes(_changes(spark, [(A, "update", "f 1", None, ["firstname"], 1)]))
+    assert [r.kind for r in keyed.merge_changes(base, same, change="kind").collect()] == [None]
+    other = [(A, "update", None, None, ["firstname"], 1), (B, "insert", None, None, ["firstname"], 2)]
+    merged = keyed.merge_changes(base, keyed.valid_changes(_changes(spark, other)), change="kind")
+    assert {r.id: r.kind for r in merged.collect()} == {A: "modified", B: "inserted"}
+
+
+def test_column_history_across_buckets(spark):
+    changes = [
+        (A, "update", None, "l 2", ["lastname"], 5),
+        (A, "update", None, "l 2", ["lastname"], 6),
+        (A, "update", None, None, ["lastname"], 30),
+        (A, "update", None, "l 1", ["lastname"], 31),
+        (B, "update", None, "x", ["lastname"], 7),
+        (B, "update", None, None, ["firstname"], 50),
+        (B, "update", "f", None, ["firstname"], 51),
+    ]
+    valid = keyed.valid_changes(_changes(spark, changes))
+    expected = {
+        (A, "firstname"): ["f 1"],
+        (A, "lastname"): ["l 1", "l 2", None, "l 1"],
+        (B, "firstname"): [None, "f"],
+        (B, "lastname"): ["x"],
+    }
+    for width in (1, 10, 1000):
+        got = {}
+        for r in sorted(keyed.column_history(_base(spark), valid, bucket_width=width).collect(), key=lambda r: r.step):
+            assert r.step == len(got.setdefault((r.id, r.column_name), []))
+            got[r.id, r.column_name].append(r.value)
+        assert got == expected
+
+
 def test_change_reasons(spark):
     # A change log made up for the test: one change per rejection reason.
     changes = _changes(

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from tidewell.plans import lists, logs, messages, publishing, readers, users
+from tidewell.plans import entries, lists, logs, messages, publishing, readers, users
 
 BATCH_JOBS = {
     "decode_payloads": logs.decode_payloads,
@@ -57,6 +57,11 @@ BATCH_JOBS = {
     "route_by_modulo": publishing.route_by_modulo,
     "assign_time_ids": publishing.assign_time_ids,
     "encode_keys": publishing.encode_keys,
+    "log_message_shapes": entries.log_message_shapes,
+    "service_incidents": entries.service_incidents,
+    "read_delay": readers.read_delay,
+    "list_drain": lists.list_drain,
+    "user_column_history": users.user_column_history,
 }
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -145,5 +150,5 @@ def test_scale_shapes(spark):
 
     users_table = read_table(spark, folder, "app_users")
     valid = keyed.valid_changes(read_table(spark, folder, "user_changes"))
-    plan = _plan(keyed.merge_changes(users_table, valid, few_changes=True))
+    plan = _plan(keyed.merge_changes(users_table, valid))
     assert "FullOuter" not in plan and "BroadcastHashJoin" in plan

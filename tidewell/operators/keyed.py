@@ -8,10 +8,9 @@ change that touched it, or its stored value when no change touched it.
 
 That rule is an aggregation, not a loop: per key and column we take the
 greatest ``(seq, change_id, value)`` among the changes that touch the column,
-then join the result with the snapshot (broadcast when a count shows few
-changed keys, else one shuffled full outer join). A key with a very large
-share of the changes is reduced map-side before the shuffle. The join keeps
-a match flag (not ``coalesce``) so a change can set a column to null.
+then join the result with the snapshot. A key with a very large share of the
+changes is reduced map-side before the shuffle. The last value is a struct, so
+a change can set a column to null.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.ids import is_uuid, normalise_uuid
+from tidewell.operators.sequences import offset_bucket, ranked
 
 KEY = "id"
 VALUE_COLUMNS = ("firstname", "lastname")
@@ -76,54 +76,30 @@ def latest_per_key(valid: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) ->
 
 
 def merge_changes(
-    base: DataFrame,
-    valid: DataFrame,
-    columns: Sequence[str] = VALUE_COLUMNS,
-    few_changes: bool = False,
+    base: DataFrame, valid: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, change: str | None = None
 ) -> DataFrame:
     """Apply valid changes (with ``norm``) to a snapshot keyed by ``id``.
 
-    By default the snapshot and the per-key changes meet in one shuffled
-    full outer join. With ``few_changes`` (the caller has checked that the
-    changed keys are few, see :func:`changed_key_count`), the per-key
-    changes are broadcast instead: untouched rows pass through an anti-join
-    and touched rows through an inner join without shuffling the snapshot,
-    and only the new keys are joined against the small touched set.
+    Stored rows take their new values through a left join; keys that the
+    snapshot lacks come from an anti-join. Spark broadcasts the changed keys
+    when it measures them to be small, and then no stored row is shuffled.
+    ``change`` names an extra column: ``inserted``, ``modified`` or null.
     """
-    last = latest_per_key(valid, columns)
-    if not few_changes:
-        joined = base.join(last, base[KEY] == last["_key"], "full_outer")
-        return joined.select(
-            F.coalesce(base[KEY], last["_key"]).alias(KEY), *_merged_values(base, columns)
-        )
-    small = F.broadcast(last)
-    untouched = base.join(small, base[KEY] == small["_key"], "left_anti").select(KEY, *columns)
-    touched = base.join(small, base[KEY] == small["_key"], "inner")
-    kept = touched.select(F.col(KEY), *_merged_values(base, columns))
-    new_keys = last.join(
-        touched.select(F.col(KEY).alias("_key")), "_key", "left_anti"
-    ).select(
-        F.col("_key").alias(KEY),
-        *[F.col(f"_last_{c}.v").alias(c) for c in columns],
+    last = latest_per_key(valid, columns).withColumnRenamed("_key", KEY)
+    set_here = {c: F.col(f"_last_{c}").isNotNull() for c in columns}
+    new_value = {c: F.when(set_here[c], F.col(f"_last_{c}.v")).otherwise(F.col(c)).alias(c) for c in columns}
+    differs = F.lit(False)
+    for c in columns:
+        differs = differs | (set_here[c] & ~F.col(c).eqNullSafe(F.col(f"_last_{c}.v")))
+    stored = base.join(last, KEY, "left").select(
+        KEY, *new_value.values(), F.when(differs, F.lit("modified")).alias("_change")
     )
-    return untouched.unionByName(kept).unionByName(new_keys)
-
-
-def _merged_values(base: DataFrame, columns: Sequence[str]) -> list[Column]:
-    return [
-        F.when(F.col(f"_last_{c}").isNotNull(), F.col(f"_last_{c}.v")).otherwise(base[c]).alias(c)
-        for c in columns
-    ]
-
-
-def changed_key_count(valid: DataFrame) -> int:
-    """The number of distinct keys the valid changes touch (a size check before broadcasting)."""
-    return valid.select("norm").distinct().count()
-
-
-# Changed keys up to which the per-key changes are broadcast to the snapshot
-# (each entry holds a key and the last value of each column: about 100 bytes).
-FEW_CHANGES = 200_000
+    found = base.select(KEY).join(last.select(KEY), KEY, "left_semi")
+    created = last.join(found, KEY, "left_anti").select(
+        KEY, *[F.col(f"_last_{c}.v").alias(c) for c in columns], F.lit("inserted").alias("_change")
+    )
+    merged = stored.unionByName(created)
+    return merged.withColumnRenamed("_change", change) if change else merged.drop("_change")
 
 
 def valid_changes(
@@ -191,15 +167,58 @@ def scan_checked(base: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def snapshot_diff(before: DataFrame, after: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """Counts of rows after, keys inserted and keys whose columns changed (null-safe)."""
-    b = before.select(F.col(KEY).alias("_k"), *[F.col(c).alias(f"_b_{c}") for c in columns])
-    joined = after.join(b, after[KEY] == b["_k"], "left")
-    differs = F.lit(False)
-    for c in columns:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_b_{c}"))
-    return joined.agg(
-        F.count(F.lit(1)).alias("rows_after"),
-        F.count(F.when(F.col("_k").isNull(), F.lit(1))).alias("inserted"),
-        F.count(F.when(F.col("_k").isNotNull() & differs, F.lit(1))).alias("modified"),
+def column_history(
+    base: DataFrame, valid: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, bucket_width: int = 3_600_000_000
+) -> DataFrame:
+    """Every value each column of a row took, in order, with the change that set it.
+
+    A stored row starts the history of its columns (``change_id`` and ``set_at``
+    are null); a change of an absent key starts all columns, those it does not
+    set with null. Setting the value already held adds nothing. Changes to one
+    key are compared within buckets of ``seq`` (an hour of microseconds), so a
+    busy key is spread over many tasks.
+    """
+    def cells(rows: DataFrame, key: str, order: list[Column], sets) -> DataFrame:
+        each = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.when(sets(c), F.struct(F.col(c).alias("v"))).alias("_set"))
+            for c in columns
+        ]))
+        return rows.select(F.col(key).alias(KEY), *order, each.alias("_cell")).select(
+            KEY, "seq", "change_id", "set_at", "_cell.*"
+        )
+
+    none = F.lit(None)
+    stored = cells(
+        base, KEY,
+        [none.cast("bigint").alias("seq"), none.cast("bigint").alias("change_id"), none.cast("timestamp").alias("set_at")],
+        lambda c: F.lit(True),
+    )
+    changed = cells(valid, "norm", [F.col("seq"), F.col("change_id"), F.col("changed_at").alias("set_at")], touches)
+    group, order = [KEY, "column_name"], ["seq", "change_id"]
+    first_bucket = F.lit(-(1 << 62))
+    bucket = F.coalesce(offset_bucket("seq", bucket_width), first_bucket)
+    events = stored.unionByName(changed).withColumn("_part", bucket)
+
+    within = Window.partitionBy(*group, "_part").orderBy(*order)
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = events.groupBy(*group, "_part").agg(
+        F.max_by("_set", F.when(F.col("_set").isNotNull(), F.struct(*order))).alias("_end")
+    )
+    carried = parts.select(
+        *group, "_part",
+        F.last("_end", ignorenulls=True).over(earlier).alias("_carried"),
+        (F.count(F.lit(1)).over(earlier) == 0).alias("_starts"),
+    )
+    here = F.last("_set", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))
+    held = F.coalesce("_here", "_carried")["v"]
+    value = F.col("_set")["v"]
+    steps = (
+        events.withColumn("_here", here)
+        .withColumn("_n", F.row_number().over(within))
+        .join(carried, [*group, "_part"])
+        .where((F.col("_starts") & (F.col("_n") == 1)) | (F.col("_set").isNotNull() & ~value.eqNullSafe(held)))
+        .select(*group, "seq", "change_id", "set_at", value.alias("value"))
+    )
+    return ranked(steps, group, order, bucket, out="step").select(
+        KEY, "column_name", "step", "value", "change_id", "set_at"
     )

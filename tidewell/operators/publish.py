@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.keys import crc32_partition, int32_key, modulo_partition, partition_count_at
 from tidewell.functions.text import render
-from tidewell.operators.sequences import ranked, time_bucket
+from tidewell.operators.sequences import offset_bucket, ranked, running_max_before, time_bucket
 
 SEND_ORDER = ["requested_at", "request_id"]
 
@@ -40,15 +40,15 @@ def known_requests(requests: DataFrame, specs: DataFrame) -> tuple[DataFrame, Da
     return known, rejected
 
 
+def routed_keys(known: DataFrame) -> DataFrame:
+    """Add ``key`` and the CRC32-routed ``partition``."""
+    keyed = known.withColumn("key", int32_key(F.col("msg_key")))
+    return keyed.withColumn("partition", crc32_partition(F.col("key"), F.col("P")))
+
+
 def keyed_routing(known: DataFrame) -> DataFrame:
     """Add ``key``, ``value`` and the CRC32-routed ``partition``."""
-    key = int32_key(F.col("msg_key"))
-    return known.withColumns(
-        {
-            "key": key,
-            "value": F.encode(F.col("payload"), "UTF-8"),
-        }
-    ).withColumn("partition", crc32_partition(F.col("key"), F.col("P")))
+    return routed_keys(known).withColumn("value", F.encode(F.col("payload"), "UTF-8"))
 
 
 def number_in_partition(
@@ -141,6 +141,27 @@ def publish_to_partition(
     return outcomes, rejected
 
 
+def rebuilt_topic(messages: DataFrame, source: str, target: str, partitions: int) -> DataFrame:
+    """A topic's records as messages of a new topic, each key in one partition, in log order.
+
+    Records of different source partitions are ordered by the newest timestamp
+    seen so far in their partition, which never falls, so each partition keeps
+    its own order. Only addresses are ordered; payloads join at the end.
+    """
+    own = messages.where(F.col("topic") == source)
+    place = ["source_partition", "source_offset"]
+    address = [F.col("partition").alias(place[0]), F.col("offset").alias(place[1])]
+    to = crc32_partition(F.col("key"), partitions)
+    slim = own.select(*address, "timestamp", to.alias("partition")).distinct()
+    seen = running_max_before(slim, place[:1], place[1], "timestamp", offset_bucket(place[1]))
+    timed = seen.withColumn("_at", F.greatest("seen", "timestamp")).drop("seen", "timestamp")
+    numbered = ranked(timed, ["partition"], ["_at", *place], time_bucket("_at", 60), out="offset")
+    payloads = own.select(*address, "key", "value", "timestamp").dropDuplicates(place)
+    return numbered.join(payloads, place).select(
+        *place, F.lit(target).alias("topic"), "partition", "offset", "key", "value", "timestamp"
+    )
+
+
 def generate_messages(spark: SparkSession, n: int) -> DataFrame:
     """``n`` stand-in messages: key ``i`` as 4 bytes and value ``value-i``."""
     return spark.range(n).select(

@@ -9,7 +9,7 @@ from tidewell.operators import readers, records, routing, sketches
 from tidewell.session import run_folder, use_utc
 from tidewell.sources.tables import read_table, stream_folder, stream_table
 from tidewell.sources.writers import write_version
-from tidewell.streaming import jobs
+from tidewell.streaming import feeds, jobs
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,10 +74,10 @@ def late_rows_report(spark: SparkSession, tables_dir: str, delay_seconds: float
     return records.late_records(_messages(spark, tables_dir), delay_seconds)
 
 
-def dedupe_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_redeliveries(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the log with each record once, partitioned by topic and partition."""
     clean = records.clean_log_layout(_messages(spark, tables_dir))
-    folder = run_folder(spark, "dedupe_redeliveries")
+    folder = folder or run_folder(spark, "dedupe_redeliveries")
     return write_version(clean, f"{folder}/log", ["topic", "partition"])
 
 
@@ -164,6 +164,17 @@ def batch_sink(spark: SparkSession, tables_dir: str, folder: str | None = None)
     return jobs.batch_sink(_stream(spark, tables_dir), folder or run_folder(spark, "batch_sink"))
 
 
+def keyed_table_feed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """A keyed table kept current from the stream: each key's newest record, deleted keys removed."""
+    return feeds.keyed_table(_stream(spark, tables_dir), folder or run_folder(spark, "keyed_table_feed"))
+
+
+def key_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30, folder: str | None = None) -> DataFrame:
+    """Streaming bursts of records of each message key, separated by longer silence than the gap."""
+    source = _stream(spark, tables_dir)
+    return feeds.key_sessions(source, folder or run_folder(spark, "key_sessions"), gap_minutes=gap_minutes)
+
+
 def paced_read(spark: SparkSession, log_folder: str, files_per_batch: int = 1) -> DataFrame:
     """Read a folder of log files as a stream taking a bounded number of files per batch.
 

@@ -3,11 +3,13 @@
 Publishing writes the messages as a table partitioned by topic and
 partition (the layout a log sink needs), into a fresh folder so every
 target topic starts empty; requests for unknown topics go to a quarantine
-with their reason.
+with their reason. ``folder`` chooses that place; it must be new.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,37 +31,37 @@ def _requests_and_specs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame
     return _table(spark, tables_dir, "publish_requests"), _table(spark, tables_dir, "topic_specs")
 
 
-def publish_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_keyed(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Publish requests as keyed, CRC32-routed messages into new, empty topics."""
     requests, specs = _requests_and_specs(spark, tables_dir)
     messages, rejected = publish.publish_keyed(requests, specs)
-    folder = run_folder(spark, "publish_keyed")
+    folder = folder or run_folder(spark, "publish_keyed")
     rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     stored = write_version(
-        messages.withColumn("timestampType", F.lit(0)), f"{folder}/topics", ["topic", "partition"]
+        messages.withColumn("timestampType", F.lit(0)), f"{folder}/topics", ["topic", "partition"], ["offset"]
     )
     return stored.select(
         "request_id", "topic", "key", "value", "partition", "offset", "timestamp", "report"
     )
 
 
-def publish_to_partition(spark: SparkSession, tables_dir: str, modulus: int = 5) -> DataFrame:
+def publish_to_partition(
+    spark: SparkSession, tables_dir: str, modulus: int = 5, folder: str | None = None
+) -> DataFrame:
     """Publish unkeyed messages to ``request_id mod 5``; missing partitions fail."""
     requests, specs = _requests_and_specs(spark, tables_dir)
     outcomes, rejected = publish.publish_to_partition(requests, specs, modulus)
-    folder = run_folder(spark, "publish_to_partition")
+    folder = folder or run_folder(spark, "publish_to_partition")
     rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     stored = write_version(outcomes, f"{folder}/outcomes")
     delivered = stored.where(F.col("status") == "delivered").select(
         "key", "value", "topic", "partition", "offset", "timestamp", F.lit(0).alias("timestampType")
     )
-    delivered.write.mode("errorifexists").partitionBy("topic", "partition").parquet(
-        f"{folder}/topics"
-    )
+    write_version(delivered, f"{folder}/topics", ["topic", "partition"], ["offset"])
     return stored.select("request_id", "topic", "partition", "offset", "status", "report")
 
 
-def append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_publish(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Publish requests in daily batches so offsets continue each partition's end.
 
     Requests are checked, keyed and routed once and written partitioned by
@@ -70,11 +72,10 @@ def append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     requests, specs = _requests_and_specs(spark, tables_dir)
     known, rejected = publish.known_requests(requests, specs)
-    folder = run_folder(spark, "append_publish")
+    folder = folder or run_folder(spark, "append_publish")
     rejected.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     routed = publish.keyed_routing(known).withColumn("day", F.to_date("requested_at"))
-    routed.write.mode("errorifexists").partitionBy("day").parquet(f"{folder}/requests")
-    by_day = spark.read.parquet(f"{folder}/requests")
+    by_day = write_version(routed, f"{folder}/requests", ["day"], ["requested_at", "request_id"])
     ends = partition_end_offsets(_table(spark, tables_dir, "topic_messages")).select(
         "topic", "partition", F.col("end_offset").alias("start")
     )
@@ -115,11 +116,33 @@ def append_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def number_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 0-based send-order position of each routed request in its partition."""
     requests, specs = _requests_and_specs(spark, tables_dir)
-    known, _ = publish.known_requests(requests, specs)
-    numbered = publish.number_in_partition(publish.keyed_routing(known), out="pos")
+    known, _ = publish.known_requests(requests.drop("payload"), specs)
+    numbered = publish.number_in_partition(publish.routed_keys(known), out="pos")
     return numbered.select("request_id", "topic", "partition", "pos")
 
 
+def rebuild_topic(
+    spark: SparkSession,
+    tables_dir: str,
+    source: str = "app-logs",
+    target: str = "app-logs-v2",
+    partitions: int = 6,
+    folder: str | None = None,
+    send: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Republish a topic that has grown into a new one where every key has one partition again.
+
+    The new topic is a table in ``folder``; ``send`` also hands its messages to
+    a live log, for example :func:`tidewell.sources.publish_to_kafka`.
+    """
+    rebuilt = publish.rebuilt_topic(_table(spark, tables_dir, "topic_messages"), source, target, partitions)
+    folder = folder or run_folder(spark, "rebuild_topic")
+    stored = write_version(rebuilt, f"{folder}/topics", ["topic", "partition"], ["offset"])
+    if send is not None:
+        send(stored.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset"))
+    return stored
+
+
 def generate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As many stand-in messages as there are distinct publish requests."""
     n = _table(spark, tables_dir, "publish_requests").select("request_id").distinct().count()

@@ -47,12 +47,12 @@ def unread_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def partition_control_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+def partition_control_state(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Final assigned/paused/seek state per group partition; rejects written apart."""
     state, rejected = readers.partition_control_state(
         _table(spark, tables_dir, "partition_controls"), _table(spark, tables_dir, "topic_specs")
     )
-    folder = run_folder(spark, "partition_control_state")
+    folder = folder or run_folder(spark, "partition_control_state")
     rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
     return state
 

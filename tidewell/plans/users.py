@@ -3,11 +3,12 @@
 Jobs that change the table write the result as a new snapshot in a fresh
 folder (never over the snapshot being read) and return it read back;
 invalid changes are written to a quarantine beside it with their reason.
+``folder`` chooses that place; it must be new.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from tidewell.functions.ids import (
 from tidewell.functions.text import format_line, render
 from tidewell.operators import keyed
 from tidewell.session import run_folder, use_utc
-from tidewell.sources.tables import read_table
+from tidewell.sources import exchange
+from tidewell.sources.tables import USERS, read_table
 from tidewell.sources.writers import write_version
 
 COLUMNS = ["id", "firstname", "lastname"]
@@ -42,12 +44,11 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _write_snapshot(
-    spark: SparkSession, job: str, snapshot: DataFrame, changes: DataFrame | None = None
+    spark: SparkSession, job: str, snapshot: DataFrame, changes: DataFrame, folder: str | None
 ) -> DataFrame:
-    folder = run_folder(spark, job)
-    if changes is not None:
-        invalid = keyed.validate_changes(changes).where(~F.col("valid"))
-        invalid.write.mode("errorifexists").parquet(f"{folder}/quarantine")
+    folder = folder or run_folder(spark, job)
+    invalid = keyed.validate_changes(changes).where(~F.col("valid"))
+    invalid.write.mode("errorifexists").parquet(f"{folder}/quarantine")
     return write_version(snapshot.select(*COLUMNS), f"{folder}/snapshot")
 
 
@@ -58,33 +59,27 @@ def validate_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _merge(base: DataFrame, valid: DataFrame) -> DataFrame:
-    """Merge with the broadcast path when a count shows the changed keys are few."""
-    few = keyed.changed_key_count(valid) <= keyed.FEW_CHANGES
-    return keyed.merge_changes(base, valid, few_changes=few)
-
-
-def apply_user_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_user_changes(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Merge every valid change into the snapshot and write a new snapshot."""
     changes = _changes(spark, tables_dir)
-    merged = _merge(_users(spark, tables_dir), keyed.valid_changes(changes))
-    return _write_snapshot(spark, "apply_user_changes", merged, changes)
+    merged = keyed.merge_changes(_users(spark, tables_dir), keyed.valid_changes(changes))
+    return _write_snapshot(spark, "apply_user_changes", merged, changes, folder)
 
 
-def upsert_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_rows(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the valid inserts (latest per id wins) and write a new snapshot."""
     changes = _changes(spark, tables_dir)
     inserts = keyed.valid_changes(changes, ops=("insert",))
-    merged = _merge(_users(spark, tables_dir), inserts)
-    return _write_snapshot(spark, "upsert_rows", merged, changes)
+    merged = keyed.merge_changes(_users(spark, tables_dir), inserts)
+    return _write_snapshot(spark, "upsert_rows", merged, changes, folder)
 
 
-def update_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_by_key(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the valid partial updates by key (absent keys created); write a snapshot."""
     changes = _changes(spark, tables_dir)
     updates = keyed.valid_changes(changes, ops=("update",))
-    merged = _merge(_users(spark, tables_dir), updates)
-    return _write_snapshot(spark, "update_by_key", merged, changes)
+    merged = keyed.merge_changes(_users(spark, tables_dir), updates)
+    return _write_snapshot(spark, "update_by_key", merged, changes, folder)
 
 
 def format_lines(spark: SparkSession, tables_dir: str, template: str = "%s - %s - %s") -> DataFrame:
@@ -94,7 +89,7 @@ def format_lines(spark: SparkSession, tables_dir: str, template: str = "%s - %s
     absent key ends with ``' - '``.
     """
     changes = _changes(spark, tables_dir)
-    updated = _merge(_users(spark, tables_dir), keyed.valid_changes(changes, ops=("update",)))
+    updated = keyed.merge_changes(_users(spark, tables_dir), keyed.valid_changes(changes, ops=("update",)))
     return updated.select(
         *COLUMNS, format_line(template, F.col("id"), F.col("firstname"), F.col("lastname")).alias("line")
     )
@@ -113,43 +108,57 @@ def update_where(
 def users_as_of(spark: SparkSession, tables_dir: str, instant: str = DEFAULT_AS_OF) -> DataFrame:
     """The user table as it stood at ``instant``: snapshot plus earlier valid changes."""
     changes = keyed.valid_changes(_changes(spark, tables_dir), before=instant)
-    return _merge(_users(spark, tables_dir), changes).select(*COLUMNS)
+    return keyed.merge_changes(_users(spark, tables_dir), changes).select(*COLUMNS)
 
 
-def apply_change_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def apply_change_batches(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the valid changes one UTC day at a time, each onto the previous day's snapshot.
 
     The valid changes are validated once and written partitioned by day, so
     each day's step reads only its own partition. Each day's snapshot is
-    written as its own version and is the input of the next day; the report
-    has one row per day with rows after the batch, ids inserted and ids
-    modified.
+    written as its own version, with the kind of change of each row, and is the
+    input of the next day; the report counts rows, ids inserted and ids modified
+    per day from these versions.
     """
-    folder = run_folder(spark, "apply_change_batches")
+    folder = folder or run_folder(spark, "apply_change_batches")
     valid = keyed.valid_changes(_changes(spark, tables_dir)).withColumn(
         "day", F.to_date("changed_at")
     )
-    valid.write.mode("errorifexists").partitionBy("day").parquet(f"{folder}/changes")
-    by_day = spark.read.parquet(f"{folder}/changes")
+    by_day = write_version(valid, f"{folder}/changes", ["day"], ["id"])
     days = [r["day"] for r in by_day.select("day").distinct().orderBy("day").collect()]
-    snapshot = _users(spark, tables_dir).select(*COLUMNS)
-    reports = []
+    if not days:
+        return spark.createDataFrame([], "day date, rows_after bigint, inserted bigint, modified bigint")
+    snapshot = _users(spark, tables_dir)
     for day in days:
         batch = by_day.where(F.col("day") == F.lit(day))
-        after = write_version(
-            _merge(snapshot, batch).select(*COLUMNS), f"{folder}/day={day.isoformat()}"
-        )
-        stats = keyed.snapshot_diff(snapshot, after).withColumn("day", F.lit(day))
-        reports.append(stats.select("day", "rows_after", "inserted", "modified"))
-        snapshot = after
-    if not reports:
-        return spark.createDataFrame(
-            [], "day date, rows_after bigint, inserted bigint, modified bigint"
-        )
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
-    return write_version(report, f"{folder}/report")
+        merged = keyed.merge_changes(snapshot.select(*COLUMNS), batch, change="change")
+        snapshot = write_version(merged, f"{folder}/snapshots/day={day.isoformat()}")
+    versions = spark.read.schema(snapshot.schema.add("day", "date")).parquet(f"{folder}/snapshots")
+    return versions.groupBy("day").agg(
+        F.count(F.lit(1)).alias("rows_after"),
+        F.count_if(F.col("change") == "inserted").alias("inserted"),
+        F.count_if(F.col("change") == "modified").alias("modified"),
+    )
+
+
+def user_column_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each name column took, with the change that set it and when."""
+    return keyed.column_history(_users(spark, tables_dir), keyed.valid_changes(_changes(spark, tables_dir)))
+
+
+def exchange_users(
+    spark: SparkSession,
+    tables_dir: str,
+    folder: str | None = None,
+    format: str = "csv",
+    write_options: Mapping[str, str] | None = None,
+    read_options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Export the user table to ``<folder>/export`` and load it back; default: delimited text with a header."""
+    path = f"{folder or run_folder(spark, 'exchange_users')}/export"
+    users = _users(spark, tables_dir)
+    exchange.export_text(users, path, format, write_options)
+    return exchange.load_text(spark, path, USERS, format, read_options)
 
 
 def users_created_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,10 +192,10 @@ def user_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def table_scan(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Read with the declared schema; reject null, malformed or repeated ids apart."""
     accepted, rejected = keyed.scan_checked(_users(spark, tables_dir))
-    folder = run_folder(spark, "table_scan")
+    folder = folder or run_folder(spark, "table_scan")
     rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
     return accepted.select(*COLUMNS)
 
@@ -258,7 +267,7 @@ def draw_numbers(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFr
 GENERATED_FROM = "2024-01-01 00:00:00"
 
 
-def generate_users(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+def generate_users(spark: SparkSession, tables_dir: str, seed: int = 42, folder: str | None = None) -> DataFrame:
     """As many stand-in users as the table has rows, upserted into a new user table."""
     n = _users(spark, tables_dir).count()
     rows = spark.range(n).select(F.col("id").alias("row_key"))
@@ -270,7 +279,7 @@ def generate_users(spark: SparkSession, tables_dir: str, seed: int = 42) -> Data
         F.concat(F.lit("f "), k).alias("firstname"),
         F.concat(F.lit("l "), k).alias("lastname"),
     )
-    folder = run_folder(spark, "generate_users")
+    folder = folder or run_folder(spark, "generate_users")
     return write_version(generated, f"{folder}/users")
 
 
@@ -364,6 +373,27 @@ UPSERT_ROWS_SQL = _MERGE_SQL.replace("__WHERE__", "op = 'insert'")
 UPDATE_BY_KEY_SQL = _MERGE_SQL.replace("__WHERE__", "op = 'update'")
 USERS_AS_OF_SQL = _MERGE_SQL.replace("__WHERE__", "changed_at < TIMESTAMPTZ '2026-03-05 12:00:00+00'")
 
+USER_COLUMN_HISTORY_SQL = """
+WITH v AS (SELECT * FROM (""" + VALIDATED_CHANGES_SQL + """) WHERE reason IS NULL),
+     e AS (SELECT id, NULL::BIGINT AS seq, NULL::BIGINT AS change_id, NULL::TIMESTAMPTZ AS set_at,
+                  unnest([{'c': 'firstname', 's': true, 'v': firstname}, {'c': 'lastname', 's': true, 'v': lastname}]) AS x
+           FROM app_users
+           UNION ALL
+           SELECT norm, seq, change_id, changed_at,
+                  unnest([{'c': 'firstname', 's': op = 'insert' OR list_contains(assigned, 'firstname'), 'v': firstname},
+                          {'c': 'lastname', 's': op = 'insert' OR list_contains(assigned, 'lastname'), 'v': lastname}])
+           FROM v),
+     n AS (SELECT id, x.c AS column_name, seq, change_id, set_at, x.s AS sets, CASE WHEN x.s THEN x.v END AS value,
+                  row_number() OVER (PARTITION BY id, x.c ORDER BY seq NULLS FIRST, change_id NULLS FIRST) AS n
+           FROM e),
+     t AS (SELECT *, lag(value) OVER (PARTITION BY id, column_name ORDER BY n) AS held
+           FROM n WHERE n = 1 OR sets)
+SELECT id, column_name, row_number() OVER (PARTITION BY id, column_name ORDER BY n) - 1 AS step, value, change_id, set_at
+FROM t WHERE n = 1 OR value IS DISTINCT FROM held
+"""
+
+EXCHANGE_USERS_SQL = "SELECT id, firstname, lastname FROM app_users"
+
 FORMAT_LINES_SQL = """
 SELECT id, firstname, lastname,
        coalesce(id, '') || ' - ' || coalesce(firstname, '') || ' - ' || coalesce(lastname, '') AS line

@@ -131,6 +131,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def load_table(spark: SparkSession, name: str, format: str, **options: str) -> DataFrame:
+    """Read one table of the estate from any format or store whose connector the session has.
+
+    The columns are cast to the table's declared types, so the operators take
+    the result like that of :func:`read_table`.
+    """
+    stored = spark.read.format(format).options(**options).load()
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]])
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
