@@ -189,6 +189,17 @@ def test_classifiers_on_held_out_rows(spark):
     assert sum((scores[i] >= 0.5) == truth[i].quality for i in held) >= 0.97 * len(held)
 
 
+def test_copy_of_a_toxic_example_with_rare_words(spark):
+    """Made-up words that only one labelled text has."""
+    docs, labels = _labelled(spark, random.Random(8))
+    rare = [f"grolm{chr(97 + i)}" for i in range(20)]
+    docs = docs.union(spark.createDataFrame([(9000, " ".join(rare), None), (9001, " ".join(rare[:-1]), None)], docs.schema))
+    labels = labels.union(spark.createDataFrame([(9000, 1, 1)], labels.schema))
+    model = toxicity.fit_toxicity(docs, labels)
+    copy = toxicity.toxicity_scores(docs.where("doc_id = 9001"), model).first()
+    assert copy.toxicity >= 0.5 and copy.evidence[0].doc_id == 9000
+
+
 def test_block_bounds_find_the_exact_nearest():
     rng = np.random.default_rng(4)
     vectors = rng.random((300, 40)) * (rng.random((300, 40)) < 0.1) + 1e-3

@@ -1,16 +1,19 @@
 """Toxicity of texts by their nearest labelled examples.
 
-A text is a TF-IDF vector over words that the labelled rows tie to toxicity,
-plus one fixed component for the rest of the text, so that a text without any
-such word lies next to harmless examples. Words of the vocabulary are counted
+A text is a sparse TF-IDF vector over all words of the examples. One insult in
+a long text would hardly count there, so words that the labelled rows tie to
+toxicity keep their full weight, while all other words together get a fixed
+length. One fixed component is common to all texts; it keeps a single weak word
+from deciding alone. So a text is near to examples with the same telling words,
+and a copy of an example is near to it whatever its words are. Words are counted
 over the whole corpus. The nearest examples by cosine vote, the nearer the
-stronger, and a logistic curve fitted on the examples' own votes (each without
-itself) makes the vote a probability.
+stronger, and a logistic curve fitted on the labelled rows' own votes (each
+without itself) makes the vote a probability.
 
 The examples are held in an inverted index of blocks. The largest weight of
-each word in a block bounds what the block can offer; blocks are scored from
-the highest bound down until none can still hold a nearer example, which finds
-exactly the nearest ones.
+each word in a block bounds what the block can offer; after a text's most
+promising block only those are scored that can still hold a nearer example,
+which finds exactly the nearest ones.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from tidewell.session import table_path
 LABELLED_ROWS = 12_000
 EXAMPLES = 2_000
 NEIGHBOURS = 15
+COMMON_WEIGHT = 4.0
 REST_WEIGHT = 3.0
 LEAST_ROWS = 5
 LEAST_CHI_SQUARED = 20.0
@@ -37,40 +41,106 @@ LEAST_RATIO = 4.0
 BLOCK = 64
 
 
+@dataclass
+class SparseRows:
+    """Vectors by row: the numbers of their terms, rising, and the weights; row i is ``starts[i] : starts[i + 1]``."""
+
+    starts: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, vectors: SparseRows | np.ndarray) -> SparseRows:
+        if isinstance(vectors, SparseRows):
+            return vectors
+        rows, terms = np.nonzero(vectors)
+        starts = np.searchsorted(rows, np.arange(len(vectors) + 1))
+        return cls(starts, terms, vectors[rows, terms].astype(np.float32), vectors.shape[1])
+
+    @classmethod
+    def joined(cls, parts: list[SparseRows]) -> SparseRows:
+        sizes = np.concatenate([np.diff(p.starts) for p in parts])
+        terms, weights = (np.concatenate([getattr(p, name) for p in parts]) for name in ("terms", "weights"))
+        return cls(np.append(0, np.cumsum(sizes)), terms, weights, parts[0].width)
+
+    def __len__(self) -> int:
+        return len(self.starts) - 1
+
+    def row_of_term(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self)), np.diff(self.starts))
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        sizes = np.diff(self.starts)[rows]
+        starts = np.append(0, np.cumsum(sizes))
+        at = np.arange(starts[-1]) + np.repeat(self.starts[rows] - starts[:-1], sizes)
+        return SparseRows(starts, self.terms[at], self.weights[at], self.width)
+
+    def times(self, matrix: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Product with a matrix that has the row ``place[t]`` for term t, or none where that is negative."""
+        at = place[self.terms]
+        held = np.flatnonzero(at >= 0)
+        starts = np.searchsorted(held, self.starts)
+        out = np.zeros((len(self), matrix.shape[1]), dtype=np.float32)
+        filled = starts[1:] > starts[:-1]
+        if filled.any():
+            products = matrix.take(at[held], axis=0, mode="clip")
+            products *= self.weights[held, None]
+            out[filled] = np.add.reduceat(products, starts[:-1][filled], axis=0)
+        return out
+
+
+def _alike(vectors: SparseRows) -> list[np.ndarray]:
+    """Row numbers in blocks of similar vectors, which keeps the bounds close."""
+    sketch = np.zeros((len(vectors), 512), dtype=np.float32)
+    np.add.at(sketch, (vectors.row_of_term(), vectors.terms % 512), vectors.weights)
+    left, blocks = np.arange(len(vectors)), []
+    while len(left):
+        near = np.argsort(-(sketch[left] @ sketch[left[0]]), kind="stable")
+        blocks.append(np.sort(left[near[:BLOCK]]))
+        left = np.sort(left[near[BLOCK:]])
+    return blocks
+
+
 class BlockMaxIndex:
     """Inverted index of unit vectors in blocks, with each block's largest weight by term."""
 
-    def __init__(self, vectors: np.ndarray) -> None:
-        # Examples with the same strongest term share blocks, which keeps the bounds close.
-        order = np.lexsort((-vectors.max(axis=1), vectors.argmax(axis=1)))
+    def __init__(self, vectors: SparseRows | np.ndarray) -> None:
+        vectors = SparseRows.of(vectors)
         self.size = len(vectors)
         self.blocks = []
-        maxima = []
-        for start in range(0, len(order), BLOCK):
-            ids = np.sort(order[start : start + BLOCK])
-            terms = np.flatnonzero(vectors[ids].any(axis=0))
-            self.blocks.append((ids, terms, np.ascontiguousarray(vectors[np.ix_(ids, terms)].T)))
-            maxima.append(vectors[ids].max(axis=0))
-        self.maxima = np.stack(maxima, axis=1)
-
-    def nearest(self, queries: np.ndarray, k: int, leave_out: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        groups = _alike(vectors)
+        self.maxima = np.zeros((vectors.width, len(groups)), dtype=np.float32)
+        for b, ids in enumerate(groups):
+            own = vectors.take(ids)
+            terms, at = np.unique(own.terms, return_inverse=True)
+            weights = np.zeros((len(terms), len(ids)), dtype=np.float32)
+            weights[at, own.row_of_term()] = own.weights
+            self.maxima[terms, b] = weights.max(axis=1)
+            place = np.full(vectors.width, -1, dtype=np.int32)
+            place[terms] = np.arange(len(terms))
+            self.blocks.append((ids, place, weights))
+
+    def nearest(
+        self, queries: SparseRows | np.ndarray, k: int, leave_out: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the ``k`` nearest vectors of each query, ties by number; ``leave_out`` skips one each."""
+        queries = SparseRows.of(queries)
         k = min(k, self.size - (leave_out is not None))
         found = np.full((len(queries), k), self.size)
         scores = np.full((len(queries), k), -1.0)
-        bounds = queries @ self.maxima + 1e-6
-        order = np.argsort(-bounds, axis=1)
-        for step in range(len(self.blocks)):
-            block = order[:, step]
-            open_rows = np.flatnonzero(bounds[np.arange(len(queries)), block] >= scores[:, -1])
-            if not len(open_rows):
-                break
-            for b in np.unique(block[open_rows]):
-                rows = open_rows[block[open_rows] == b]
-                ids, terms, weights = self.blocks[b]
-                new = np.round((queries[np.ix_(rows, terms)] @ weights).astype(np.float64), 6)
+        bounds = queries.times(self.maxima, np.arange(queries.width)) + 1e-5
+        first = bounds.argmax(axis=1)
+        for best_block in (True, False):
+            for b, (ids, place, weights) in enumerate(self.blocks):
+                rows = np.flatnonzero((first == b) if best_block else (first != b) & (bounds[:, b] >= scores[:, -1]))
+                if not len(rows):
+                    continue
+                new = np.round(queries.take(rows).times(weights, place).astype(np.float64), 6)
                 if leave_out is not None:
                     new[ids[None, :] == leave_out[rows, None]] = -2.0
+                nearer = new.max(axis=1) >= scores[rows, -1]
+                rows, new = rows[nearer], new[nearer]
                 all_ids = np.concatenate([found[rows], np.broadcast_to(ids, new.shape)], axis=1)
                 all_scores = np.concatenate([scores[rows], new], axis=1)
                 best = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
@@ -81,43 +151,62 @@ class BlockMaxIndex:
 
 @dataclass
 class ToxicityModel:
+    """``vocabulary`` holds sorted word hashes; ``unseen_idf`` is the weight of words outside it."""
+
     vocabulary: np.ndarray
+    telling: np.ndarray
     idf: np.ndarray
-    index: BlockMaxIndex | None
+    unseen_idf: float
+    examples: SparseRows | None
     labels: np.ndarray
     example_ids: np.ndarray
     curve: tuple[float, float]
     prior: float
 
-    def vectors(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, n: int) -> np.ndarray:
-        out = np.zeros((n, len(self.vocabulary) + 1), dtype=np.float32)
-        out[rows, terms] = (1 + np.log(counts)) * self.idf[terms]
-        out[:, -1] = REST_WEIGHT
-        return out / np.linalg.norm(out, axis=1, keepdims=True)
+    def vectors(self, part: tokens.TextSlice) -> SparseRows:
+        """Unit vectors of the texts of a slice; words that no example has only add to the length."""
+        n, size = len(part), len(self.vocabulary)
+        rows, terms, counts, unseen = _vocabulary_terms(part, self.vocabulary)
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        telling = self.telling[terms]
+        told = np.bincount(rows, weights=weights**2 * telling, minlength=n)
+        rest = np.bincount(rows, weights=weights**2 * ~telling, minlength=n) + unseen * self.unseen_idf**2
+        weights[~telling] *= REST_WEIGHT / np.sqrt(rest[rows[~telling]])
+        length = np.sqrt(told + REST_WEIGHT**2 * (rest > 0) + COMMON_WEIGHT**2)
+        ends = np.searchsorted(rows, np.arange(n), side="right")
+        weights = np.insert(weights / length[rows], ends, COMMON_WEIGHT / length).astype(np.float32)
+        starts = np.append(0, ends + np.arange(1, n + 1))
+        return SparseRows(starts, np.insert(terms, ends, size).astype(np.int32), weights, size + 1)
 
     def votes(self, scores: np.ndarray, found: np.ndarray) -> np.ndarray:
-        """Log-odds of the neighbours' labels, weighted by nearness."""
-        weights = 1 / (1.02 - scores)
+        """Log-odds of the neighbours' labels, weighted by nearness so that a copy outvotes all others."""
+        weights = (1.02 - scores) ** -1.5
         share = (weights * self.labels[found]).sum(axis=1) / weights.sum(axis=1)
         return np.log((share + 0.02) / (1.02 - share))
 
-    def score(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found, scores = self.index.nearest(vectors, NEIGHBOURS)
+    def score(self, index: BlockMaxIndex, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, scores = index.nearest(vectors, NEIGHBOURS)
         return logistic(self.curve[0] * self.votes(scores, found) + self.curve[1]), found, scores
 
 
-def _vocabulary_terms(part: tokens.TextSlice, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, number and count of each vocabulary word (sorted hashes) in the texts of a slice."""
+def _vocabulary_terms(
+    part: tokens.TextSlice, vocabulary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, number and count of each vocabulary word (sorted hashes) in a slice, and each row's number of other words."""
     words = tokens.split_words(part, letters_only=True)
     hashes = tokens.word_hashes(part, words, lower=True)
-    likely = np.zeros(1 << 16, dtype=bool)
-    likely[(vocabulary & np.uint64(0xFFFF)).astype(np.int64)] = True
-    at = np.flatnonzero(likely[(hashes & np.uint64(0xFFFF)).astype(np.int64)])
-    place = np.minimum(np.searchsorted(vocabulary, hashes[at]), max(len(vocabulary) - 1, 0))
-    if len(at):
-        hit = vocabulary[place] == hashes[at]
-        at, place = at[hit], place[hit]
-    return tokens.terms_by_row(np.searchsorted(words.rows, at, side="right") - 1, place, max(len(vocabulary), 1))
+    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    hit = vocabulary[place] == hashes
+    rows = words.row_of_word()
+    return *tokens.terms_by_row(rows[hit], place[hit], len(vocabulary)), np.bincount(rows[~hit], minlength=len(part))
+
+
+def _words(texts: pa.Array) -> np.ndarray:
+    """Sorted hashes of all words of some texts; never empty."""
+    seen = [np.zeros(1, np.uint64)]
+    for part in tokens.text_slices(texts):
+        seen.append(np.unique(tokens.word_hashes(part, tokens.split_words(part, letters_only=True), lower=True)))
+    return np.unique(np.concatenate(seen))
 
 
 def _toxic_words(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
@@ -152,61 +241,61 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     y = sample["label"].to_numpy(dtype=np.int64)
     ids = sample["doc_id"].to_numpy()
     if len(y) == 0 or y.min() == y.max():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), None, y, ids, (0.0, 0.0), float(y.mean()) if len(y) else 0.0)
+        none = np.zeros(0)
+        return ToxicityModel(none, none, none, 0.0, None, y, ids, (0.0, 0.0), float(y.mean()) if len(y) else 0.0)
     texts = pa.array(sample["text"], pa.large_string())
-    vocabulary = _toxic_words(texts, y)
+    del sample
+    chosen = np.sort(np.concatenate([np.flatnonzero(y == label)[: EXAMPLES // 2] for label in (0, 1)]))
+    examples, toxic_words = texts.take(pa.array(chosen)), _toxic_words(texts, y)
+    vocabulary = np.union1d(_words(examples), toxic_words)
 
     def count(batches):
         rows, hits = 0, np.zeros(len(vocabulary), dtype=np.int64)
         for batch in batches:
             rows += len(batch)
             for part in tokens.text_slices(batch.column(0)):
-                hits += np.bincount(_vocabulary_terms(part, vocabulary)[1], minlength=len(vocabulary))[: len(vocabulary)]
+                hits += np.bincount(_vocabulary_terms(part, vocabulary)[1], minlength=len(vocabulary))
         held = np.flatnonzero(hits)
-        numbers = pa.array(np.append(held, -1), pa.int32())
+        numbers = pa.array(np.append(held, len(hits)), pa.int32())
         yield pa.RecordBatch.from_arrays([numbers, pa.array(np.append(hits[held], rows))], names=["term", "n"])
 
     counted = documents.select(F.col("text").cast("string")).mapInArrow(count, "term int, n long")
-    holding = {r["term"]: r["n"] for r in counted.groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    idf = np.log([(1 + holding.get(-1, 0)) / (1 + holding.get(i, 0)) for i in range(len(vocabulary))]) + 1
-
-    model = ToxicityModel(vocabulary, idf, None, y, ids, (1.0, 0.0), float(y.mean()))
-    parts = [
-        model.vectors(*_vocabulary_terms(part, vocabulary), len(part)) for part in tokens.text_slices(texts)
-    ]
-    vectors = np.concatenate(parts)
-    chosen = np.sort(np.concatenate([np.flatnonzero(y == label)[: EXAMPLES // 2] for label in (0, 1)]))
-    model.index, model.labels, model.example_ids = BlockMaxIndex(vectors[chosen]), y[chosen], ids[chosen]
+    totals = counted.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    holding = np.zeros(len(vocabulary) + 1)
+    holding[totals["term"].to_numpy()] = totals["n"].to_numpy()
+    idf = np.log((1 + holding[-1]) / (1 + holding[:-1])) + 1
+
+    telling = np.isin(vocabulary, toxic_words)
+    unseen_idf = float(np.log(1 + holding[-1]) + 1)
+    model = ToxicityModel(vocabulary, telling, idf, unseen_idf, None, y[chosen], ids[chosen], (1.0, 0.0), float(y.mean()))
+    model.examples = SparseRows.joined([model.vectors(part) for part in tokens.text_slices(examples)])
+    index = BlockMaxIndex(model.examples)
     own = np.full(len(y), -1)
     own[chosen] = np.arange(len(chosen))
-    found, scores = model.index.nearest(vectors, NEIGHBOURS, leave_out=own)
-    model.curve = fit_logistic(model.votes(scores, found), y)
+    votes = []
+    for part in tokens.text_slices(texts):
+        found, scores = index.nearest(model.vectors(part), NEIGHBOURS, own[part.first_row : part.first_row + len(part)])
+        votes.append(model.votes(scores, found))
+    model.curve = fit_logistic(np.concatenate(votes), y)
     return model
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score whole texts: ``doc_id``, ``toxicity`` (0 to 1) and ``evidence``, the three nearest examples.
 
-    A null text counts as empty and scores like any text without a telling
-    word. Repeated rows come back as often. Other columns are ignored.
+    A null text counts as empty. Repeated rows come back as often. Other
+    columns are ignored.
     """
 
     def score(batches):
-        if model.index is not None:
-            plain = model.score(model.vectors(*[np.zeros(0, np.int64)] * 3, 1))
+        index = None if model.examples is None else BlockMaxIndex(model.examples)
         for batch in batches:
             result = np.full(len(batch), model.prior)
             near, close = np.zeros((len(batch), 0), np.int64), np.zeros((len(batch), 0))
-            if model.index is not None:
-                result[:] = plain[0][0]
-                near, close = (np.repeat(p[:, :3], len(batch), axis=0) for p in plain[1:])
-                for part in tokens.text_slices(batch.column(1)):
-                    rows, terms, counts = _vocabulary_terms(part, model.vocabulary)
-                    held, dense = np.unique(rows, return_inverse=True)
-                    if len(held):
-                        at = part.first_row + held
-                        result[at], found, scores = model.score(model.vectors(dense, terms, counts, len(held)))
-                        near[at], close[at] = found[:, :3], scores[:, :3]
+            if index is not None and len(batch):
+                parts = [model.score(index, model.vectors(part)) for part in tokens.text_slices(batch.column(1))]
+                result, near, close = (np.concatenate(p) for p in zip(*parts, strict=True))
+                near, close = near[:, :3], close[:, :3]
             size = near.shape[1]
             items = pa.StructArray.from_arrays(
                 [
