@@ -200,6 +200,16 @@ def test_copy_of_a_toxic_example_with_rare_words(spark):
     assert copy.toxicity >= 0.5 and copy.evidence[0].doc_id == 9000
 
 
+def test_toxicity_examples_come_from_all_ids(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "EXAMPLES", 40)
+    docs, labels = _labelled(spark, random.Random(9))
+    model = toxicity.fit_toxicity(docs, labels)
+    middle = labels.count() / 2
+    for label in (0, 1):
+        ids = model.example_ids[model.labels == label]
+        assert len(ids) == 20 and 4 <= (ids > middle).sum() <= 16
+
+
 def test_block_bounds_find_the_exact_nearest():
     rng = np.random.default_rng(4)
     vectors = rng.random((300, 40)) * (rng.random((300, 40)) < 0.1) + 1e-3

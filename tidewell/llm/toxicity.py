@@ -232,7 +232,8 @@ def _toxic_words(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from up to ``LABELLED_ROWS`` rows of ``labels`` (``doc_id``, ``toxic``), repeated texts once.
 
-    Up to ``EXAMPLES`` of them, half of each kind, become the examples.
+    Up to ``EXAMPLES`` of them, half of each kind, become the examples: a fixed
+    pseudo-random choice by ``doc_id``, as ids may follow source or time.
     How many documents hold a word is counted over all ``documents``. Without
     rows of both kinds every score is the share of toxic rows (0 without any).
     """
@@ -245,7 +246,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         return ToxicityModel(none, none, none, 0.0, None, y, ids, (0.0, 0.0), float(y.mean()) if len(y) else 0.0)
     texts = pa.array(sample["text"], pa.large_string())
     del sample
-    chosen = np.sort(np.concatenate([np.flatnonzero(y == label)[: EXAMPLES // 2] for label in (0, 1)]))
+    mixed = np.argsort(tokens.mixed(ids.astype(np.uint64)), kind="stable")
+    chosen = np.sort(np.concatenate([mixed[y[mixed] == label][: EXAMPLES // 2] for label in (0, 1)]))
     examples, toxic_words = texts.take(pa.array(chosen)), _toxic_words(texts, y)
     vocabulary = np.union1d(_words(examples), toxic_words)
 
