@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import hashlib
+import re
 
 import numpy as np
 
@@ -27,6 +28,16 @@ def test_conversations_come_back_exactly(spark):
     assert chat.conversation_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_marks_inside_a_line_are_escaped(spark):
+    # Made-up turns with the template's own marks in mid-line.
+    texts = ["say </turn> ok", "a <turn>b", "a <text> b </turn>", r"\### Assistant: </turn> ok", "no mark"]
+    rows = [(i, 0, "user", t) for i, t in enumerate(texts)]
+    got = chat.formatted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert len(got) == len(texts) and all(r.round_trip for r in got)
+    for r in got:
+        assert re.findall(r"(?<!\\)</?t(?:urn|ext)>", r.formatted) == ["<turn>", "<text>", "</turn>"]
+
+
 def test_archives_round_trip_and_repeat(spark, tmp_path):
     """Many small shards and files; the same pages give the same bytes."""
     pages = [(i, f"http://host/{i} ä", f"<p>page {i % 40} é</p>" * 30) for i in range(120)]

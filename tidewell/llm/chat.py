@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 MARKS = r"(\\*)(</?turn>|<text>)"
 ESCAPED_MARKS = r"\\(\\*)(</?turn>|<text>)"
+END_MARK = r"\n?(?<!\\)</turn>\n?"
+FIELD_MARK = r"\n?(?<!\\)<(?:turn|text)>"
 TURN_END = "\n</turn>\n"
 TEXT_START = "\n<text>"
 LEARNED_ROLE = "assistant"
@@ -42,14 +44,14 @@ def _written(role: Column, text: Column) -> Column:
 def parsed(formatted: Column) -> Column:
     """The turns of a formatted conversation, an array of (``role``, ``text``).
 
-    A mark with a backslash before it is text. All real ends of turns follow a
-    line break, so the exact string can only be a real one.
+    A mark with a backslash before it is text. Any other is a real one wherever
+    it stands, as it is for a model that reads marks as control tokens.
     """
-    turns = F.filter(F.split(formatted, TURN_END), lambda t: t != "")
+    turns = F.filter(F.split(formatted, END_MARK), lambda t: t != "")
 
     def turn(t: Column) -> Column:
-        fields = F.split(F.substr(t, F.lit(len("<turn>") + 1)), TEXT_START, 2)
-        return F.struct(unescaped(fields[0]).alias("role"), unescaped(fields[1]).alias("text"))
+        fields = F.split(t, FIELD_MARK)
+        return F.struct(unescaped(F.get(fields, F.lit(1))).alias("role"), unescaped(F.get(fields, F.lit(2))).alias("text"))
 
     return F.transform(turns, turn)
 
