@@ -1,8 +1,8 @@
 """Prepare a corpus for training: from raw documents to packed token sequences.
 
-Stages in order: drop documents in no known language, drop toxic ones, keep one
-of each group of near duplicates, mix the sources to their target weights, and
-pack the mix. Each stage takes the table that the one before it wrote. All but
+Stages in order: drop documents without any letter, drop toxic ones, keep one of
+each group of near duplicates, mix the sources to their target weights, and pack
+the mix. Each stage takes the table that the one before it wrote. All but
 the last return the columns of ``documents``.
 """
 
@@ -27,7 +27,8 @@ def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a recognised language; those without text or any letter go.
 
-    The model learns from the rows of ``docs`` that have a ``lang``.
+    The model learns from the rows of ``docs`` that have a ``lang``. A text in any
+    other language counts as one of the learned languages and stays.
     """
     found = language.languages_of(docs, language.fit_languages(docs))
     return docs.join(found.where(F.col("language") == language.UNKNOWN).select("doc_id").distinct(), "doc_id", "left_anti")
