@@ -41,9 +41,12 @@ def _descend(node: Column, key: Column, width: int) -> Column:
         passed = F.struct(F.lit(False).alias("found"), first.alias("first"), first.alias("end"), state.drawn.alias("drawn"))
         return F.when(state.found, state).when(drawn <= state.end, taken).otherwise(passed)
 
-    begin = F.struct(F.lit(False).alias("found"), node.first.alias("first"), node.end.alias("end"), node.drawn.alias("drawn"))
-    branches = F.reverse(F.sequence(node.first, node.end - 1, F.lit(width).cast("long")))
-    return F.aggregate(branches, begin, tried)
+    def taken_branch(node: Column) -> Column:
+        begin = F.struct(F.lit(False).alias("found"), node.first.alias("first"), node.end.alias("end"), node.drawn.alias("drawn"))
+        return F.aggregate(F.reverse(F.sequence(node.first, node.end - 1, F.lit(width).cast("long"))), begin, tried)
+
+    # As the one element of an array, the node is worked out once and not at each mention.
+    return F.get(F.transform(F.array(node), taken_branch), 0)
 
 
 def tree_shard(key: Column, shards: int, rack_shards: int = RACK_SHARDS, region_racks: int = REGION_RACKS) -> Column:
