@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -95,9 +96,8 @@ def merged_cuts(
     a, b, last = a_rows[:-1][filled], b_rows[:-1][filled], a_rows[1:][filled]
     while len(a):
         a_end, b_end = a_ends[a], b_ends[b]
-        level = a_end == b_end
-        a_cut[a[level]] = True
-        b_cut[b[level]] = True
+        # A token that has to wait is written again in the step that passes it.
+        a_cut[a] = b_cut[b] = a_end == b_end
         a = a + (a_end <= b_end)
         b = b + (b_end <= a_end)
         going = a < last
@@ -188,7 +188,7 @@ def _group_texts(
 
 def _flat(coded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     rows = np.append(0, np.cumsum([len(ids) for ids in coded]))
-    return np.fromiter((i for ids in coded for i in ids), dtype=np.int64, count=rows[-1]), rows
+    return np.array(list(chain.from_iterable(coded)), dtype=np.int64), rows
 
 
 def aligned(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
