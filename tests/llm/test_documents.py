@@ -114,33 +114,35 @@ def test_packing_keeps_all_tokens(docs):
     rows = packing.packed_documents(docs, file).orderBy("sequence_id", "offset").collect()
     ids, ends = collections.defaultdict(list), collections.Counter()
     for r in rows:
-        assert r.offset == ends[r.sequence_id] and r.length == len(r.ids)
+        held = np.frombuffer(r.ids, "<u4").tolist()
+        assert r.offset == ends[r.sequence_id] and r.length == len(held)
         ends[r.sequence_id] += r.length
-        assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        assert r.ids_crc32 == zlib.crc32(np.array(held, "<u4").tobytes())
     assert max(ends.values()) <= 2048
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
         assert r.start == len(ids[r.doc_id])
-        ids[r.doc_id] += r.ids
+        ids[r.doc_id] += np.frombuffer(r.ids, "<u4").tolist()
     for i, text in enumerate(_texts()):
         assert ids[i] == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 def test_mix_meets_targets_and_repeats(docs):
-    sized = docs.withColumn("size", mixing.word_count(docs.text))
-    placed = mixing.placed(sized, block_words=300)
+    placed, shards = mixing.placed(docs, mixing.word_count(docs.text), block_words=300, shard_blocks=4)
     rows = placed.collect()
     assert placed.collect() == rows and len(rows) == docs.count()
     total = sum(r["size"] for r in rows)
     by_source = collections.defaultdict(list)
     for r in rows:
-        assert r["size"] == len(WORD.findall(r.text or "")) and len(r.placements) <= 3
-        by_source[r.source].append(r)
+        assert r["size"] == len(WORD.findall(r.document.text or "")) and len(r.placements) <= 3
+        by_source[r.document.source].append(r)
     assert abs(sum(own[0].target for own in by_source.values()) - total) < 1e-6
     for own in by_source.values():
         taken = sum(r["size"] * len(r.placements) for r in own)
         assert abs(taken - own[0].target) <= max(r["size"] for r in own) / 2
-    mixed = mixing.mixed(placed)
-    assert mixed.count() == sum(len(r.placements) for r in rows)
+    # The mix holds each document at the places it was given, in the order of their positions.
+    mixed = mixing.mixed(placed, shards).collect()
+    planned = sorted((p.shard, p.position, r.document.doc_id) for r in rows for p in r.placements)
+    assert shards > 3 and [(r["shard"], r.document.doc_id) for r in mixed] == [(s, i) for s, _, i in planned]
 
 
 def test_quota_tree_is_exact(spark):
@@ -245,5 +247,5 @@ def test_empty_tables(spark, docs):
     assert quality_rules.quality_rules(none, quality_rules.fit_quality_regression(none, no_labels)).count() == 0
     assert quality_model.quality_scores(none, quality_model.fit_factorisation_machine(none, no_labels)).count() == 0
     assert {r.language for r in language.languages_of(docs, language.fit_languages(none)).collect()} == {"und"}
-    assert mixing.placed(none.withColumn("size", mixing.word_count(none.text))).count() == 0
+    assert mixing.mixed(*mixing.placed(none, mixing.word_count(none.text))).count() == 0
     assert packing.packed(spark.createDataFrame([], "doc_id long, length long"), ["doc_id"]).count() == 0

@@ -39,20 +39,13 @@ SHARED_PAIRS = 500_000
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _byte_level_alphabet() -> dict[str, int]:
-    """The visible character that stands for each byte: itself where it is printable, else one from U+0100 on."""
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 class ByteLevelTokenizer:
     """A byte-level BPE vocabulary whose ids rise in the order of its merges."""
 
     def __init__(self, definition: str) -> None:
         import tiktoken
 
-        alphabet = _byte_level_alphabet()
+        alphabet = tokens.byte_level_alphabet()
         stated = json.loads(definition)
         special = {token["content"] for token in stated["added_tokens"]}
         vocabulary = {token: i for token, i in stated["model"]["vocab"].items() if token not in special}

@@ -28,6 +28,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 BLOCK_WORDS = 200_000
 SHARD_BLOCKS = 16
+BUCKET_BLOCKS = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -147,15 +148,48 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return nodes.select("shard", F.posexplode("counts").alias("source_no", "blocks"))
 
 
-def placed(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, **targets) -> DataFrame:
-    """Decide where each document goes: adds ``source_size``, ``target`` and ``placements`` to ``docs``.
+def _permuted_blocks(sizes: DataFrame, seed: int, bucket_blocks: int = BUCKET_BLOCKS) -> DataFrame:
+    """Put each source's blocks in a random order: adds ``rank`` and ``before``, the words of the blocks ahead.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``size``; further columns stay.
-    ``placements`` has one (``shard``, ``position``) for each time the document
-    is taken, none if it is left out. Documents without words follow their
-    block. Rows with equal ids share a block.
+    The order is first by bucket, so no task has to hold all blocks of a source.
     """
-    sized = docs.select("doc_id", "source", "size")
+    buckets = 1 + sizes.count() // bucket_blocks
+    order = F.xxhash64(F.lit(seed), "source_no", "block")
+    rows = sizes.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(buckets)))
+    ahead = Window.partitionBy("source_no").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("source_no", "bucket").agg(F.count("*").alias("n"), F.sum("words").alias("sum"))
+    starts = totals.select(
+        "source_no",
+        "bucket",
+        F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("first"),
+        F.coalesce(F.sum("sum").over(ahead), F.lit(0)).alias("start"),
+    )
+    here = Window.partitionBy("source_no", "bucket").orderBy("order", "block")
+    return (
+        rows.withColumn("rank", F.row_number().over(here) - 1)
+        .withColumn("before", F.sum("words").over(here.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words"))
+        .join(starts, ["source_no", "bucket"])
+        .withColumn("rank", F.col("rank") + F.col("first"))
+        .withColumn("before", F.col("before") + F.col("start"))
+        .drop("order", "bucket", "first", "start")
+    )
+
+
+def placed(
+    docs: DataFrame, size: Column, seed: int = 0, block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS, **targets
+) -> tuple[DataFrame, int]:
+    """Decide where each document goes. Returns a table with a row for each of ``docs``, and the number of shards.
+
+    ``docs`` needs ``doc_id`` and ``source``; ``size`` gives the words of a row.
+    The table has ``size``, ``source_size``, ``target``, ``placements`` and, as
+    ``document``, all columns of ``docs``, whatever their names. ``placements``
+    has one (``shard``, ``position``) for each time the document is taken, none
+    if it is left out. Documents without words follow their block. Rows with
+    equal ids share a block and are taken equally often.
+    """
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), size.alias("size"))
+    docs = whole.select(F.col("document.doc_id").alias("doc_id"), F.col("document.source").alias("source"), "size", "document")
+    sized = saved(docs.select("doc_id", "source", "size"), "document_sizes")
     sources = source_targets(sized, **targets).withColumn(
         "blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / block_words)).cast("long")
     )
@@ -168,12 +202,11 @@ def placed(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, **tar
         return rows.join(facts, same).withColumn("block", block).drop("_source", "blocks")
 
     sizes = in_blocks(sized).groupBy("source_no", "block", "source_size", "target").agg(F.sum("size").alias("words"))
-    permuted = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed + 1), "source_no", "block"), "block")
+    permuted = _permuted_blocks(saved(sizes, "block_sizes"), seed + 1)
     rest = F.col("target") - F.col("copies") * F.col("source_size")
     blocks = (
-        sizes.withColumn("copies", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
-        .withColumn("rank", F.row_number().over(permuted) - 1)
-        .withColumn("room", rest - (F.sum("words").over(permuted) - F.col("words")))
+        permuted.withColumn("copies", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
+        .withColumn("room", rest - F.col("before"))
         .withColumn("extra", F.when(F.col("room") >= F.col("words"), 1).when(F.col("room") > 0, 2).otherwise(0))
         .select("source_no", "block", "copies", "rank", "room", "extra")
     )
@@ -207,7 +240,7 @@ def placed(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, **tar
     every = F.col("copies") + F.when(F.col("extra") > 0, 1).otherwise(0)
     quotas = blocks.groupBy("source_no").agg(F.sum(every).alias("quota"), F.count("*").alias("n"))
     quotas = saved(quotas, "quotas")
-    shards = max(1, round((quotas.agg(F.sum("quota")).first()[0] or 0) / SHARD_BLOCKS))
+    shards = max(1, round((quotas.agg(F.sum("quota")).first()[0] or 0) / shard_blocks))
     shares = saved(split_quotas(quotas, shards, seed), "shares") if shards > 1 else quotas.select(
         "source_no", F.lit(0).alias("shard"), F.col("quota").alias("blocks")
     )
@@ -235,23 +268,34 @@ def placed(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, **tar
         rounds, lambda r: F.struct(r.shard.alias("shard"), F.xxhash64(position, r["round"]).alias("position"))
     )
     none = F.array().cast("array<struct<shard:int,position:bigint>>")
-    return (
-        in_blocks(docs)
-        .join(plan, ["source_no", "block"], "left")
-        .select(*[docs[c] for c in docs.columns], "source_size", "target", F.coalesce(placements, none).alias("placements"))
-    )
+    rows = in_blocks(docs).join(plan, ["source_no", "block"], "left")
+    return rows.select("size", "source_size", "target", F.coalesce(placements, none).alias("placements"), "document"), int(shards)
 
 
-def mixed(placed_docs: DataFrame) -> DataFrame:
-    """The mix itself: one row each time a document is taken, with ``shard``, shuffled within each shard."""
-    rows = placed_docs.withColumn("place", F.explode("placements")).drop("placements")
-    rows = rows.withColumn("shard", F.col("place.shard")).withColumn("_position", F.col("place.position")).drop("place")
-    return rows.repartition("shard").sortWithinPartitions("shard", "_position").drop("_position")
+def mixed(placed_docs: DataFrame, shards: int) -> DataFrame:
+    """The mix itself: ``shard`` and ``document`` each time a document is taken, shuffled within each shard.
+
+    Each shard is a task of its own.
+    """
+    rows = placed_docs.select(F.explode("placements").alias("place"), "document")
+    rows = rows.select(F.col("place.shard").alias("shard"), F.col("place.position").alias("position"), "document")
+    return rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "position").drop("position")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each row of ``documents`` the mix takes, beside its source's size and target."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    sized = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document_sizes")
-    taken = F.col("size") * F.size("placements")
-    return placed(sized).select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    """Mix the whole ``documents`` table and count how many words of each row the mix holds.
+
+    Beside them stand the size of the row, the size of its source and the source's target.
+    """
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "source", "text")
+    rows, shards = placed(docs, word_count(F.col("text")))
+    mix = saved(mixed(rows, shards), "source_mix")
+    words = mix.groupBy("document.doc_id").agg(F.sum(word_count(F.col("document.text"))).alias("words"))
+    facts = saved(rows.select("document.doc_id", "size", "source_size", "target"), "mix_facts")
+    # Rows with equal ids are taken equally often.
+    own = facts.groupBy("doc_id").agg(F.sum("size").alias("own"))
+    times = words.join(own, words["doc_id"].eqNullSafe(own["doc_id"])).select(own["doc_id"].alias("id"), "words", "own")
+    taken = F.coalesce(F.call_function("div", F.col("size") * F.col("words"), F.nullif("own", F.lit(0))), F.lit(0))
+    return facts.join(times, facts["doc_id"].eqNullSafe(times["id"]), "left").select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken")
+    )

@@ -169,3 +169,10 @@ def terms_by_row(rows: np.ndarray, terms: np.ndarray, size: int) -> tuple[np.nda
     """Distinct pairs of row and term (a number below ``size``), in order, with how often each occurs."""
     pairs, counts = np.unique(rows * np.int64(size) + terms, return_counts=True)
     return pairs // size, pairs % size, counts
+
+
+def byte_level_alphabet() -> dict[str, int]:
+    """The visible character that stands for each byte: itself where it is printable, else one from U+0100 on."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
