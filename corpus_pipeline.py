@@ -49,8 +49,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents by the target of their source; one that is taken several times returns as often."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    return mixing.mixed(mixing.placed(sized)).select(*docs.columns)
+    return mixing.mixed(*mixing.placed(docs, mixing.word_count(F.col("text")))).select("document.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
