@@ -106,7 +106,7 @@ def test_restart_with_late_rows(spark):
             rows.append((None, b"t0,INFO", "app-logs", 0, offset, _at(s), 0))
             offset += 1
         spark.createDataFrame(rows, MESSAGES).write.mode("append").parquet(staging)
-        out = jobs.log_level_report(stream_folder(spark, staging), folder, delay="10 seconds")
+        out = jobs.log_level_report(stream_folder(spark, staging), folder)
         results.append({int(r.window_start.timestamp()): r.n for r in out.collect()})
     assert results[0] == {0: 2, 10: 1}
     assert results[1] == {0: 2, 10: 2, 40: 1}

@@ -22,8 +22,8 @@ def _piece(parts: Column, index: int) -> Column:
     return F.nullif(F.btrim(F.get(parts, index), F.lit(" \t\r\n")), F.lit(""))
 
 
-def log_entries(messages: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS) -> DataFrame:
-    """Each row's address, ``log_time``, ``level``, ``service``, ``message`` and ``error``.
+def log_entries(messages: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS, keep: Sequence[str] = ()) -> DataFrame:
+    """Each row's address, the columns to ``keep``, ``log_time``, ``level``, ``service``, ``message`` and ``error``.
 
     ``log_time`` is null unless the text is a minute ``yyyy-MM-dd HH:mm`` of the
     calendar, read as UTC (set the session's time zone). ``error`` names why a
@@ -34,6 +34,7 @@ def log_entries(messages: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS) ->
     time = _piece(parts, 0)
     cut = messages.where(F.col("topic").isin(list(topics))).select(
         *ADDRESS,
+        *keep,
         F.when(time.rlike(_MINUTE), F.concat(time, F.lit(":00")).try_cast("timestamp")).alias("log_time"),
         F.upper(_piece(parts, 1)).alias("level"),
         _piece(parts, 2).alias("service"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.keys import (
@@ -51,6 +51,37 @@ def reroute_on_growth(
     )
 
 
+def weighed_partition(key: Column, partitions: int) -> Column:
+    """The partition that scores highest for a key given as text; ties go to the lowest.
+
+    Each partition's score comes from a hash of the key and its own number. So one
+    more partition takes over the keys for which it scores highest, and no key
+    moves between the others.
+    """
+    scores = [
+        F.struct(
+            F.conv(F.substring(F.md5(F.concat(key, F.lit(f":{p}"))), 1, 8), 16, 10).cast("bigint").alias("score"),
+            F.lit(-p).alias("place"),
+        )
+        for p in range(partitions)
+    ]
+    return (-F.array_max(F.array(*scores))["place"]).cast("int")
+
+
+def growth_plan(messages: DataFrame, topic: str = "app-logs", before: int = 5, after: int = 6) -> DataFrame:
+    """Per key of a topic: its partition by highest score before and after growth, beside what CRC32 routing moves."""
+    keys = reroute_on_growth(messages, topic, before, after)
+    old, new = (weighed_partition(F.col("key_hex"), n) for n in (before, after))
+    return keys.select(
+        "key_hex",
+        old.alias("old_partition"),
+        new.alias("new_partition"),
+        (old != new).alias("moved"),
+        F.col("moved").alias("moved_by_hash"),
+        "n",
+    )
+
+
 def reroute_volume(
     messages: DataFrame, topic: str = "app-logs", before: int = 5, after: int = 6
 ) -> DataFrame:

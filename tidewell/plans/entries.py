@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.operators import entries
 from tidewell.session import run_folder, use_utc
 from tidewell.sources.tables import read_table, stream_table
-from tidewell.streaming import feeds
+from tidewell.streaming import feeds, watch
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,3 +29,10 @@ def log_message_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def service_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stretches of time in which a service logged too many errors, with their worst minute."""
     return entries.service_incidents(_entries(spark, tables_dir))
+
+
+def silent_services(spark: SparkSession, tables_dir: str, minutes: int = 15, folder: str | None = None) -> DataFrame:
+    """Each time a service stopped logging for too long, from the stream, and when it resumed."""
+    use_utc(spark)
+    source = stream_table(spark, tables_dir, "topic_messages")
+    return watch.silent_services(source, folder or run_folder(spark, "silent_services"), minutes=minutes)

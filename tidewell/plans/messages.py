@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import readers, records, routing, sketches
 from tidewell.session import run_folder, use_utc
+from tidewell.sources.lookup import records_of_keys, store_by_key
+from tidewell.sources.segments import write_segments
 from tidewell.sources.tables import read_table, stream_folder, stream_table
 from tidewell.sources.writers import write_version
 from tidewell.streaming import feeds, jobs
@@ -116,6 +120,25 @@ def reroute_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.reroute_volume(_messages(spark, tables_dir), "app-logs", 5, 6)
 
 
+def growth_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of app-logs from 5 to 6 partitions that moves keys to the new one only, beside plain hash routing."""
+    return routing.growth_plan(_messages(spark, tables_dir), "app-logs", 5, 6)
+
+
+def records_of_key(
+    spark: SparkSession, tables_dir: str, keys: Iterable[bytes] = (bytes.fromhex("FFFFFFFE"),), stored: str | None = None
+) -> DataFrame:
+    """Everything the log holds for some keys (default: the message key -2).
+
+    ``stored`` is a log that :func:`tidewell.sources.lookup.store_by_key` wrote; without
+    it the log is stored first. Keep that folder to look up more keys.
+    """
+    if stored is None:
+        stored = f"{run_folder(spark, 'records_of_key')}/log"
+        store_by_key(_messages(spark, tables_dir), stored)
+    return records_of_keys(spark, stored, keys)
+
+
 def key_placement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: keyed records placed off their routed partition, and split keys."""
     specs = read_table(spark, tables_dir, "topic_specs")
@@ -175,15 +198,18 @@ def key_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30, fo
     return feeds.key_sessions(source, folder or run_folder(spark, "key_sessions"), gap_minutes=gap_minutes)
 
 
-def paced_read(spark: SparkSession, log_folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Read a folder of log files as a stream taking a bounded number of files per batch.
+def paced_read(
+    spark: SparkSession, tables_dir: str, cap: int = 10_000, files_per_batch: int = 4, folder: str | None = None
+) -> DataFrame:
+    """Read the log as a stream with at most ``cap`` records per batch, and tell which batch brought each record.
 
-    With files of at most M records each (as a segmenting log writer lands
-    them) and ``files_per_batch = 1``, no batch holds more than M records.
+    The log is first laid out as ordered segments, of which each batch takes
+    ``files_per_batch`` and reads them in parallel.
     """
-    use_utc(spark)
-    source = stream_folder(spark, log_folder, maxFilesPerTrigger=files_per_batch)
-    return jobs.paced_read(source, run_folder(spark, "paced_read"))
+    folder = folder or run_folder(spark, "paced_read")
+    files = min(files_per_batch, cap)
+    write_segments(_messages(spark, tables_dir), f"{folder}/segments", cap // files)
+    return jobs.paced_read(stream_folder(spark, f"{folder}/segments", maxFilesPerTrigger=files), folder)
 
 
 # Expected-result SQL (DuckDB, tables registered as views under their names).
@@ -256,6 +282,24 @@ SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestam
 FROM topic_messages
 """
 
+RECORDS_OF_KEY_SQL = """
+SELECT DISTINCT hex(key) AS key_hex, topic, "partition", "offset", "timestamp", value
+FROM topic_messages WHERE hex(key) = 'FFFFFFFE'
+"""
+
+GROWTH_PLAN_SQL = """
+WITH keys AS (SELECT hex(key) AS key_hex, count(DISTINCT ("partition", "offset")) AS n
+              FROM topic_messages WHERE topic = 'app-logs' AND key IS NOT NULL GROUP BY 1),
+     scores AS (SELECT key_hex, n, p,
+                       CAST('0x' || substr(md5(key_hex || ':' || CAST(p AS VARCHAR)), 1, 8) AS BIGINT) AS score
+                FROM keys, range(6) t(p)),
+     plans AS (SELECT key_hex, n,
+                      CAST(arg_min(p, -score * 10 + p) FILTER (p < 5) AS INTEGER) AS old_partition,
+                      CAST(arg_min(p, -score * 10 + p) AS INTEGER) AS new_partition
+               FROM scores GROUP BY key_hex, n)
+SELECT key_hex, old_partition, new_partition, old_partition <> new_partition AS moved, n FROM plans
+"""
+
 STREAM_READ_POSITIONS_SQL = """
 SELECT topic, "partition", max("offset") + 1 AS position FROM topic_messages GROUP BY topic, "partition"
 """

@@ -18,8 +18,9 @@ from tidewell.functions.keys import int32_key
 from tidewell.operators import publish, routing
 from tidewell.operators.records import partition_end_offsets
 from tidewell.session import run_folder, use_utc
-from tidewell.sources.tables import read_table
+from tidewell.sources.tables import read_table, stream_table
 from tidewell.sources.writers import write_version
+from tidewell.streaming import watch
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -113,6 +114,15 @@ def append_publish(spark: SparkSession, tables_dir: str, folder: str | None = No
     return spark.read.parquet(f"{folder}/appended").select("request_id", "topic", "partition", "offset")
 
 
+def unconfirmed_publishes(
+    spark: SparkSession, tables_dir: str, seconds: int = 3600, folder: str | None = None
+) -> DataFrame:
+    """Publish requests whose message did not show up in the topic within an hour, from both streams."""
+    use_utc(spark)
+    requests, log = (stream_table(spark, tables_dir, name) for name in ("publish_requests", "topic_messages"))
+    return watch.unconfirmed_publishes(requests, log, folder or run_folder(spark, "unconfirmed_publishes"), seconds)
+
+
 def number_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense 0-based send-order position of each routed request in its partition."""
     requests, specs = _requests_and_specs(spark, tables_dir)
@@ -198,3 +208,11 @@ SELECT DISTINCT request_id, msg_key,
        lpad(hex(msg_key::BIGINT & 4294967295), 8, '0') AS key_hex
 FROM publish_requests
 """
+
+UNCONFIRMED_PUBLISHES_SQL = """
+SELECT DISTINCT r.* FROM publish_requests r
+WHERE r.msg_key IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM topic_messages m
+    WHERE m.topic = r.topic AND hex(m.key) = printf('%08X', CAST(r.msg_key AS BIGINT) & 4294967295)
+      AND m."timestamp" BETWEEN r.requested_at AND r.requested_at + INTERVAL 1 HOUR)
+"""

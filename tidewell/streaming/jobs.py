@@ -7,12 +7,11 @@ start is consumed), then returns the result as stored by its sink. Calling a
 job again with the same folder resumes from the checkpoint: committed
 batches are not processed again, and aggregate state carries over.
 
-Nothing is ever late. Streams keep state only to recognise redelivered copies
-of a record, by its address, and that state expires by *arrival* time: a copy
-is dropped if it arrives within the delay after the record's first sight. One
-that comes later counts as a new record. Record timestamps may lie back as far
-as they like. Window totals are stored per batch and added up when read, so
-records of any age join the window they belong to.
+Nothing is ever late. A redelivered copy of a record is recognised by its
+address, however long after the record it arrives (:mod:`tidewell.streaming.seen`).
+Record timestamps may lie back as far as they like. Window totals are stored per
+batch, folded together as the stream goes on, and added up when read, so records
+of any age join the window they belong to.
 """
 
 from __future__ import annotations
@@ -23,20 +22,20 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.functions.text import decode_utf8, has_bad_utf8, render
+from tidewell.functions.text import decode_utf8, field, has_bad_utf8, render
 from tidewell.operators.logs import (
     ADDRESS,
     DEFAULT_TOPICS,
     error_rate,
-    parsed_lines,
     report_lines,
     window_counts,
 )
+from tidewell.operators.windows import pane_totals, sliding_totals, whole_panes
 from tidewell.sources.tables import MESSAGES
-from tidewell.streaming.sinks import latest_rows, read_batches, split_writer, table_writer
+from tidewell.streaming.folded import FoldedBatches
+from tidewell.streaming.seen import SeenOffsets
+from tidewell.streaming.sinks import latest_rows, read_batches, split_writer, table_writer, write_batch
 
-# How long after a record's first arrival a redelivered copy is recognised.
-DEFAULT_DELAY = "2 days"
 WINDOW_KEYS = ["window_start", "window_end", "log_time", "level"]
 
 
@@ -90,40 +89,57 @@ def run_stream(
         raise RuntimeError(str(query.exception()))
 
 
-def deduplicated(source: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Each record once, keeping the first sight; ``delay`` bounds the state by arrival time."""
-    arriving = source.withColumn("_arrival", F.current_timestamp()).withWatermark("_arrival", delay)
-    return arriving.dropDuplicatesWithinWatermark(ADDRESS).drop("_arrival")
+def run_distinct(
+    records: DataFrame,
+    folder: str,
+    sink: Callable[[DataFrame, int], None],
+    trigger: dict | None = None,
+    partitions: int | None = None,
+    copies: bool = True,
+) -> None:
+    """Run a stream whose ``sink`` gets each record once, cached for several uses.
 
+    ``records`` should hold all records of its topics, since what is left out
+    looks like a gap in the offsets; let the sink drop what it doesn't need.
+    ``copies=False`` skips the check and its state: the Kafka source delivers each
+    offset once per checkpointed query, so only logs that carry redelivered
+    copies (such as file dumps) need it.
+    """
+    seen = SeenOffsets(f"{folder.rstrip('/')}/seen")
 
-def parsed_stream(
-    source: DataFrame,
-    topics: Sequence[str] = DEFAULT_TOPICS,
-    delay: str = DEFAULT_DELAY,
-    by_arrival: bool = False,
-    copies: bool = True,
-) -> DataFrame:
-    """Parsed log lines of a stream, each record once.
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = (seen.unseen(batch, batch_id) if copies else batch).persist()
+        try:
+            sink(new, batch_id)
+            if copies:
+                seen.add(new, batch_id)
+        finally:
+            new.unpersist()
+
+    run_stream(records, folder, handle, trigger=trigger, partitions=partitions)
+
+
+def parsed_stream(source: DataFrame, topics: Sequence[str] = DEFAULT_TOPICS, by_arrival: bool = False) -> DataFrame:
+    """``log_time`` and ``level`` of each record of a stream; null for those that are no comma line.
 
     With ``by_arrival`` the lines also carry ``arrival``, the time of the
     micro-batch that delivered them (``current_timestamp()``), for windows
     by arrival time instead of record time.
-
-    ``copies=False`` skips the dedupe stage and its state: the Kafka source
-    delivers each offset once per checkpointed query, so only logs that
-    carry redelivered copies (such as file dumps) need it.
     """
-    lines = parsed_lines(source, topics)
-    lines = deduplicated(lines, delay) if copies else lines
+    line = decode_utf8(F.col("value"))
+    lines = source.where(F.col("topic").isin(list(topics))).select(
+        *ADDRESS, "timestamp", *[F.when(line.contains(","), field(line, i)).alias(c) for i, c in enumerate(["log_time", "level"])]
+    )
     return lines.withColumn("arrival", F.current_timestamp()) if by_arrival else lines
 
 
 def _aggregate(
     agg: DataFrame, folder: str, keys: Sequence[str], trigger: dict | None, partitions: int | None = None
 ) -> DataFrame:
-    _, sink = _paths(folder)
-    run_stream(agg, folder, table_writer(sink), mode="update", trigger=trigger, partitions=partitions)
-    return latest_rows(read_batches(agg.sparkSession, sink, agg), keys)
+    """Keep the newest row per key of an aggregate in update mode."""
+    stored = FoldedBatches(_paths(folder)[1], lambda rows: latest_rows(rows, keys))
+    run_stream(agg, folder, stored.store, mode="update", trigger=trigger, partitions=partitions)
+    return latest_rows(stored.read(agg.sparkSession.createDataFrame([], agg.schema)), keys)
 
 
 def _added_up(
@@ -133,15 +149,26 @@ def _added_up(
     folder: str,
     trigger: dict | None,
     partitions: int | None,
+    copies: bool = True,
+    render: Callable[[DataFrame], DataFrame] = lambda counts: counts,
 ) -> DataFrame:
-    """Store ``count`` of each batch and return the sums per key over all batches so far."""
-    _, sink = _paths(folder)
-    store = table_writer(sink)
-    run_stream(lines, folder, lambda batch, i: store(count(batch), i), trigger=trigger, partitions=partitions)
-    spark = lines.sparkSession
-    stored = read_batches(spark, sink, count(spark.createDataFrame([], lines.schema)))
-    values = [c for c in stored.columns if c not in (*keys, "batch_id")]
-    return stored.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    """Store ``count`` of each batch and return the sums per key over all batches so far.
+
+    ``render`` adds columns that follow from the counts, to the stored ones and to the sums.
+    """
+    none = count(lines.sparkSession.createDataFrame([], lines.schema))
+    like = render(none)
+
+    def added(rows: DataFrame) -> DataFrame:
+        return render(rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in none.columns if c not in keys]))
+
+    stored = FoldedBatches(_paths(folder)[1], added)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        stored.store(render(count(batch.where(F.col("log_time").isNotNull()))), batch_id)
+
+    run_distinct(lines, folder, store, trigger, partitions, copies)
+    return added(stored.read(like))
 
 
 def log_level_report(
@@ -150,7 +177,6 @@ def log_level_report(
     topics: Sequence[str] = DEFAULT_TOPICS,
     length: str = "10 seconds",
     slide: str | None = None,
-    delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     starts: DataFrame | None = None,
     by_arrival: bool = False,
@@ -159,21 +185,22 @@ def log_level_report(
 ) -> DataFrame:
     """The flagship stream: report lines per window and (log_time, level).
 
-    Each batch stores its own counts; the report adds them up per window and
-    key. Restarting on the same folder resumes.
+    Each batch stores its own report lines; the report adds their counts up
+    per window and key.
+    Restarting on the same folder resumes.
     ``starts`` optionally gives per-partition start offsets (default: the
     earliest record of every partition). ``by_arrival`` windows lines by the
     time they arrive rather than by record time; such results cannot be
     replayed.
     """
     source = starting_at(source, starts, folder)
-    parsed = parsed_stream(source, topics, delay, by_arrival, copies)
+    parsed = parsed_stream(source, topics, by_arrival)
     time_col = "arrival" if by_arrival else "timestamp"
 
     def count(batch: DataFrame) -> DataFrame:
         return window_counts(batch, length, slide, time_col=time_col)
 
-    return report_lines(_added_up(parsed, count, WINDOW_KEYS, folder, trigger, partitions)).select(
+    return _added_up(parsed, count, WINDOW_KEYS, folder, trigger, partitions, copies, report_lines).select(
         "window_start", "window_end", "log_time", "level", "n", "line"
     )
 
@@ -186,7 +213,6 @@ def window_totals(
     weight: Column | None = None,
     out: str = "n",
     topics: Sequence[str] = DEFAULT_TOPICS,
-    delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     by_arrival: bool = False,
     copies: bool = True,
@@ -195,17 +221,25 @@ def window_totals(
     """Streaming count (or weighted sum) per window and (log_time, level).
 
     ``by_arrival`` windows by the time lines arrive instead of record time;
-    ``copies=False`` skips deduplication for sources without copies.
+    ``copies=False`` skips deduplication for sources without copies. Where
+    windows overlap by whole slides, only the totals of each slide are stored.
     """
-    parsed = parsed_stream(source, topics, delay, by_arrival, copies)
+    parsed = parsed_stream(source, topics, by_arrival)
     time_col = "arrival" if by_arrival else "timestamp"
+    columns = ["window_start", "window_end", "log_time", "level", out]
+    if slide and whole_panes(length, slide):
+        fields = ["log_time", "level"]
+
+        def total(batch: DataFrame) -> DataFrame:
+            return pane_totals(batch, fields, slide, weight, time_col)
+
+        panes = _added_up(parsed, total, ["pane", *fields], folder, trigger, partitions, copies)
+        return sliding_totals(panes, fields, length, slide).withColumnRenamed("total", out).select(*columns)
 
     def count(batch: DataFrame) -> DataFrame:
         return window_counts(batch, length, slide, time_col=time_col, weight=weight, out=out)
 
-    return _added_up(parsed, count, WINDOW_KEYS, folder, trigger, partitions).select(
-        "window_start", "window_end", "log_time", "level", out
-    )
+    return _added_up(parsed, count, WINDOW_KEYS, folder, trigger, partitions, copies).select(*columns)
 
 
 def stream_error_rate(
@@ -213,12 +247,11 @@ def stream_error_rate(
     folder: str,
     length: str = "1 minute",
     topics: Sequence[str] = DEFAULT_TOPICS,
-    delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Lines, error lines and error rate per tumbling window, as a stream."""
-    lines = parsed_stream(source, topics, delay)
+    lines = parsed_stream(source, topics)
     totals = _added_up(
         lines, lambda batch: error_rate(batch, length).drop("rate"), ["window_start"], folder, trigger, partitions
     )
@@ -264,7 +297,6 @@ def subscribe(
     source: DataFrame,
     folder: str,
     topic: str = "app-logs",
-    delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -273,7 +305,7 @@ def subscribe(
     Payloads with invalid UTF-8 are repaired and also stored apart as a
     report (``<folder>/reported``); they never stop the stream.
     """
-    records = deduplicated(source.where(F.col("topic") == topic), delay)
+    records = source.where(F.col("topic") == topic)
     value = decode_utf8(F.col("value"))
     consumed = records.select(
         "topic",
@@ -297,14 +329,10 @@ def subscribe(
     reported = f"{folder.rstrip('/')}/reported"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            table_writer(sink)(batch.drop("error"), batch_id)
-            table_writer(reported)(batch.where(F.col("error").isNotNull()), batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(batch.drop("error"), sink, batch_id)
+        write_batch(batch.where(F.col("error").isNotNull()), reported, batch_id)
 
-    run_stream(consumed, folder, write, trigger=trigger, partitions=partitions)
+    run_distinct(consumed, folder, write, trigger, partitions)
     return read_batches(consumed.sparkSession, sink, consumed.drop("error")).select(
         "topic", "partition", "offset", "value", "line"
     )
@@ -352,29 +380,25 @@ def from_offsets(
     source: DataFrame,
     starts: DataFrame,
     folder: str,
-    delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """Records at or after each partition's start offset; others from the earliest."""
-    records = deduplicated(starting_at(source, starts, folder), delay).select(
-        "topic", "partition", "offset"
-    )
+    records = starting_at(source, starts, folder).select("topic", "partition", "offset")
     _, sink = _paths(folder)
-    run_stream(records, folder, table_writer(sink), trigger=trigger, partitions=partitions)
+    run_distinct(records, folder, table_writer(sink), trigger, partitions)
     return read_batches(source.sparkSession, sink, records).select("topic", "partition", "offset")
 
 
 def deduplicate(
     source: DataFrame,
     folder: str,
-    delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
     """The stream without redelivered copies; the first sight of each record is kept."""
     _, sink = _paths(folder)
-    run_stream(deduplicated(source, delay), folder, table_writer(sink), trigger=trigger, partitions=partitions)
+    run_distinct(source, folder, table_writer(sink), trigger, partitions)
     return read_batches(source.sparkSession, sink, source).select(*MESSAGES.fieldNames())
 
 
@@ -382,7 +406,6 @@ def quarantine(
     source: DataFrame,
     folder: str,
     comma_topics: Sequence[str] = ("app-logs", "metrics-raw"),
-    delay: str = DEFAULT_DELAY,
     trigger: dict | None = None,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -391,7 +414,6 @@ def quarantine(
     The reason is the first that applies: ``null_value``, ``bad_utf8``, or
     ``no_comma`` for topics whose payloads are comma lines.
     """
-    records = deduplicated(source, delay)
     line = decode_utf8(F.col("value"))
     error = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -400,10 +422,10 @@ def quarantine(
             F.col("topic").isin(list(comma_topics)) & ~line.contains(","), F.lit("no_comma")
         )
     )
-    checked = records.withColumn("error", error)
+    checked = source.withColumn("error", error)
     base = folder.rstrip("/")
     good, bad = f"{base}/good", f"{base}/rejected"
-    run_stream(checked, folder, split_writer(good, bad), trigger=trigger, partitions=partitions)
+    run_distinct(checked, folder, split_writer(good, bad), trigger, partitions)
     spark = source.sparkSession
     cols = ["topic", "partition", "offset", "error"]
     return read_batches(spark, good, checked).select(*cols).unionByName(

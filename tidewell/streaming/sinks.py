@@ -40,16 +40,12 @@ def split_writer(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function storing rows apart by a flag column.
 
-    The batch is cached for the two writes and released afterwards.
+    The batch is read twice, so it should be cached.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch.where(F.col(is_bad).isNull()), good_path, batch_id)
-            write_batch(batch.where(F.col(is_bad).isNotNull()), bad_path, batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(batch.where(F.col(is_bad).isNull()), good_path, batch_id)
+        write_batch(batch.where(F.col(is_bad).isNotNull()), bad_path, batch_id)
 
     return write
 
