@@ -201,7 +201,7 @@ def _best(index: DataFrame, queries: Queries, weights: np.ndarray, totals: tuple
 
 
 def _search(docs: DataFrame, queries: Queries, k: int) -> DataFrame:
-    index = saved(indexed(docs, queries.vocabulary), "term_index")
+    index = saved(indexed(docs, queries.vocabulary, BLOCK_POSTINGS), "term_index")
     documents, words = index.agg(F.coalesce(F.sum("documents"), F.lit(0)), F.coalesce(F.sum("words"), F.lit(0))).first()
     sizes = F.transform("ends", lambda end, i: F.when(i == 0, end).otherwise(end - F.get("ends", i - 1)))
     held = index.select(F.inline(F.arrays_zip(F.col("terms").alias("term"), sizes.alias("n"))))
