@@ -25,13 +25,15 @@ def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents with a recognised language; those without text or any letter go.
+    """Keep documents with a recognised language and name it where ``lang`` is null; those without any letter go.
 
     The model learns from the rows of ``docs`` that have a ``lang``. A text in any
     other language counts as one of the learned languages and stays.
     """
-    found = language.languages_of(docs, language.fit_languages(docs))
-    return docs.join(found.where(F.col("language") == language.UNKNOWN).select("doc_id").distinct(), "doc_id", "left_anti")
+    found = language.languages_of(docs, language.fit_languages(docs)).select("doc_id", F.col("language").alias("_found"))
+    named = docs.join(found.dropDuplicates(["doc_id"]), "doc_id", "left")
+    known = named.where(F.coalesce("_found", F.lit("")) != language.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "_found")).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
