@@ -32,10 +32,11 @@ from tidewell.session import table_path
 
 LABELLED_ROWS = 12_000
 EXAMPLES = 2_000
-# These three had the fewest wrong rows in fourfold cross-validation within the rows to learn from.
+# Chosen by fourfold cross-validation within the rows to learn from. A REST_WEIGHT of 6 errs on slightly
+# fewer rows, but bounds then exclude so few blocks that the search takes more than twice as long.
 NEIGHBOURS = 15
 COMMON_WEIGHT = 4.0
-REST_WEIGHT = 6.0
+REST_WEIGHT = 3.0
 LEAST_ROWS = 5
 LEAST_CHI_SQUARED = 20.0
 LEAST_RATIO = 4.0
