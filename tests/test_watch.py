@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, plain
 from tidewell.operators import routing
+from tidewell.plans import messages
 from tidewell.sources.lookup import records_of_keys, store_by_key
 from tidewell.sources.segments import write_segments
 from tidewell.sources.tables import MESSAGES, PUBLISH_REQUESTS, read_table, stream_folder
 from tidewell.streaming import watch
 
+HOUR = 3_600_000_000
 START = dt.datetime(2026, 3, 2, 8, tzinfo=dt.timezone.utc)
 
 
@@ -89,6 +91,28 @@ def test_growth_moves_keys_to_the_new_partition_only(spark):
     assert set(moved) == {5} and abs(len(moved) / 6000 - 1 / 6) < 0.02
 
 
+def test_periods_from_stored_summaries(spark):
+    """Every period against all its records; sizes may be off by 2% of the ranks."""
+    records = {}
+    for r in read_table(spark, data_dir("odd"), "topic_messages").collect():
+        records[r.topic, r.partition, r.offset] = (plain(r.timestamp), r.key, None if r.value is None else len(r.value))
+    for hours in (24, 3):
+        got = messages.summary_for_period(spark, data_dir("odd"), hours).collect()
+        ends = {(t, (at // HOUR + 1 + i) * HOUR) for (t, _, _), (at, _, _) in records.items() for i in range(hours)}
+        assert {(r.topic, plain(r.period_end)) for r in got} == ends and len(got) == len(ends)
+        for r in got[:: len(got) // 15]:
+            end = plain(r.period_end)
+            held = [v for (t, _, _), v in records.items() if t == r.topic and end - hours * HOUR <= v[0] < end]
+            keys = len({bytes(k) for _, k, _ in held if k is not None})
+            sizes = sorted(s for _, _, s in held if s is not None)
+            assert r.n_records == len(held) and abs(r.approx_keys - keys) <= (2 if keys < 40 else 0.05 * keys)
+            for q, size in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+                ranks = [i for i, s in enumerate(sizes, 1) if s == size]
+                assert ranks if sizes else size is None
+                off = max(0, ranks[0] - q * len(sizes), q * len(sizes) - ranks[-1]) if ranks else 0
+                assert off <= max(1, 0.02 * len(sizes))
+
+
 def test_segments_are_bounded_and_keep_offset_order(spark):
     folder = f"{tempfile.mkdtemp(prefix='tidewell-segments-')}/log"
     log = read_table(spark, data_dir("odd"), "topic_messages")

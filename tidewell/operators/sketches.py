@@ -87,3 +87,40 @@ def approx_distinct_lines_per_hour(
         F.col("topic").isin(list(topics)) & F.col("value").isNotNull()
     ).select(F.date_trunc("hour", F.col("timestamp")).alias("hour"), decode_utf8(F.col("value")).alias("line"))
     return lines.groupBy("hour").agg(F.approx_count_distinct("line", rsd).alias("approx_lines"))
+
+
+def hourly_summaries(messages: DataFrame) -> DataFrame:
+    """Per topic and UTC hour: ``n_records``, ``n_values`` and sketches of the keys and of the payload sizes.
+
+    Summaries of several hours can be joined without the records. The keys'
+    sketch errs by about 0.8%, that of the sizes by less than 1% of the ranks.
+    """
+    sized = messages.withColumn("size", F.octet_length("value").cast("bigint"))
+    records = distinct_records(sized, ["timestamp", "key", "size"])
+    return records.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count("size").alias("n_values"),
+        F.hll_sketch_agg("key", 14).alias("keys"),
+        F.kll_sketch_agg_bigint("size", 800).alias("sizes"),
+    )
+
+
+def summary_for_period(hourly: DataFrame, hours: int = 24) -> DataFrame:
+    """Figures per topic for every period of ``hours`` that ends on a whole hour and has records.
+
+    ``hourly`` comes from :func:`hourly_summaries`. Each summary goes to the periods
+    that hold its hour; no record is read.
+    """
+    hour = F.make_dt_interval(hours=F.lit(1))
+    ends = F.explode(F.sequence(F.col("hour") + hour, F.col("hour") + F.make_dt_interval(hours=F.lit(hours)), hour))
+    joined = hourly.withColumn("period_end", ends).groupBy("topic", "period_end").agg(
+        F.sum("n_records").alias("n_records"),
+        F.sum("n_values").alias("n_values"),
+        F.hll_union_agg("keys").alias("keys"),
+        F.kll_merge_agg_bigint("sizes", 800).alias("sizes"),
+    )
+    sizes = [
+        F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_bigint("sizes", F.lit(q))).alias(f"p{round(100 * q)}")
+        for q in (0.5, 0.9, 0.99)
+    ]
+    return joined.select("topic", "period_end", "n_records", F.hll_sketch_estimate("keys").alias("approx_keys"), *sizes)

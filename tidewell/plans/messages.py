@@ -95,6 +95,19 @@ def approx_payload_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_payload_quantiles(_messages(spark, tables_dir))
 
 
+def summary_for_period(spark: SparkSession, tables_dir: str, hours: int = 24, stored: str | None = None) -> DataFrame:
+    """Records, distinct keys and payload sizes per topic for every period of whole hours.
+
+    Answered from hourly summaries alone. ``stored`` names a folder that holds
+    them already; without it they are made and stored first.
+    """
+    use_utc(spark)
+    if stored is not None:
+        return sketches.summary_for_period(spark.read.parquet(stored), hours)
+    hourly = sketches.hourly_summaries(_messages(spark, tables_dir))
+    return sketches.summary_for_period(write_version(hourly, f"{run_folder(spark, 'summary_for_period')}/hourly"), hours)
+
+
 def approx_heavy_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys holding at least 5% of their topic's records."""
     return sketches.approx_heavy_keys(_messages(spark, tables_dir))
