@@ -33,7 +33,7 @@ from tidewell.session import table_path
 LABELLED_ROWS = 12_000
 EXAMPLES = 2_000
 # Chosen by fourfold cross-validation within the rows to learn from. A REST_WEIGHT of 6 errs on slightly
-# fewer rows, but bounds then exclude so few blocks that the search takes more than twice as long.
+# fewer rows, but the bounds then exclude fewer blocks, which takes about an eighth more time.
 NEIGHBOURS = 15
 COMMON_WEIGHT = 4.0
 REST_WEIGHT = 3.0
