@@ -152,3 +152,15 @@ def test_scale_shapes(spark):
     valid = keyed.valid_changes(read_table(spark, folder, "user_changes"))
     plan = _plan(keyed.merge_changes(users_table, valid))
     assert "FullOuter" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_bounded_runs_filter_the_scan_by_position(spark):
+    from tidewell.sources.tables import read_table
+    from tidewell.streaming.runs import POSITIONS, consume_run
+
+    log = read_table(spark, data_dir("sf0.001"), "topic_messages")
+    positions = spark.createDataFrame([("app-logs", 1, 120), ("metrics-raw", 0, 0)], POSITIONS)
+    rows = consume_run(log, positions)
+    assert "GreaterThanOrEqual(offset,120)" in _plan(rows)
+    want = log.where("topic <> 'app-logs' or partition <> 1 or offset >= 120").select("topic", "partition", "offset").distinct()
+    assert rows.select("topic", "partition", "offset").exceptAll(want).count() == 0 and rows.count() == want.count()

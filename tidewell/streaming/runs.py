@@ -16,14 +16,17 @@ runs over the log, driven by a positions table:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewell.operators.records import distinct_records
 
+FILTERED_PARTITIONS = 200
+
 POSITIONS = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -33,6 +36,19 @@ POSITIONS = T.StructType(
 )
 
 
+def _unread(positions: DataFrame, most: int = FILTERED_PARTITIONS) -> Column:
+    """A filter for the scan that rules out what was read before.
+
+    It names up to ``most`` partitions, those read furthest first, so that files of
+    a log stored by partition or in order are skipped. The rest is left to the join.
+    """
+    read = positions.where(F.col("position") > 0).orderBy(F.desc("position")).limit(most).collect()
+    behind = [
+        (F.col("topic") != r["topic"]) | (F.col("partition") != r["partition"]) | (F.col("offset") >= r["position"]) for r in read
+    ]
+    return reduce(Column.__and__, behind, F.lit(True))
+
+
 def consume_run(
     log: DataFrame,
     positions: DataFrame | None,
@@ -48,7 +64,7 @@ def consume_run(
     spark = log.sparkSession
     if positions is None:
         positions = spark.createDataFrame([], POSITIONS)
-    rows = log.join(
+    rows = log.where(_unread(positions)).join(
         positions.select("topic", "partition", F.col("position").alias("_from")),
         ["topic", "partition"],
         "left",
