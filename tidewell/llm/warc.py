@@ -30,7 +30,7 @@ from tidewell.llm.store import saved
 from tidewell.session import run_folder, table_path
 
 SHARD_BYTES = 128 << 20
-FILE_BYTES = 1 << 30
+FILE_BYTES = 16 << 20
 KEYS_PER_SHARD = 50
 DATE = "1970-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
