@@ -6,6 +6,7 @@ import datetime as dt
 import re
 import tempfile
 import zlib
+from bisect import bisect_right
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -178,3 +179,68 @@ def test_rebuild_topic(spark, dataset):
     got = publishing.rebuild_topic(spark, data_dir(dataset), send=lambda log: sent.append(log.count()))
     assert bag(got.collect(), got.columns) == _rows(got.columns, expected)
     assert sent == [len(own)]
+
+
+def _templates(found, least=10, percent=1):
+    groups, used = defaultdict(list), defaultdict(list)
+    for *_, at, _level, service, message, _day in found:
+        if message:
+            words = re.split(" +", message)
+            groups[len(words)].append((words, service, at))
+    for group in groups.values():
+        seen = Counter((i, word) for words, *_ in group for i, word in enumerate(words))
+        for words, service, at in group:
+            shown = []
+            for i, word in enumerate(words):
+                n = seen[i, word]
+                word = word if n >= least and 100 * n >= percent * len(group) else "*"
+                if word != "*" or shown[-1:] != ["*"]:
+                    shown.append(word)
+            used[" ".join(shown)].append((at, service))
+    return [
+        (t, len(rows), len({s for _, s in rows if s}), min(rows)[0], max(r[0] for r in rows)) for t, rows in used.items()
+    ]
+
+
+def test_log_templates(spark, dataset):
+    found = [(*e[:5], e[5] or "", *e[6:]) for e in _entries(_records(dataset))]
+    got = entries.log_templates(spark, data_dir(dataset))
+    assert bag(got.collect(), got.columns) == _rows(got.columns, _templates(found))
+
+
+def _log(spark, lines):
+    """Records of made-up log lines, each one twice."""
+    t = dt.datetime(2026, 3, 2)
+    return spark.createDataFrame(
+        [(None, bytearray(line.encode()), "app-logs", 0, i, t, 0) for i, line in enumerate(lines)] * 2, MESSAGES
+    )
+
+
+def test_templates_are_found_again(spark):
+    # Log lines made up for the test; names and ids have no digits.
+    names = [a + b for a in "abcdefgh" for b in "uvwxyz"]
+    lines = [f"2026-03-02 10:00,INFO,api,user {n} {n[::-1]} signed  in" for n in names]
+    lines += [f"2026-03-02 10:01,INFO,web,user {n} of {m} left" for n, m in zip(names, reversed(names))]
+    lines += ["2026-03-02 10:02,INFO,,* * done", "2026-03-02 10:03,INFO,web, ", "2026-03-02 10:03,INFO,web"]
+    got = entry_ops.message_templates(entry_ops.log_entries(_log(spark, lines))).collect()
+    assert {(r.template, r.n, r.n_services) for r in got} == {
+        ("user * signed in", 48, 1), ("user * of * left", 48, 1), ("*", 1, 0)
+    }
+
+
+@pytest.mark.parametrize("hours", [24, 1, 24 * 14])
+def test_error_budget(spark, dataset, hours):
+    every, errors = defaultdict(list), defaultdict(list)
+    for *_, at, level, service, _message, _day in sorted(_entries(_records(dataset)), key=lambda e: e[3]):
+        if service:
+            every[service].append(at)
+            if level in ("ERROR", "FATAL"):
+                errors[service].append(at)
+    expected = []
+    for service, times in every.items():
+        for minute in set(times):
+            start = minute - hours * 60 * MINUTE
+            n, bad = (bisect_right(t, minute) - bisect_right(t, start) for t in (times, errors[service]))
+            expected.append((service, minute, n, bad, bad / (0.05 * n)))
+    got = entries.error_budget(spark, data_dir(dataset), hours)
+    assert bag(got.collect(), got.columns) == _rows(got.columns, expected)

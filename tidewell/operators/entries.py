@@ -97,3 +97,77 @@ def service_incidents(
         F.sum("errors").alias("n_errors"),
         F.max("errors").alias("peak_errors"),
     ).drop("_incident")
+
+
+def error_budget(entries: DataFrame, hours: float = 24, allowed: float = 0.05) -> DataFrame:
+    """Per service and minute, the share of its error allowance used in the ``hours`` that end with the minute.
+
+    ``used`` is above 1 when more than the ``allowed`` share of the entries are
+    errors. A window is the difference of two running sums over the service's
+    minutes, so a window of weeks costs no more than one of an hour.
+    """
+    seen = entries.where("error is null and service is not null").select(
+        *ADDRESS, "service", F.col("log_time").alias("minute"), F.col("level").isin(list(ERROR_LEVELS)).alias("is_error")
+    )
+    minutes = once_per_record(seen).groupBy("service", "minute").agg(
+        F.count(F.lit(1)).alias("_entries"), F.count_if("is_error").alias("_errors")
+    )
+    by_time = Window.partitionBy("service").orderBy(F.unix_seconds("minute"))
+    until_now = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    too_old = by_time.rangeBetween(Window.unboundedPreceding, -round(hours * 3600))
+
+    def within(column: str) -> Column:
+        return F.sum(column).over(until_now) - F.coalesce(F.sum(column).over(too_old), F.lit(0))
+
+    used = F.col("n_errors") / (F.lit(float(allowed)) * F.col("n_entries"))
+    return minutes.select(
+        "service", "minute", within("_entries").alias("n_entries"), within("_errors").alias("n_errors")
+    ).withColumn("used", used)
+
+
+def _usual_words(worded: DataFrame, least: int, least_percent: float) -> DataFrame:
+    """Per number of words, the usual words at each position as an array of arrays.
+
+    At most ``100 / least_percent`` words can be usual at one position, so a row
+    stays small however many messages there are.
+    """
+    totals = worded.groupBy("n_words").agg(F.count(F.lit(1)).alias("_total"))
+    counts = (
+        worded.select("n_words", F.posexplode("words").alias("_at", "_word"))
+        .groupBy("n_words", "_at", "_word")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    usual = (F.col("_n") >= least) & (100 * F.col("_n") >= least_percent * F.col("_total"))
+    positions = counts.join(totals, "n_words").groupBy("n_words", "_at").agg(
+        F.collect_set(F.when(usual, F.col("_word"))).alias("_usual")
+    )
+    in_order = F.array_sort(F.collect_list(F.struct("_at", "_usual")))
+    return positions.groupBy("n_words").agg(in_order["_usual"].alias("usual"))
+
+
+def message_templates(entries: DataFrame, least: int = 10, least_percent: float = 1) -> DataFrame:
+    """The wordings behind the messages: words that vary are ``*``, neighbouring ones merged.
+
+    A word stays where at least ``least`` of the messages with as many words, and
+    at least ``least_percent`` of them, have it at the same position. So names and
+    ids are blanked as well as numbers, whatever they look like.
+    """
+    with_message = entries.where("error is null and message is not null")
+    records = once_per_record(with_message.select(*ADDRESS, "service", "message", "log_time"))
+    worded = records.withColumn("words", F.split("message", " +")).withColumn("n_words", F.size("words"))
+    blanked = F.transform(
+        "words", lambda word, at: F.when(F.array_contains(F.get("usual", at), word), word).otherwise("*")
+    )
+    merged = F.filter(
+        "_blanked", lambda word, at: (word != "*") | F.coalesce(F.get("_blanked", at - 1) != "*", F.lit(True))
+    )
+    rendered = worded.join(_usual_words(worded, least, least_percent), "n_words").withColumn("_blanked", blanked)
+    per_service = rendered.groupBy(F.array_join(merged, " ").alias("template"), "service").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("log_time").alias("_first"), F.max("log_time").alias("_last")
+    )
+    return per_service.groupBy("template").agg(
+        F.sum("_n").alias("n"),
+        F.count("service").alias("n_services"),
+        F.min("_first").alias("first_seen"),
+        F.max("_last").alias("last_seen"),
+    )

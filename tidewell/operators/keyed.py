@@ -114,6 +114,43 @@ def valid_changes(
     return checked
 
 
+def needed_writes(copy: DataFrame, current: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """The fewest writes that make ``copy`` equal to ``current``: ``insert``, ``update`` and ``delete`` by id.
+
+    ``assigned`` names the columns to set, for an update only those that differ.
+    The other columns are null. Ids must be unique in both tables.
+    """
+    both = copy.select(KEY, F.struct(*columns).alias("_old")).join(
+        current.select(KEY, F.struct(*columns).alias("_new")), KEY, "full_outer"
+    )
+    op = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    is_set = {
+        c: (F.col("op") != "delete") & ((F.col("op") == "insert") | ~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")))
+        for c in columns
+    }
+    return (
+        both.where(~F.col("_old").eqNullSafe(F.col("_new")))
+        .withColumn("op", op)
+        .select(
+            KEY,
+            "op",
+            F.array_compact(F.array(*[F.when(is_set[c], F.lit(c)) for c in columns])).alias("assigned"),
+            *[F.when(is_set[c], F.col(f"_new.{c}")).alias(c) for c in columns],
+        )
+    )
+
+
+def carry_out(stored: DataFrame, writes: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+    """The rows of ``stored`` after writes as :func:`needed_writes` lists them, at most one per id."""
+    write = writes.select(KEY, F.struct("op", "assigned", *columns).alias("_write"))
+    is_set = {c: F.coalesce(F.array_contains("_write.assigned", c), F.lit(False)) for c in columns}
+    return (
+        stored.join(write, KEY, "full_outer")
+        .where(F.coalesce(F.col("_write.op") != "delete", F.lit(True)))
+        .select(KEY, *[F.when(is_set[c], F.col(f"_write.{c}")).otherwise(F.col(c)).alias(c) for c in columns])
+    )
+
+
 def update_where(
     base: DataFrame, predicate: Column, assignments: Mapping[str, Column]
 ) -> DataFrame:

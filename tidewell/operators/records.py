@@ -169,6 +169,34 @@ def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+def compacted(messages: DataFrame, hours: float = 24) -> DataFrame:
+    """The rows that a compacted log keeps, copies included.
+
+    A partition's recent part starts at its first record that is at most ``hours``
+    older than the topic's newest, and stays whole. Of the older records, those
+    without a key stay, and those that are the last of their key in the partition,
+    unless their value is null, which deletes the key.
+
+    The last record of each key is found by an aggregate that a busy key passes as
+    one row per task. It is joined back by its address, so no task gets all records
+    of such a key.
+    """
+    partition = ["topic", "partition"]
+    newest = messages.groupBy("topic").agg(F.max("timestamp").alias("_newest"))
+    recent = messages.select(*partition, "offset", "timestamp").join(newest, "topic").where(
+        F.col("timestamp") >= F.col("_newest") - F.make_dt_interval(secs=F.lit(hours * 3600))
+    )
+    starts = recent.groupBy(*partition).agg(F.min("offset").alias("_start"))
+    last = messages.where(F.col("key").isNotNull()).groupBy(*partition, "key").agg(
+        F.max(F.struct("offset", F.col("value").isNotNull().alias("stored"))).alias("_last")
+    )
+    living = last.where("_last.stored").select(*partition, F.col("_last.offset").alias("offset"))
+    placed = messages.join(starts, partition, "left")
+    stays = F.col("key").isNull() | F.coalesce(F.col("offset") >= F.col("_start"), F.lit(False))
+    older = placed.where(~stays).join(living, ADDRESS, "left_semi")
+    return placed.where(stays).unionByName(older).select(*messages.columns)
+
+
 def clean_log_layout(messages: DataFrame) -> DataFrame:
     """Each record once, laid out for a table partitioned by topic and partition.
 

@@ -31,6 +31,16 @@ def service_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entries.service_incidents(_entries(spark, tables_dir))
 
 
+def log_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message templates behind the log: how often each is used, by how many services and since when."""
+    return entries.message_templates(_entries(spark, tables_dir))
+
+
+def error_budget(spark: SparkSession, tables_dir: str, hours: float = 24, allowed: float = 0.05) -> DataFrame:
+    """How much of its error allowance each service has used over the last hours, minute by minute."""
+    return entries.error_budget(_entries(spark, tables_dir), hours, allowed)
+
+
 def silent_services(spark: SparkSession, tables_dir: str, minutes: int = 15, folder: str | None = None) -> DataFrame:
     """Each time a service stopped logging for too long, from the stream, and when it resumed."""
     use_utc(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators import readers, records, routing, sketches
 from tidewell.session import run_folder, use_utc
+from tidewell.sources.buckets import Versions
 from tidewell.sources.lookup import records_of_keys, store_by_key
 from tidewell.sources.segments import write_segments
 from tidewell.sources.tables import read_table, stream_folder, stream_table
@@ -85,6 +86,20 @@ def dedupe_redeliveries(spark: SparkSession, tables_dir: str, folder: str | None
     return write_version(clean, f"{folder}/log", ["topic", "partition"])
 
 
+def compact_log(spark: SparkSession, tables_dir: str, folder: str | None = None, hours: float = 24) -> DataFrame:
+    """Store the log without replaced records and deleted keys as a new version of ``<folder>/log``.
+
+    Records of the last ``hours`` stay whole. Readers who take the newest of
+    :class:`tidewell.sources.buckets.Versions` change over once it is complete.
+    """
+    log = Versions(spark, f"{folder or run_folder(spark, 'compact_log')}/log")
+    version, files = log.version() + 1, log.new_folder()
+    kept = records.clean_log_layout(records.compacted(_messages(spark, tables_dir), hours))
+    written = write_version(kept, files, ["topic", "partition"])
+    log.publish(version, {0: files})
+    return written
+
+
 def approx_distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct keys per topic partition."""
     return sketches.approx_distinct_keys(_messages(spark, tables_dir))
@@ -248,6 +263,17 @@ SELECT topic, string_agg(CAST("partition" AS VARCHAR), ',' ORDER BY "partition")
 FROM (SELECT DISTINCT topic, "partition" FROM topic_messages) GROUP BY topic
 """
 
+COMPACT_LOG_SQL = """
+WITH r AS (SELECT DISTINCT * FROM topic_messages),
+     s AS (SELECT topic, "partition", min("offset") AS start
+           FROM r JOIN (SELECT topic, max(timestamp) AS newest FROM r GROUP BY topic) USING (topic)
+           WHERE timestamp >= newest - INTERVAL 24 HOUR GROUP BY topic, "partition"),
+     k AS (SELECT r.*, start, max("offset") OVER (PARTITION BY topic, "partition", key) AS last
+           FROM r LEFT JOIN s USING (topic, "partition"))
+SELECT key, value, topic, "partition", "offset", timestamp, timestampType FROM k
+WHERE key IS NULL OR "offset" >= start OR ("offset" = last AND value IS NOT NULL)
+"""
+
 OFFSET_GAPS_SQL = """
 SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS size
 FROM (SELECT topic, "partition", "offset",

@@ -8,6 +8,7 @@ invalid changes are written to a quarantine beside it with their reason.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from tidewell.functions.text import format_line, render
 from tidewell.operators import keyed
 from tidewell.session import run_folder, use_utc
 from tidewell.sources import exchange
+from tidewell.sources.buckets import BucketedTable
 from tidewell.sources.tables import USERS, read_table
 from tidewell.sources.writers import write_version
 
@@ -66,6 +68,23 @@ def apply_user_changes(spark: SparkSession, tables_dir: str, folder: str | None
     return _write_snapshot(spark, "apply_user_changes", merged, changes, folder)
 
 
+def sync_user_copy(spark: SparkSession, tables_dir: str, folder: str | None = None, buckets: int = 64) -> DataFrame:
+    """Bring a stored copy of the snapshot up to date with all valid changes, and return the writes it took.
+
+    The copy lies in ``<folder>/copy``. Only the buckets that hold ids to write
+    are rewritten, and readers see the copy before or after all writes.
+    """
+    folder = folder or run_folder(spark, "sync_user_copy")
+    users = _users(spark, tables_dir).select(*COLUMNS)
+    copy = BucketedTable(spark, f"{folder}/copy", users.schema, keyed.KEY, buckets)
+    if copy.version() < 0:
+        copy.replace(users)
+    current = keyed.merge_changes(users, keyed.valid_changes(_changes(spark, tables_dir)))
+    writes = write_version(keyed.needed_writes(copy.read(), current), f"{folder}/writes/{uuid.uuid4().hex}")
+    copy.change(writes, keyed.KEY, keyed.carry_out)
+    return writes
+
+
 def upsert_rows(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Upsert the valid inserts (latest per id wins) and write a new snapshot."""
     changes = _changes(spark, tables_dir)
@@ -394,6 +413,17 @@ FROM t WHERE n = 1 OR value IS DISTINCT FROM held
 
 EXCHANGE_USERS_SQL = "SELECT id, firstname, lastname FROM app_users"
 
+SYNC_USER_COPY_SQL = """
+SELECT coalesce(n.id, o.id) AS id, CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS op,
+       list_filter([CASE WHEN n.id IS NOT NULL AND (o.id IS NULL OR n.firstname IS DISTINCT FROM o.firstname) THEN 'firstname' END,
+                    CASE WHEN n.id IS NOT NULL AND (o.id IS NULL OR n.lastname IS DISTINCT FROM o.lastname) THEN 'lastname' END],
+                   lambda c: c IS NOT NULL) AS assigned,
+       CASE WHEN n.firstname IS DISTINCT FROM o.firstname THEN n.firstname END AS firstname,
+       CASE WHEN n.lastname IS DISTINCT FROM o.lastname THEN n.lastname END AS lastname
+FROM app_users o FULL JOIN (""" + APPLY_USER_CHANGES_SQL + """) n ON n.id = o.id
+WHERE o.id IS NULL OR n.id IS NULL OR n.firstname IS DISTINCT FROM o.firstname OR n.lastname IS DISTINCT FROM o.lastname
+"""
+
 FORMAT_LINES_SQL = """
 SELECT id, firstname, lastname,
        coalesce(id, '') || ' - ' || coalesce(firstname, '') || ' - ' || coalesce(lastname, '') AS line
