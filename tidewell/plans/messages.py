@@ -14,7 +14,7 @@ from tidewell.sources.lookup import records_of_keys, store_by_key
 from tidewell.sources.segments import write_segments
 from tidewell.sources.tables import read_table, stream_folder, stream_table
 from tidewell.sources.writers import write_version
-from tidewell.streaming import feeds, jobs
+from tidewell.streaming import feeds, jobs, metrics
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,6 +226,11 @@ def key_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30, fo
     return feeds.key_sessions(source, folder or run_folder(spark, "key_sessions"), gap_minutes=gap_minutes)
 
 
+def metric_rollup(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Hourly figures per host and metric from the stream of readings; unreadable ones go apart."""
+    return metrics.metric_rollup(_stream(spark, tables_dir), folder or run_folder(spark, "metric_rollup"))
+
+
 def paced_read(
     spark: SparkSession, tables_dir: str, cap: int = 10_000, files_per_batch: int = 4, folder: str | None = None
 ) -> DataFrame:
