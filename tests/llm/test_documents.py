@@ -48,9 +48,9 @@ def _sets(texts):
         yield {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 200])
-def test_near_duplicates_match_all_pairs(docs, block):
-    """Also with blocks so small that groups are spread over several units of work."""
+@pytest.mark.parametrize("block, most", [(near_duplicates.BLOCK_SHINGLES, 50), (200, 50), (200, 1), (2000, 0)])
+def test_near_duplicates_match_all_pairs(docs, block, most):
+    """Also with blocks so small that groups are spread over several units of work, and compared by band."""
     sets = list(_sets(_texts()))
     first = list(range(len(sets)))
     for _ in sets:
@@ -58,7 +58,7 @@ def test_near_duplicates_match_all_pairs(docs, block):
             for j in range(i):
                 if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
                     first[i] = first[j] = min(first[i], first[j])
-    got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, 85, block_shingles=block).collect()}
+    got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs, 85, block_shingles=block, most_blocks=most).collect()}
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {
         i: (len(s), first[i], first[i] == i) for i, s in enumerate(sets)
     }

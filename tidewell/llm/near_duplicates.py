@@ -11,7 +11,8 @@ How it works:
    sketch values bring together classes that are possibly similar.
 3. Every such neighbourhood is checked on the full sets. A large one is cut
    into blocks, and each pair of blocks is a unit of work of bounded size, so
-   no link is given up for the sake of a group's size.
+   no link is given up for the sake of a group's size. Where a chain of bands
+   links more texts than that is worth, those of each band are checked instead.
 4. Links are followed to connected components by alternating star steps.
 
 With 50 bands of 8 places, a pair at similarity 0.85 escapes with a chance of
@@ -185,8 +186,31 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
         yield rest
 
 
+def _compared(near: DataFrame, classes: DataFrame, block_shingles: int, most_blocks: int) -> DataFrame:
+    """``node``, ``n_shingles`` and ``group``: the groups in which texts are held against each other.
+
+    Texts that any chain of shared bands links are one group, up to ``most_blocks``
+    blocks. In a longer chain most texts have nothing in common, so there the
+    texts that share a band are a group, for each band.
+    """
+    members = near.join(classes.select(F.col("head").alias("node"), "n_shingles"), "node")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
+    members = saved(members.join(blocks, "component"), "neighbourhoods")
+    # Written first, so that Spark knows how few they are and reads the bands in place.
+    long_chains = saved(members.where(F.col("blocks") > most_blocks).select("node", "n_shingles"), "long_chains")
+    by_band = long_chains.join(classes.select(F.col("head").alias("node"), "bands"), "node").select(
+        "node", "n_shingles", F.explode("bands").alias("group")
+    )
+    whole = members.where(F.col("blocks") <= most_blocks)
+    return whole.select("node", "n_shingles", F.col("component").alias("group")).unionByName(by_band)
+
+
 def near_duplicates(
-    docs: DataFrame, percent: int = 80, shingle_words: int = SHINGLE_WORDS, block_shingles: int = BLOCK_SHINGLES
+    docs: DataFrame,
+    percent: int = 80,
+    shingle_words: int = SHINGLE_WORDS,
+    block_shingles: int = BLOCK_SHINGLES,
+    most_blocks: int = BANDS,
 ) -> DataFrame:
     """Group documents whose shingle sets have a similarity of ``percent`` per cent or more.
 
@@ -209,18 +233,24 @@ def near_duplicates(
     near = components(keys.join(leads, "band").where("a > b").select("a", "b"))
     near = near.unionByName(near.select(F.col("component").alias("node"), "component").distinct())
 
-    members = near.join(classes.select(F.col("head").alias("node"), "n_shingles"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
+    groups = _compared(near, classes, block_shingles, most_blocks)
+    blocks = groups.groupBy("group").agg(
+        F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"),
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("node")).alias("members"),
+    )
+    # Texts that share several bands with nobody else meet once, not once per band.
+    blocks = blocks.where("size > 1").groupBy("members", "size", "blocks").agg(F.min("group").alias("group"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     units = (
-        near.join(blocks, "component")
-        .select(F.col("node").alias("doc_id"), "component", block.alias("block"), other.alias("other"))
+        groups.join(blocks, "group")
+        .select(F.col("node").alias("doc_id"), "group", block.alias("block"), other.alias("other"))
         .select(
-            "doc_id", "component", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
+            "doc_id", "group", F.least("block", "other").alias("low_block"), F.greatest("block", "other").alias("high_block")
         )
     )
-    order = ["component", "low_block", "high_block"]
+    order = ["group", "low_block", "high_block"]
 
     def link(batches):
         for table in _whole_groups(batches, order):
