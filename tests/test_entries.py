@@ -222,7 +222,8 @@ def test_templates_are_found_again(spark):
     lines = [f"2026-03-02 10:00,INFO,api,user {n} {n[::-1]} signed  in" for n in names]
     lines += [f"2026-03-02 10:01,INFO,web,user {n} of {m} left" for n, m in zip(names, reversed(names))]
     lines += ["2026-03-02 10:02,INFO,,* * done", "2026-03-02 10:03,INFO,web, ", "2026-03-02 10:03,INFO,web"]
-    got = entry_ops.message_templates(entry_ops.log_entries(_log(spark, lines))).collect()
+    worded = entry_ops.message_words(entry_ops.log_entries(_log(spark, lines)))
+    got = entry_ops.message_templates(worded, entry_ops.usual_words(worded)).collect()
     assert {(r.template, r.n, r.n_services) for r in got} == {
         ("user * signed in", 48, 1), ("user * of * left", 48, 1), ("*", 1, 0)
     }
@@ -244,3 +245,8 @@ def test_error_budget(spark, dataset, hours):
             expected.append((service, minute, n, bad, bad / (0.05 * n)))
     got = entries.error_budget(spark, data_dir(dataset), hours)
     assert bag(got.collect(), got.columns) == _rows(got.columns, expected)
+
+
+def test_templates_leave_the_messages_in_place(spark):
+    plan = entries.log_templates(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(n_words" not in plan

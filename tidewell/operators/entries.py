@@ -125,10 +125,19 @@ def error_budget(entries: DataFrame, hours: float = 24, allowed: float = 0.05) -
     ).withColumn("used", used)
 
 
-def _usual_words(worded: DataFrame, least: int, least_percent: float) -> DataFrame:
+def message_words(entries: DataFrame) -> DataFrame:
+    """``service``, ``log_time``, ``words`` and ``n_words`` of each entry with a message; words lie between spaces."""
+    with_message = entries.where("error is null and message is not null")
+    records = once_per_record(with_message.select(*ADDRESS, "service", "message", "log_time"))
+    words = F.split("message", " +")
+    return records.select("service", "log_time", words.alias("words"), F.size(words).alias("n_words"))
+
+
+def usual_words(worded: DataFrame, least: int = 10, least_percent: float = 1) -> DataFrame:
     """Per number of words, the usual words at each position as an array of arrays.
 
-    At most ``100 / least_percent`` words can be usual at one position, so a row
+    A word is usual where at least ``least`` of the messages with as many words, and
+    at least ``least_percent`` of them, have it at the same position. At most ``100 / least_percent`` words can be usual at one position, so a row
     stays small however many messages there are.
     """
     totals = worded.groupBy("n_words").agg(F.count(F.lit(1)).alias("_total"))
@@ -145,23 +154,20 @@ def _usual_words(worded: DataFrame, least: int, least_percent: float) -> DataFra
     return positions.groupBy("n_words").agg(in_order["_usual"].alias("usual"))
 
 
-def message_templates(entries: DataFrame, least: int = 10, least_percent: float = 1) -> DataFrame:
-    """The wordings behind the messages: words that vary are ``*``, neighbouring ones merged.
+def message_templates(worded: DataFrame, usual: DataFrame) -> DataFrame:
+    """The wordings behind the messages: words that aren't usual are ``*``, neighbouring ones merged.
 
-    A word stays where at least ``least`` of the messages with as many words, and
-    at least ``least_percent`` of them, have it at the same position. So names and
-    ids are blanked as well as numbers, whatever they look like.
+    So names and ids are blanked as well as numbers, whatever they look like.
+    Store ``usual`` first: Spark then sees how small it is and leaves the messages
+    where they are, instead of dealing them out by their few numbers of words.
     """
-    with_message = entries.where("error is null and message is not null")
-    records = once_per_record(with_message.select(*ADDRESS, "service", "message", "log_time"))
-    worded = records.withColumn("words", F.split("message", " +")).withColumn("n_words", F.size("words"))
     blanked = F.transform(
         "words", lambda word, at: F.when(F.array_contains(F.get("usual", at), word), word).otherwise("*")
     )
     merged = F.filter(
         "_blanked", lambda word, at: (word != "*") | F.coalesce(F.get("_blanked", at - 1) != "*", F.lit(True))
     )
-    rendered = worded.join(_usual_words(worded, least, least_percent), "n_words").withColumn("_blanked", blanked)
+    rendered = worded.join(usual, "n_words").withColumn("_blanked", blanked)
     per_service = rendered.groupBy(F.array_join(merged, " ").alias("template"), "service").agg(
         F.count(F.lit(1)).alias("_n"), F.min("log_time").alias("_first"), F.max("log_time").alias("_last")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewell.operators import entries
 from tidewell.session import run_folder, use_utc
 from tidewell.sources.tables import read_table, stream_table
+from tidewell.sources.writers import write_version
 from tidewell.streaming import feeds, watch
 
 
@@ -31,9 +32,11 @@ def service_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entries.service_incidents(_entries(spark, tables_dir))
 
 
-def log_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_templates(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The message templates behind the log: how often each is used, by how many services and since when."""
-    return entries.message_templates(_entries(spark, tables_dir))
+    folder = folder or run_folder(spark, "log_templates")
+    worded = write_version(entries.message_words(_entries(spark, tables_dir)), f"{folder}/messages")
+    return entries.message_templates(worded, write_version(entries.usual_words(worded), f"{folder}/usual_words"))
 
 
 def error_budget(spark: SparkSession, tables_dir: str, hours: float = 24, allowed: float = 0.05) -> DataFrame:
