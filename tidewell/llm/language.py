@@ -160,8 +160,8 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
         whole, runs = _features(part, words)
         inside = np.repeat(np.arange(len(whole)), words.ends - words.starts)
         within = np.arange(len(inside)) - np.repeat(np.cumsum(words.ends - words.starts) - (words.ends - words.starts), words.ends - words.starts)
-        terms += [whole.ravel(), runs[words.starts[inside] + within]]
-        owners += [np.repeat(np.arange(len(whole)), whole.shape[1]) + n, inside + n]
+        terms += [whole.ravel().astype(np.int32), runs[words.starts[inside] + within].astype(np.int32)]
+        owners += [(np.repeat(np.arange(len(whole)), whole.shape[1]) + n).astype(np.int32), (inside + n).astype(np.int32)]
         truth.append(labels[part.first_row + words.row_of_word()])
         texts.append(part.first_row + words.row_of_word())
         n += len(whole)
@@ -173,15 +173,17 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
     cuts = np.union1d(cuts[cuts < n], np.flatnonzero(np.diff(texts)) + 1)
     runs = np.split(np.arange(n), cuts)
     order = np.concatenate([runs[i] for i in random.permutation(len(runs))])
-    place = np.empty(n, dtype=np.int64)
+    place = np.empty(n, dtype=np.int32)
     place[order] = np.arange(n)
     truth = truth[order]
     borders = np.append(np.arange(0, n, CHAIN_WORDS), n)
-    by_word = np.argsort(place[owners], kind="stable")
-    word_terms, word_borders = terms[by_word], np.searchsorted(place[owners][by_word], np.arange(n + 1))
+    owners = place[owners]
+    word_terms = terms[np.argsort(owners, kind="stable")]
+    word_borders = np.append(0, np.cumsum(np.bincount(owners, minlength=n)))
     by_term = np.argsort(terms, kind="stable")
-    term_words = place[owners[by_term]]
-    used, term_starts = np.unique(terms[by_term], return_index=True)
+    term_words, terms = owners[by_term], terms[by_term]
+    del owners, by_term
+    used, term_starts = np.unique(terms, return_index=True)
 
     follows = np.ones(n, dtype=bool)
     follows[borders[:-1]] = False
@@ -191,11 +193,13 @@ def fit_languages(documents: DataFrame) -> LanguageModel:
     np.add.at(seen, (truth[at - 1], truth[at]), 1)
     power, step_power = np.full((len(used), k), 1e-8), np.full((k, k), 1e-8)
     for _ in range(STEPS):
-        scores = tokens.sums_by_row(model.weights[word_terms], word_borders)
+        # One language at a time, which bounds the memory.
+        scores = np.stack([tokens.sums_by_row(w[word_terms], word_borders) for w in model.weights.T], axis=1)
         forward, backward, local = model._passes(scores, borders)
         both = forward * backward
         error = (both / both.sum(axis=1, keepdims=True) - target) / n
-        slope = np.add.reduceat(error[term_words], term_starts, axis=0) + 1e-7 * model.weights[used]
+        slope = np.stack([np.add.reduceat(e[term_words], term_starts) for e in error.T], axis=1)
+        slope += 1e-7 * model.weights[used]
         power += slope**2
         model.weights[used] -= (RATE * slope / np.sqrt(power)).astype(np.float32)
         step = np.exp(model.transitions - model.transitions.max())

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm import tokens
 from tidewell.llm.calibration import fit_logistic, logistic
-from tidewell.llm.store import in_fold, labelled_sample, outside_fold
+from tidewell.llm.store import in_fold, labelled_sample, outside_fold, saved
 from tidewell.session import table_path
 
 LABELLED_ROWS = 12_000
@@ -60,12 +60,6 @@ class SparseRows:
         starts = np.searchsorted(rows, np.arange(len(vectors) + 1))
         return cls(starts, terms, vectors[rows, terms].astype(np.float32), vectors.shape[1])
 
-    @classmethod
-    def joined(cls, parts: list[SparseRows]) -> SparseRows:
-        sizes = np.concatenate([np.diff(p.starts) for p in parts])
-        terms, weights = (np.concatenate([getattr(p, name) for p in parts]) for name in ("terms", "weights"))
-        return cls(np.append(0, np.cumsum(sizes)), terms, weights, parts[0].width)
-
     def __len__(self) -> int:
         return len(self.starts) - 1
 
@@ -166,9 +160,24 @@ class ToxicityModel:
     prior: float
 
     def vectors(self, part: tokens.TextSlice) -> SparseRows:
-        """Unit vectors of the texts of a slice; words that no example has only add to the length."""
-        n, size = len(part), len(self.vocabulary)
-        rows, terms, counts, unseen = _vocabulary_terms(part, self.vocabulary)
+        """Unit vectors of the texts of a slice."""
+        words = tokens.split_words(part, letters_only=True)
+        place, hit = _places(tokens.word_hashes(part, words, lower=True), self.vocabulary)
+        rows = words.row_of_word()
+        terms = tokens.terms_by_row(rows[hit], place[hit], len(self.vocabulary))
+        return self._unit(len(part), *terms, np.bincount(rows[~hit], minlength=len(part)))
+
+    def vectors_of_counts(self, words: pa.ListArray, counts: pa.ListArray) -> SparseRows:
+        """Unit vectors of texts given as :func:`_word_counts` returns them."""
+        place, hit = _places(words.flatten().to_numpy().view(np.uint64), self.vocabulary)
+        rows = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+        n = counts.flatten().to_numpy()
+        unseen = np.bincount(rows[~hit], weights=n[~hit], minlength=len(words))
+        return self._unit(len(words), rows[hit], place[hit], n[hit], unseen)
+
+    def _unit(self, n: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, unseen: np.ndarray) -> SparseRows:
+        """Vectors of ``n`` texts from their terms; ``unseen`` words, which no example has, only add to the length."""
+        size = len(self.vocabulary)
         weights = (1 + np.log(counts)) * self.idf[terms]
         telling = self.telling[terms]
         told = np.bincount(rows, weights=weights**2 * telling, minlength=n)
@@ -191,74 +200,63 @@ class ToxicityModel:
         return logistic(self.curve[0] * self.votes(scores, found) + self.curve[1]), found, scores
 
 
-def _vocabulary_terms(
-    part: tokens.TextSlice, vocabulary: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, number and count of each vocabulary word (sorted hashes) in a slice, and each row's number of other words."""
-    words = tokens.split_words(part, letters_only=True)
-    hashes = tokens.word_hashes(part, words, lower=True)
+def _places(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word in the vocabulary (sorted hashes), and whether it is there."""
     place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    hit = vocabulary[place] == hashes
-    rows = words.row_of_word()
-    return *tokens.terms_by_row(rows[hit], place[hit], len(vocabulary)), np.bincount(rows[~hit], minlength=len(part))
+    return place, vocabulary[place] == hashes
 
 
-def _words(texts: pa.Array) -> np.ndarray:
-    """Sorted hashes of all words of some texts; never empty."""
-    seen = [np.zeros(1, np.uint64)]
-    for part in tokens.text_slices(texts):
-        seen.append(np.unique(tokens.word_hashes(part, tokens.split_words(part, letters_only=True), lower=True)))
-    return np.unique(np.concatenate(seen))
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """``doc_id``, ``label``, ``same`` (equal for equal texts), and the hashes of each text's distinct words, rising, with their counts."""
 
-
-def _toxic_words(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    def count(batches):
+        for batch in batches:
+            hashes, counts, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+            for part in tokens.text_slices(batch.column(3)):
+                words = tokens.split_words(part, letters_only=True)
+                own, rows = tokens.word_hashes(part, words, lower=True), words.row_of_word()
+                order = np.lexsort((own, rows))
+                own, rows = own[order], rows[order]
+                new = np.ones(len(own), dtype=bool)
+                new[1:] = (own[1:] != own[:-1]) | (rows[1:] != rows[:-1])
+                hashes.append(own[new])
+                counts.append(np.diff(np.append(np.flatnonzero(new), len(own))))
+                sizes.append(np.bincount(rows[new], minlength=len(part)))
+            offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+            lists = [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(counts), pa.int32())]
+            columns = [*batch.columns[:3], *(pa.ListArray.from_arrays(offsets, values) for values in lists)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "label", "same", "words", "counts"])
+
+    text = F.col("text").cast("string")
+    rows = sample.select(F.col("doc_id").cast("long"), "label", F.xxhash64(text).alias("same"), text)
+    return rows.mapInArrow(count, "doc_id long, label int, same long, words array<long>, counts array<int>")
+
+
+def _toxic_words(labelled: DataFrame, n: int, n_toxic: int) -> np.ndarray:
     """Hashes of the words that occur in clearly more toxic rows than chance and the harmless rows explain."""
-    seen = []
-    for part in tokens.text_slices(texts):
-        words = tokens.split_words(part, letters_only=True)
-        hashes = tokens.word_hashes(part, words, lower=True)
-        for i in range(len(part)):
-            own = np.unique(hashes[words.rows[i] : words.rows[i + 1]])
-            seen.append((own, np.full(len(own), labels[part.first_row + i])))
-    names, which = np.unique(np.concatenate([s[0] for s in seen]), return_inverse=True)
-    rows = np.bincount(which, minlength=len(names)).astype(float)
-    toxic = np.bincount(which, weights=np.concatenate([s[1] for s in seen]), minlength=len(names))
-    n, n_toxic = len(labels), labels.sum()
+    rows, toxic = F.col("rows").cast("double"), F.col("toxic").cast("double")
     clean = rows - toxic
-    chi = n * (toxic * (n - n_toxic - clean) - clean * (n_toxic - toxic)) ** 2
-    chi /= np.maximum(rows * (n - rows), 1) * n_toxic * (n - n_toxic)
+    chi = F.pow(toxic * (n - n_toxic - clean) - clean * (n_toxic - toxic), F.lit(2)) * n
+    telling = chi >= LEAST_CHI_SQUARED * rows * (n - rows) * n_toxic * (n - n_toxic)
     ratio = toxic * (n - n_toxic) >= LEAST_RATIO * clean * n_toxic
-    return names[(rows >= LEAST_ROWS) & (rows < n) & (chi >= LEAST_CHI_SQUARED) & ratio]
+    words = labelled.select("label", F.explode("words").alias("word")).groupBy("word")
+    words = words.agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("toxic"))
+    found = words.where((rows >= LEAST_ROWS) & (rows < n) & telling & ratio).select("word").toArrow()
+    return np.sort(found["word"].to_numpy().view(np.uint64))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn from up to ``LABELLED_ROWS`` rows of ``labels`` (``doc_id``, ``toxic``), repeated texts once.
-
-    Up to ``EXAMPLES`` of them, half of each kind, become the examples: a fixed
-    pseudo-random choice by ``doc_id``, as ids may follow source or time.
-    How many documents hold a word is counted over all ``documents``. Without
-    rows of both kinds every score is the share of toxic rows (0 without any).
-    """
-    sample = labelled_sample(documents, labels, "toxic", LABELLED_ROWS).toPandas()
-    sample = sample.drop_duplicates("text").sort_values("doc_id", kind="stable")
-    y = sample["label"].to_numpy(dtype=np.int64)
-    ids = sample["doc_id"].to_numpy()
-    if len(y) == 0 or y.min() == y.max():
-        none = np.zeros(0)
-        return ToxicityModel(none, none, none, 0.0, None, y, ids, (0.0, 0.0), float(y.mean()) if len(y) else 0.0)
-    texts = pa.array(sample["text"], pa.large_string())
-    del sample
-    mixed = np.argsort(tokens.mixed(ids.astype(np.uint64)), kind="stable")
-    chosen = np.sort(np.concatenate([mixed[y[mixed] == label][: EXAMPLES // 2] for label in (0, 1)]))
-    examples, toxic_words = texts.take(pa.array(chosen)), _toxic_words(texts, y)
-    vocabulary = np.union1d(_words(examples), toxic_words)
+def _document_counts(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """How many documents hold each word of the vocabulary, and at the end how many there are."""
 
     def count(batches):
         rows, hits = 0, np.zeros(len(vocabulary), dtype=np.int64)
         for batch in batches:
             rows += len(batch)
             for part in tokens.text_slices(batch.column(0)):
-                hits += np.bincount(_vocabulary_terms(part, vocabulary)[1], minlength=len(vocabulary))
+                words = tokens.split_words(part, letters_only=True)
+                place, hit = _places(tokens.word_hashes(part, words, lower=True), vocabulary)
+                terms = tokens.terms_by_row(words.row_of_word()[hit], place[hit], len(vocabulary))[1]
+                hits += np.bincount(terms, minlength=len(vocabulary))
         held = np.flatnonzero(hits)
         numbers = pa.array(np.append(held, len(hits)), pa.int32())
         yield pa.RecordBatch.from_arrays([numbers, pa.array(np.append(hits[held], rows))], names=["term", "n"])
@@ -267,20 +265,66 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     totals = counted.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     holding = np.zeros(len(vocabulary) + 1)
     holding[totals["term"].to_numpy()] = totals["n"].to_numpy()
-    idf = np.log((1 + holding[-1]) / (1 + holding[:-1])) + 1
+    return holding
 
-    telling = np.isin(vocabulary, toxic_words)
+
+def _own_votes(labelled: DataFrame, model: ToxicityModel, same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Votes and labels of the labelled rows; ``same`` names the examples' texts, so that none votes on itself."""
+    order = np.argsort(same)
+
+    def vote(batches):
+        index = None
+        for batch in batches:
+            index = index or BlockMaxIndex(model.examples)
+            for start in range(0, len(batch), BLOCK):
+                part = batch.slice(start, BLOCK)
+                text = part.column(2).to_numpy()
+                at = order[np.minimum(np.searchsorted(same, text, sorter=order), len(same) - 1)]
+                found, scores = index.nearest(
+                    model.vectors_of_counts(part.column(3), part.column(4)), NEIGHBOURS, np.where(same[at] == text, at, -1)
+                )
+                columns = [part.column(0), part.column(1), pa.array(model.votes(scores, found))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "label", "vote"])
+
+    votes = labelled.mapInArrow(vote, "doc_id long, label int, vote double").toArrow()
+    votes = votes.sort_by([("doc_id", "ascending"), ("vote", "ascending")])
+    return votes["vote"].to_numpy(), votes["label"].to_numpy()
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from up to ``LABELLED_ROWS`` rows of ``labels`` (``doc_id``, ``toxic``), repeated texts once.
+
+    Up to ``EXAMPLES`` of them, half of each kind, become the examples: a fixed
+    pseudo-random choice by ``doc_id``, as ids may follow source or time.
+    How many documents hold a word is counted over all ``documents``. Without
+    rows of both kinds every score is the share of toxic rows (0 without any).
+
+    The labelled texts stay with the executors; only the examples' word counts
+    and one vote per labelled row come to the driver.
+    """
+    counted = _word_counts(labelled_sample(documents, labels, "toxic", LABELLED_ROWS))
+    first = F.min(F.struct("doc_id", "label", "same", "words", "counts"))
+    labelled = saved(counted.groupBy("same").agg(first.alias("row")).select("row.*"), "toxicity/labelled")
+    n, n_toxic = labelled.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if n_toxic in (0, n):
+        none = np.zeros(0)
+        return ToxicityModel(none, none, none, 0.0, None, none, none, (0.0, 0.0), n_toxic / max(n, 1))
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id"), F.col("same")]
+    chosen = [labelled.where(F.col("label") == k).orderBy(*by_hash).limit(EXAMPLES // 2).toArrow() for k in (0, 1)]
+    examples = pa.concat_tables(chosen).sort_by([("doc_id", "ascending"), ("same", "ascending")]).combine_chunks()
+    ids, y, same = (examples[c].to_numpy() for c in ("doc_id", "label", "same"))
+    words, counts = (examples[c].combine_chunks() for c in ("words", "counts"))
+
+    toxic_words = _toxic_words(labelled, n, n_toxic)
+    # One word at least, so that there is always a nearest place.
+    vocabulary = np.union1d(np.append(words.flatten().to_numpy().view(np.uint64), np.uint64(0)), toxic_words)
+    holding = _document_counts(documents, vocabulary)
+    idf = np.log((1 + holding[-1]) / (1 + holding[:-1])) + 1
     unseen_idf = float(np.log(1 + holding[-1]) + 1)
-    model = ToxicityModel(vocabulary, telling, idf, unseen_idf, None, y[chosen], ids[chosen], (1.0, 0.0), float(y.mean()))
-    model.examples = SparseRows.joined([model.vectors(part) for part in tokens.text_slices(examples)])
-    index = BlockMaxIndex(model.examples)
-    own = np.full(len(y), -1)
-    own[chosen] = np.arange(len(chosen))
-    votes = []
-    for part in tokens.text_slices(texts):
-        found, scores = index.nearest(model.vectors(part), NEIGHBOURS, own[part.first_row : part.first_row + len(part)])
-        votes.append(model.votes(scores, found))
-    model.curve = fit_logistic(np.concatenate(votes), y)
+    telling = np.isin(vocabulary, toxic_words)
+    model = ToxicityModel(vocabulary, telling, idf, unseen_idf, None, y, ids, (1.0, 0.0), n_toxic / n)
+    model.examples = model.vectors_of_counts(words, counts)
+    model.curve = fit_logistic(*_own_votes(labelled, model, same))
     return model
 
 
