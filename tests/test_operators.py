@@ -422,3 +422,16 @@ def test_partition_values_keep_their_type(spark):
     df = spark.createDataFrame([("2024", 1), ("2025", 2)], "topic string, n int")
     stored = write_version(df, tempfile.mkdtemp(prefix="tidewell-version-") + "/v", ["topic"])
     assert sorted(map(tuple, stored.collect())) == [("2024", 1), ("2025", 2)]
+
+
+def test_ids_are_found_in_any_spelling(spark):
+    low, other = "00ab12cd-0000-1000-8000-00000000beef", "f0ab12cd-0000-1000-8000-00000000beef"
+    stored = [low, low.upper(), low.replace("ab", "aB"), other, low + " ", "", None, low.replace("ab", "ac")]
+    base = spark.createDataFrame([(i, n) for n, i in enumerate(stored)], "id string, n int")
+
+    def found(*ids):
+        return sorted(r.n for r in keyed.filter_by_keys(base, ids).collect())
+
+    assert found(low) == found(low.upper(), low, None) == [0, 1, 2]
+    assert found(low.replace("cd", "Cd"), other) == [0, 1, 2, 3]
+    assert found() == found(None, "", low + "\n", "x") == []

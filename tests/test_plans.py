@@ -122,6 +122,8 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "key:" not in schema.replace("value:", "") and "timestampType" not in schema
     plan = _plan(users.filter_by_value(spark, data_dir("sf0.001")))
     assert "EqualTo(firstname,xyz)" in plan
+    plan = _plan(users.filter_by_key(spark, data_dir("sf0.001")))
+    assert "GreaterThanOrEqual(id," in plan and "LessThanOrEqual(id," in plan and "Join" not in plan
     plan = _plan(messages.read_time_range(spark, data_dir("sf0.001")))
     assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 UUID_EPOCH_TICKS = 122192928000000000
 
 # 8-4-4-4-12 hexadecimal digits in any case, nothing before or after.
-UUID_PATTERN = (
-    r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
-)
+UUID_TEXT = r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}"
+UUID_PATTERN = rf"\A{UUID_TEXT}\z"
 
 
 def is_uuid(text: Column) -> Column:

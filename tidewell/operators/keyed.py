@@ -15,12 +15,15 @@ a change can set a column to null.
 
 from __future__ import annotations
 
+import operator
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.ids import is_uuid, normalise_uuid
+from tidewell.functions.ids import UUID_TEXT, is_uuid, normalise_uuid
 from tidewell.operators.sequences import offset_bucket, ranked
 
 KEY = "id"
@@ -167,12 +170,18 @@ def update_where(
     )
 
 
-def filter_by_keys(base: DataFrame, wanted: DataFrame, column: str = "raw") -> DataFrame:
-    """Rows whose id equals a wanted id ignoring case; malformed ids match nothing."""
-    norms = wanted.select(normalise_uuid(F.col(column)).alias("_norm")).where(
-        F.col("_norm").isNotNull()
-    )
-    return base.join(norms, F.lower(base[KEY]) == norms["_norm"], "left_semi")
+def filter_by_keys(base: DataFrame, ids: Sequence[str | None]) -> DataFrame:
+    """Rows whose id equals one of a few ``ids`` ignoring case; null and malformed ids match nothing.
+
+    Upper-case letters sort before lower-case ones, so all spellings of an id lie
+    between its upper-case and its lower-case one. The scan gets these ranges as
+    filters and skips the files and row groups that hold none of them.
+    """
+    wanted = sorted({i.lower() for i in ids if i is not None and re.fullmatch(UUID_TEXT, i)})
+    if not wanted:
+        return base.where(F.lit(False))
+    ranges = [F.col(KEY).between(i.upper(), i) for i in wanted]
+    return base.where(reduce(operator.or_, ranges) & F.lower(KEY).isin(wanted))
 
 
 def first_row(base: DataFrame, predicate: Column | None = None) -> DataFrame:

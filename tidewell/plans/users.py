@@ -247,10 +247,8 @@ def filter_by_key(spark: SparkSession, tables_dir: str, ids: Sequence[str] | Non
     """Rows whose id matches one of ``ids`` (case-insensitive); default: the first row's id."""
     users = _users(spark, tables_dir)
     if ids is None:
-        wanted = keyed.first_row(users).select(F.col("id").alias("raw"))
-    else:
-        wanted = spark.createDataFrame([(i,) for i in ids], "raw string")
-    return keyed.filter_by_keys(users, wanted)
+        ids = [row["id"] for row in keyed.first_row(users).select("id").collect()]
+    return keyed.filter_by_keys(users, ids)
 
 
 def filter_by_value(spark: SparkSession, tables_dir: str, value: str = "xyz") -> DataFrame:
