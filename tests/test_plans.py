@@ -166,3 +166,18 @@ def test_bounded_runs_filter_the_scan_by_position(spark):
     assert "GreaterThanOrEqual(offset,120)" in _plan(rows)
     want = log.where("topic <> 'app-logs' or partition <> 1 or offset >= 120").select("topic", "partition", "offset").distinct()
     assert rows.select("topic", "partition", "offset").exceptAll(want).count() == 0 and rows.count() == want.count()
+
+
+def test_tasks_of_a_log_follow_from_its_size(spark):
+    from pyspark.sql import functions as F
+
+    from tidewell.operators import records
+    from tidewell.operators.shares import shares, task_count
+    from tidewell.sources.tables import read_table
+
+    rows = spark.range(4000).select(F.repeat(F.lit("x"), F.lit(1000)).cast("binary").alias("value"))
+    assert shares(rows, 1 << 20) == 4 and shares(rows.limit(0)) == 1
+    assert task_count(rows) is None and task_count(rows, 1 << 10) > 4000
+    log = read_table(spark, data_dir("sf0.001"), "topic_messages")
+    laid_out = records.clean_log_layout(log, 333)
+    assert re.search(r"rangepartitioning\([^)]*, 333\)", _plan(laid_out)) and laid_out.count() == log.distinct().count()

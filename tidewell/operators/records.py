@@ -197,14 +197,15 @@ def compacted(messages: DataFrame, hours: float = 24) -> DataFrame:
     return placed.where(stays).unionByName(older).select(*messages.columns)
 
 
-def clean_log_layout(messages: DataFrame) -> DataFrame:
+def clean_log_layout(messages: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each record once, laid out for a table partitioned by topic and partition.
 
     Range partitioning on the address clusters the copies of a record in one
     task, so the dedupe needs no second shuffle; each task then holds
     contiguous offset ranges of a few partitions and writes a few files,
     sorted by offset so offset-range reads skip row groups by their
-    statistics. A busy partition is split across tasks by offset range.
+    statistics. A busy partition is split across tasks by offset range. A large
+    log needs more ``tasks`` (:func:`tidewell.operators.shares.task_count`).
     """
-    ranged = messages.repartitionByRange(*ADDRESS)
+    ranged = messages.repartitionByRange(tasks, *ADDRESS) if tasks else messages.repartitionByRange(*ADDRESS)
     return ranged.distinct().sortWithinPartitions(*ADDRESS)
