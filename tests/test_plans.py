@@ -181,3 +181,14 @@ def test_tasks_of_a_log_follow_from_its_size(spark):
     log = read_table(spark, data_dir("sf0.001"), "topic_messages")
     laid_out = records.clean_log_layout(log, 333)
     assert re.search(r"rangepartitioning\([^)]*, 333\)", _plan(laid_out)) and laid_out.count() == log.distinct().count()
+
+
+def test_bounded_runs_do_not_gather_partitions(spark):
+    from tidewell.sources.tables import read_table
+    from tidewell.streaming.runs import POSITIONS, consume_run
+
+    log = read_table(spark, data_dir("sf0.001"), "topic_messages")
+    positions = spark.createDataFrame([("app-logs", 1, 120)], POSITIONS)
+    paused = spark.createDataFrame([("app-logs", 2)], "topic string, partition int")
+    until = spark.createDataFrame([("app-logs", 0, 100)], "topic string, partition int, end long")
+    assert "SortMergeJoin" not in _plan(consume_run(log, positions, paused, until))

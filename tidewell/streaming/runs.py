@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewell.operators.logs import ADDRESS
 from tidewell.operators.records import distinct_records
+from tidewell.operators.shares import task_count
 
 FILTERED_PARTITIONS = 200
 
@@ -60,24 +62,28 @@ def consume_run(
     ``positions``: ``topic, partition, position`` (next offset to read).
     ``paused``: ``topic, partition`` pairs to hold back.
     ``until``: ``topic, partition, end`` exclusive upper offsets for this run.
+
+    These have one row per partition and go to every task, so that the records of a
+    busy partition are never brought together in one.
     """
     spark = log.sparkSession
     if positions is None:
         positions = spark.createDataFrame([], POSITIONS)
     rows = log.where(_unread(positions)).join(
-        positions.select("topic", "partition", F.col("position").alias("_from")),
+        F.broadcast(positions.select("topic", "partition", F.col("position").alias("_from"))),
         ["topic", "partition"],
         "left",
     ).where(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
     if paused is not None:
-        rows = rows.join(paused.select("topic", "partition"), ["topic", "partition"], "left_anti")
+        rows = rows.join(F.broadcast(paused.select("topic", "partition")), ["topic", "partition"], "left_anti")
     if until is not None:
         rows = rows.join(
-            until.select("topic", "partition", F.col("end").alias("_until")),
+            F.broadcast(until.select("topic", "partition", F.col("end").alias("_until"))),
             ["topic", "partition"],
             "left",
         ).where(F.col("_until").isNull() | (F.col("offset") < F.col("_until")))
-    return distinct_records(rows)
+    tasks = task_count(rows.select(*ADDRESS))
+    return distinct_records(rows.repartition(tasks, *ADDRESS) if tasks else rows)
 
 
 def advance(positions: DataFrame | None, records: DataFrame) -> DataFrame:
