@@ -192,3 +192,21 @@ def test_bounded_runs_do_not_gather_partitions(spark):
     paused = spark.createDataFrame([("app-logs", 2)], "topic string, partition int")
     until = spark.createDataFrame([("app-logs", 0, 100)], "topic string, partition int, end long")
     assert "SortMergeJoin" not in _plan(consume_run(log, positions, paused, until))
+
+
+def test_compaction_does_not_gather_partitions(spark):
+    from tidewell.operators import records
+    from tidewell.sources.tables import read_table
+
+    log = read_table(spark, data_dir("sf0.001"), "topic_messages")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(records.compacted(log, tasks=333))
+        joins = re.findall(r"SortMergeJoin \[([^\]]*)\]", plan)
+        assert len(joins) == 1 and "offset" in joins[0]
+        assert re.search(r"hashpartitioning\(topic[^)]*offset[^)]*, 333\)", plan)
+        kept = records.compacted(log).exceptAll(records.compacted(log, tasks=333))
+        assert kept.count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

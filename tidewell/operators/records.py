@@ -169,7 +169,7 @@ def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def compacted(messages: DataFrame, hours: float = 24) -> DataFrame:
+def compacted(messages: DataFrame, hours: float = 24, tasks: int | None = None) -> DataFrame:
     """The rows that a compacted log keeps, copies included.
 
     A partition's recent part starts at its first record that is at most ``hours``
@@ -179,11 +179,12 @@ def compacted(messages: DataFrame, hours: float = 24) -> DataFrame:
 
     The last record of each key is found by an aggregate that a busy key passes as
     one row per task. It is joined back by its address, so no task gets all records
-    of such a key.
+    of such a key, nor of a busy partition: what is known of each partition is one
+    row, which goes to every task. ``tasks`` share the older records of a large log.
     """
     partition = ["topic", "partition"]
     newest = messages.groupBy("topic").agg(F.max("timestamp").alias("_newest"))
-    recent = messages.select(*partition, "offset", "timestamp").join(newest, "topic").where(
+    recent = messages.select(*partition, "offset", "timestamp").join(F.broadcast(newest), "topic").where(
         F.col("timestamp") >= F.col("_newest") - F.make_dt_interval(secs=F.lit(hours * 3600))
     )
     starts = recent.groupBy(*partition).agg(F.min("offset").alias("_start"))
@@ -191,10 +192,12 @@ def compacted(messages: DataFrame, hours: float = 24) -> DataFrame:
         F.max(F.struct("offset", F.col("value").isNotNull().alias("stored"))).alias("_last")
     )
     living = last.where("_last.stored").select(*partition, F.col("_last.offset").alias("offset"))
-    placed = messages.join(starts, partition, "left")
+    placed = messages.join(F.broadcast(starts), partition, "left")
     stays = F.col("key").isNull() | F.coalesce(F.col("offset") >= F.col("_start"), F.lit(False))
-    older = placed.where(~stays).join(living, ADDRESS, "left_semi")
-    return placed.where(stays).unionByName(older).select(*messages.columns)
+    older = placed.where(~stays)
+    if tasks:
+        older, living = older.repartition(tasks, *ADDRESS), living.repartition(tasks, *ADDRESS)
+    return placed.where(stays).unionByName(older.join(living, ADDRESS, "left_semi")).select(*messages.columns)
 
 
 def clean_log_layout(messages: DataFrame, tasks: int | None = None) -> DataFrame:
