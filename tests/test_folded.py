@@ -111,3 +111,20 @@ def test_long_windows_do_not_multiply_rows(spark):
     shared = 10_080 - 36 * 60
     assert totals == {2: shared, 1: 2 * (10_080 - shared)}
     assert not windows.whole_panes("1 hour", "25 minutes")
+
+
+def test_seen_offsets_do_not_gather_partitions(spark, capsys):
+    state = SeenOffsets(tempfile.mkdtemp(prefix="tidewell-seen-"))
+    first = spark.createDataFrame([("t", 0, o) for o in (1, 2, 5)], "topic string, partition int, offset long")
+    state.add(first, 0)
+    later = spark.createDataFrame([("t", 0, o) for o in (2, 3, 5, 9)], "topic string, partition int, offset long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = state.unseen(later, 1)
+        found.explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line]
+        assert joins and all("stretch" in line for line in joins)
+        assert sorted(r.offset for r in found.collect()) == [3, 9]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
