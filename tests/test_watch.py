@@ -128,3 +128,14 @@ def test_segments_are_bounded_and_keep_offset_order(spark):
         last[r.topic, r.partition] = r["last"]
     assert max(sizes.values()) <= 900 and len(sizes) == -(-stored.count() // 900)
     assert write_segments(log.limit(0), f"{folder}-none", 10).count() == 0
+
+
+def test_partitions_are_dealt_out_whole(spark):
+    from tidewell.operators.records import dealt_partitions
+
+    rows = [("a", p, o) for p, n in ((0, 6), (1, 3), (2, 2), (3, 1)) for o in range(n)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    parts = [[tuple(r) for r in part.collect()] for part in dealt_partitions(log, 2)]
+    assert sorted(sum(parts, [])) == sorted(rows) and [len(part) for part in parts] == [6, 6]
+    assert not {r[:2] for r in parts[0]} & {r[:2] for r in parts[1]}
+    assert [part.count() for part in dealt_partitions(log.limit(0), 2)] == [0]
