@@ -165,8 +165,8 @@ WITH r AS (SELECT DISTINCT topic, partition, "offset", "timestamp" FROM topic_me
                    WHERE c.group_id = g.group_id AND c.topic = r.topic AND c.partition = r.partition
                      AND c.committed_offset > r."offset") AS read_at
            FROM r JOIN g USING (topic, partition)),
-     s AS (SELECT *, (epoch_us(read_at) - epoch_us("timestamp")) / 1e6 AS delay FROM d)
+     s AS (SELECT *, epoch_us(read_at) - epoch_us("timestamp") AS delay FROM d)
 SELECT group_id, topic, partition, count(read_at) AS n_read, count(*) - count(read_at) AS n_unread,
-       avg(delay) AS avg_delay_s, max(delay) AS max_delay_s
+       sum(delay) / nullif(count(read_at), 0) / 1e6 AS avg_delay_s, max(delay) / 1e6 AS max_delay_s
 FROM s GROUP BY ALL
 """
