@@ -242,14 +242,35 @@ def test_column_history_across_buckets(spark):
         (B, "firstname"): [None, "f"],
         (B, "lastname"): ["x"],
     }
-    for width in (1, 10, 1000):
+    for width, whole in ((1, 0), (10, 0), (1000, 0), (1, 3), (1, 1 << 16)):
         got = {}
-        for r in sorted(keyed.column_history(_base(spark), valid, bucket_width=width).collect(), key=lambda r: r.step):
+        history = keyed.column_history(_base(spark), valid, bucket_width=width, whole=whole)
+        for r in sorted(history.collect(), key=lambda r: r.step):
             assert r.step == len(got.setdefault((r.id, r.column_name), []))
             got[r.id, r.column_name].append(r.value)
         assert got == expected
 
 
+def test_column_history_of_copies_and_odd_rows(spark):
+    # Rows made up for the test: copies, a repeated and a null id, a change without seq.
+    both = ["firstname", "lastname"]
+    changes = _changes(spark, [
+        (A, "insert", "f 2", None, both, 5),
+        (A.upper(), "update", "f 3", None, ["firstname"], 6),
+        (B, "update", "f 9", None, ["firstname"], 8),
+        (None, "insert", "f", "l", both, 7),
+    ]).withColumn("seq", F.nullif("seq", F.lit(8)))
+    copied = changes.unionByName(changes).unionByName(changes)
+    base = spark.createDataFrame([(A, "f 1", None), (A, "f 1", None), (None, "f", "l")], "id string, firstname string, lastname string")
+    expected = {
+        (A, "firstname", 0, "f 1"), (A, "firstname", 1, "f 2"), (A, "firstname", 2, "f 3"), (A, "lastname", 0, None),
+        (B, "firstname", 0, "f 9"), (B, "lastname", 0, None),
+    }
+    for whole in (0, 1 << 16):
+        rows = keyed.column_history(base, keyed.valid_changes(copied, copies=True), whole=whole).collect()
+        assert {(r.id, r.column_name, r.step, r.value) for r in rows} == expected and len(rows) == len(expected)
+
+
 def test_change_reasons(spark):
     # A change log made up for the test: one change per rejection reason.
     changes = _changes(

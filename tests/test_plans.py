@@ -128,6 +128,13 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
 
 
+def test_column_history_shuffles_its_rows_once(spark):
+    history = users.user_column_history(spark, data_dir("sf0.001"))
+    assert history.collect()
+    ran = _plan(history).split("== Initial Plan ==")[0]
+    assert ran.count("Exchange hashpartitioning") == 1, ran
+
+
 def test_scale_shapes(spark):
     from tidewell.operators import keyed, records
     from tidewell.sources.tables import read_table

user_column_history: shuffle users and changes once, by key

Symptom: user_column_history wrote 354 MB of shuffle for 522,000 rows of users and changes, because it split rows into columns first and computed them again for each join.
Evidence: the run had 16 exchanges, 13 sorts and 3 sort-merge joins; nearly every change lay alone in its hour, so the tables of hours were as large as the data.
Fix: rows go by key once and are split into columns after that; only keys with over 65,536 changes (at most the 1,000 busiest) are still compared by the hour, and copies no longer need a shuffle of their own.
Effect: at 1 GB of input CPU 651 -> 288 s, shuffle 3.83 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.17 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 1967 -> 720 s, shuffle 23.10 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.04 GB, longest task 11 -> 22 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 475 -> 284 s, shuffle 3.82 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.17 GB, longest task 5 -> 11 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -49,9 +49,14 @@ def change_reason(columns: Sequence[str] = VALUE_COLUMNS) -> Column:
     )
 
 
-def validate_changes(changes: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """Each distinct change with ``norm`` (lower-case id), ``valid`` and ``reason``."""
-    once = changes.distinct()
+def validate_changes(
+    changes: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, copies: bool = False
+) -> DataFrame:
+    """Each distinct change with ``norm`` (lower-case id), ``valid`` and ``reason``.
+
+    ``copies`` keeps repeated rows, which saves a shuffle where they do no harm.
+    """
+    once = changes if copies else changes.distinct()
     return once.withColumn("reason", change_reason(columns)).withColumns(
         {
             "valid": F.col("reason").isNull(),
@@ -106,10 +111,10 @@ def merge_changes(
 
 
 def valid_changes(
-    changes: DataFrame, ops: Sequence[str] = OPS, before=None
+    changes: DataFrame, ops: Sequence[str] = OPS, before=None, copies: bool = False
 ) -> DataFrame:
-    """Valid distinct changes of the given ops, optionally before an instant."""
-    checked = validate_changes(changes).where(F.col("valid"))
+    """Valid distinct changes of the given ops, optionally before an instant; ``copies`` keeps repeated rows."""
+    checked = validate_changes(changes, copies=copies).where(F.col("valid"))
     if tuple(ops) != OPS:
         checked = checked.where(F.col("op").isin(list(ops)))
     if before is not None:
@@ -213,58 +218,98 @@ def scan_checked(base: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def _busy_keys(valid: DataFrame, whole: int, most: int = 1000) -> DataFrame:
+    """Hashes of the keys with more than ``whole`` changes, at most the ``most`` busiest.
+
+    The list is short at any size of the log, so Spark broadcasts it. A key left
+    out has at most ``whole`` changes, or less than one in ``most`` of them all.
+    """
+    return (
+        valid.groupBy(F.xxhash64("norm").alias("_busy"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > whole)
+        .orderBy(F.desc("_n"), "_busy")
+        .limit(most)
+        .select("_busy")
+    )
+
+
 def column_history(
-    base: DataFrame, valid: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, bucket_width: int = 3_600_000_000
+    base: DataFrame,
+    valid: DataFrame,
+    columns: Sequence[str] = VALUE_COLUMNS,
+    bucket_width: int = 3_600_000_000,
+    whole: int = 1 << 16,
 ) -> DataFrame:
     """Every value each column of a row took, in order, with the change that set it.
 
     A stored row starts the history of its columns (``change_id`` and ``set_at``
     are null); a change of an absent key starts all columns, those it does not
-    set with null. Setting the value already held adds nothing. Changes to one
-    key are compared within buckets of ``seq`` (an hour of microseconds), so a
-    busy key is spread over many tasks.
+    set with null. Setting the value already held adds nothing, so copies of a
+    change may stay in ``valid``.
+
+    Rows are shuffled once, by key, and split into columns after that. Only keys
+    with more than ``whole`` changes are compared within buckets of ``seq`` (an
+    hour of microseconds), so a busy key is spread over many tasks.
     """
-    def cells(rows: DataFrame, key: str, order: list[Column], sets) -> DataFrame:
-        each = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.when(sets(c), F.struct(F.col(c).alias("v"))).alias("_set"))
-            for c in columns
-        ]))
-        return rows.select(F.col(key).alias(KEY), *order, each.alias("_cell")).select(
-            KEY, "seq", "change_id", "set_at", "_cell.*"
+    none = F.lit(None)
+    stored = base.where(F.col(KEY).isNotNull()).select(
+        KEY,
+        none.cast("bigint").alias("seq"),
+        F.struct(none.cast("bigint").alias("change_id"), none.cast("timestamp").alias("set_at")).alias("_change"),
+        *[F.struct(F.col(c).alias("v")).alias(c) for c in columns],
+    )
+    changed = valid.select(
+        F.col("norm").alias(KEY),
+        "seq",
+        F.struct("change_id", F.col("changed_at").alias("set_at")).alias("_change"),
+        *[F.when(touches(c), F.struct(F.col(c).alias("v"))).alias(c) for c in columns],
+    )
+    rows = stored.unionByName(changed)
+    busy = _busy_keys(valid, whole)
+    is_busy = F.xxhash64(KEY) == F.col("_busy")
+    bucket = F.coalesce(offset_bucket("seq", bucket_width), F.lit(-(1 << 62)))
+
+    group, order = [KEY, "column_name"], ["seq", "_change", "_set"]
+    cell = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("_set")) for c in columns]))
+    value, is_set = F.col("_set")["v"], F.col("_set").isNotNull()
+
+    def compared(cells: DataFrame, together: list[str]) -> DataFrame:
+        """Add the value set before (``_here``) and the position (``_n``) among the rows that lie together."""
+        within = Window.partitionBy(*together).orderBy(*order)
+        before = within.rowsBetween(Window.unboundedPreceding, -1)
+        return cells.withColumns(
+            {"_here": F.last("_set", ignorenulls=True).over(before), "_n": F.row_number().over(within)}
         )
 
-    none = F.lit(None)
-    stored = cells(
-        base, KEY,
-        [none.cast("bigint").alias("seq"), none.cast("bigint").alias("change_id"), none.cast("timestamp").alias("set_at")],
-        lambda c: F.lit(True),
+    quiet = rows.join(busy, is_busy, "left_anti").repartition(KEY).select(KEY, "seq", "_change", cell.alias("_cell"))
+    steps = compared(quiet.select(KEY, "seq", "_change", "_cell.*"), group).where(
+        (F.col("_n") == 1) | (is_set & ~value.eqNullSafe(F.col("_here")["v"]))
     )
-    changed = cells(valid, "norm", [F.col("seq"), F.col("change_id"), F.col("changed_at").alias("set_at")], touches)
-    group, order = [KEY, "column_name"], ["seq", "change_id"]
-    first_bucket = F.lit(-(1 << 62))
-    bucket = F.coalesce(offset_bucket("seq", bucket_width), first_bucket)
-    events = stored.unionByName(changed).withColumn("_part", bucket)
+    history = ranked(steps, group, order, None, out="step")
 
-    within = Window.partitionBy(*group, "_part").orderBy(*order)
-    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = events.groupBy(*group, "_part").agg(
-        F.max_by("_set", F.when(F.col("_set").isNotNull(), F.struct(*order))).alias("_end")
+    parted = rows.join(busy, is_busy, "left_semi").withColumn("_part", bucket).repartition(KEY, "_part")
+    parted = parted.select(KEY, "_part", "seq", "_change", cell.alias("_cell")).select(
+        KEY, "_part", "seq", "_change", "_cell.*"
     )
-    carried = parts.select(
-        *group, "_part",
-        F.last("_end", ignorenulls=True).over(earlier).alias("_carried"),
-        (F.count(F.lit(1)).over(earlier) == 0).alias("_starts"),
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        parted.groupBy(*group, "_part")
+        .agg(F.max(F.when(is_set, F.struct(*order)))["_set"].alias("_end"))
+        .select(
+            *group,
+            "_part",
+            F.last("_end", ignorenulls=True).over(earlier).alias("_carried"),
+            (F.count(F.lit(1)).over(earlier) == 0).alias("_starts"),
+        )
     )
-    here = F.last("_set", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1))
     held = F.coalesce("_here", "_carried")["v"]
-    value = F.col("_set")["v"]
-    steps = (
-        events.withColumn("_here", here)
-        .withColumn("_n", F.row_number().over(within))
+    busy_steps = (
+        compared(parted, [*group, "_part"])
         .join(carried, [*group, "_part"])
-        .where((F.col("_starts") & (F.col("_n") == 1)) | (F.col("_set").isNotNull() & ~value.eqNullSafe(held)))
-        .select(*group, "seq", "change_id", "set_at", value.alias("value"))
-    )
-    return ranked(steps, group, order, bucket, out="step").select(
-        KEY, "column_name", "step", "value", "change_id", "set_at"
+        .where((F.col("_starts") & (F.col("_n") == 1)) | (is_set & ~value.eqNullSafe(held)))
     )
+    busy_history = ranked(busy_steps, group, order, F.col("_part"), out="step")
+
+    shown = [KEY, "column_name", "step", value.alias("value"), "_change.change_id", "_change.set_at"]
+    return history.select(*shown).unionByName(busy_history.select(*shown))

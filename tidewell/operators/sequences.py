@@ -33,16 +33,20 @@ def ranked(
     df: DataFrame,
     groups: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     out: str = "pos",
     descending: bool = False,
 ) -> DataFrame:
     """Add ``out``: 0-based position of each row in its group along ``order``.
 
     ``order`` must be unique within a group. ``bucket`` must not decrease as
-    ``order`` increases. ``descending`` numbers from the greatest row.
+    ``order`` increases; None numbers each group in one piece, for groups known
+    to be small. ``descending`` numbers from the greatest row.
     """
     direction = (lambda c: c.desc()) if descending else (lambda c: c.asc())
+    if bucket is None:
+        whole = Window.partitionBy(*groups).orderBy(*[direction(c) for c in _cols(order)])
+        return df.withColumn(out, (F.row_number().over(whole) - 1).cast("bigint"))
     with_bucket = df.withColumn(_BUCKET, bucket)
     inner = Window.partitionBy(*groups, _BUCKET).orderBy(
         *[direction(c) for c in _cols(order)]

@@ -162,7 +162,8 @@ def apply_change_batches(spark: SparkSession, tables_dir: str, folder: str | Non
 
 def user_column_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every value each name column took, with the change that set it and when."""
-    return keyed.column_history(_users(spark, tables_dir), keyed.valid_changes(_changes(spark, tables_dir)))
+    changes = keyed.valid_changes(_changes(spark, tables_dir), copies=True)
+    return keyed.column_history(_users(spark, tables_dir), changes)
 
 
 def exchange_users(
