@@ -117,3 +117,16 @@ def test_compacting_keeps_the_last_value_of_each_key(spark):
     rows.append((bytearray(b"c"), bytearray(b"1"), "t", 2, 5, t - dt.timedelta(hours=30), 0))
     kept = records.compacted(spark.createDataFrame(rows, MESSAGES)).collect()
     assert sorted((r.partition, r.offset) for r in kept) == [(0, 1), (0, 3), (0, 5), (0, 6), (1, 5), (2, 5)]
+
+
+def test_compacting_copies_and_an_empty_log(spark):
+    # Records made up for the test: a replaced, a deleted and a last record, each twice, after a record of another topic.
+    t = dt.datetime(2026, 3, 5)
+    rows = [
+        (bytearray(key), value and bytearray(value), "t", 0, i, t - dt.timedelta(hours=60 - i), 0)
+        for i, (key, value) in enumerate([(b"a", b"1"), (b"b", b"1"), (b"b", None), (b"a", b"2")])
+    ] * 2
+    rows += [(None, None, "t", 0, 9, t, 0), (None, None, "old", 0, 1, t - dt.timedelta(days=900), 0)]
+    log = spark.createDataFrame(rows, MESSAGES)
+    assert sorted((r.topic, r.offset) for r in records.compacted(log).distinct().collect()) == [("old", 1), ("t", 3), ("t", 9)]
+    assert records.compacted(log.limit(0)).isEmpty()

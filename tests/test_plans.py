@@ -217,3 +217,21 @@ def test_compaction_does_not_gather_partitions(spark):
         assert kept.count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_compaction_reads_the_log_few_times(spark):
+    from tidewell.operators import records
+    from tidewell.sources.tables import read_table
+
+    log = read_table(spark, data_dir("sf0.001"), "topic_messages")
+    keys = records.key_summary(log).persist()
+    try:
+        kept = records.compacted(log, keys=keys)
+        assert kept.collect()
+        ran = _plan(kept).split("== Initial Plan ==")[0]
+        # Once for the keys, which are kept, once for the recent parts and once for each kind of record.
+        assert ran.count("FileScan parquet") == 4 and "GreaterThanOrEqual(timestamp," in ran, ran
+        assert "SortAggregate" not in ran
+        assert kept.exceptAll(records.compacted(log)).isEmpty()
+    finally:
+        keys.unpersist()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.keys import key_hex
 from tidewell.operators.logs import ADDRESS
 from tidewell.operators.sequences import next_value, offset_bucket, running_max_before
+from tidewell.operators.shares import size_in_memory
 
 
 def distinct_records(messages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -185,7 +186,23 @@ def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def compacted(messages: DataFrame, hours: float = 24, tasks: int | None = None) -> DataFrame:
+def key_summary(messages: DataFrame) -> DataFrame:
+    """What compaction needs to know of each key in a partition, and of the records without one.
+
+    ``last`` is the greatest offset and ``stored`` the greatest one with a value;
+    ``newest`` is the newest time and ``size`` about the bytes in memory.
+    """
+    return messages.groupBy("topic", "partition", "key").agg(
+        F.max("offset").alias("last"),
+        F.max(F.when(F.col("value").isNotNull(), F.col("offset"))).alias("stored"),
+        F.max("timestamp").alias("newest"),
+        size_in_memory(messages).alias("size"),
+    )
+
+
+def compacted(
+    messages: DataFrame, hours: float = 24, tasks: int | None = None, keys: DataFrame | None = None
+) -> DataFrame:
     """The rows that a compacted log keeps, copies included.
 
     A partition's recent part starts at its first record that is at most ``hours``
@@ -197,17 +214,25 @@ def compacted(messages: DataFrame, hours: float = 24, tasks: int | None = None)
     one row per task. It is joined back by its address, so no task gets all records
     of such a key, nor of a busy partition: what is known of each partition is one
     row, which goes to every task. ``tasks`` share the older records of a large log.
+
+    ``keys`` is the log's :func:`key_summary` if there is one already. The scan for
+    the recent parts skips the older files of a log stored in order of time.
     """
     partition = ["topic", "partition"]
-    newest = messages.groupBy("topic").agg(F.max("timestamp").alias("_newest"))
-    recent = messages.select(*partition, "offset", "timestamp").join(F.broadcast(newest), "topic").where(
-        F.col("timestamp") >= F.col("_newest") - F.make_dt_interval(secs=F.lit(hours * 3600))
+    keys = key_summary(messages) if keys is None else keys
+    newest = keys.groupBy("topic").agg(F.unix_micros(F.max("newest")).alias("newest")).dropna().collect()
+    since = [(r["topic"], r["newest"] - round(hours * 3_600_000_000)) for r in newest]
+    earliest = F.timestamp_micros(F.lit(min((t for _, t in since), default=0)))
+    recent = (
+        messages.select(*partition, "offset", "timestamp")
+        .where(F.col("timestamp") >= earliest)
+        .join(F.broadcast(messages.sparkSession.createDataFrame(since, "topic string, _since long")), "topic")
+        .where(F.unix_micros("timestamp") >= F.col("_since"))
     )
     starts = recent.groupBy(*partition).agg(F.min("offset").alias("_start"))
-    last = messages.where(F.col("key").isNotNull()).groupBy(*partition, "key").agg(
-        F.max(F.struct("offset", F.col("value").isNotNull().alias("stored"))).alias("_last")
+    living = keys.where(F.col("key").isNotNull() & (F.col("last") == F.col("stored"))).select(
+        *partition, F.col("last").alias("offset")
     )
-    living = last.where("_last.stored").select(*partition, F.col("_last.offset").alias("offset"))
     placed = messages.join(F.broadcast(starts), partition, "left")
     stays = F.col("key").isNull() | F.coalesce(F.col("offset") >= F.col("_start"), F.lit(False))
     older = placed.where(~stays)

@@ -16,15 +16,23 @@ from pyspark.sql.types import BinaryType, StringType
 SHARE = 64 << 20
 
 
-def shares(rows: DataFrame, share: int = SHARE) -> int:
-    """How many shares of about ``share`` bytes ``rows`` make in memory, at least one; reads them once."""
+def size_in_memory(rows: DataFrame) -> Column:
+    """About how many bytes ``rows`` take in memory, as an aggregate over them."""
     sized = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in rows.schema if isinstance(f.dataType, (BinaryType, StringType))]
     fixed = F.lit(8 * (len(rows.columns) + 4)).cast("long")
-    total = rows.agg(F.sum(reduce(Column.__add__, sized, fixed))).first()[0] or 0
+    return F.sum(reduce(Column.__add__, sized, fixed))
+
+
+def shares(rows: DataFrame, share: int = SHARE, size: int | None = None) -> int:
+    """How many shares of about ``share`` bytes ``rows`` make in memory, at least one.
+
+    Reads the rows once unless their ``size`` is known.
+    """
+    total = rows.agg(size_in_memory(rows)).first()[0] or 0 if size is None else size
     return max(1, -(-total // share))
 
 
-def task_count(rows: DataFrame, share: int = SHARE) -> int | None:
+def task_count(rows: DataFrame, share: int = SHARE, size: int | None = None) -> int | None:
     """The number of tasks that ``rows`` need, or none if Spark's own choice will do, as for small tables."""
-    needed = shares(rows, share)
+    needed = shares(rows, share, size)
     return needed if needed > rows.sparkSession.sparkContext.defaultParallelism else None
